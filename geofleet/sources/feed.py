@@ -153,8 +153,12 @@ def _decode_batches(batches, descriptor_set):
     feed_message = feed_message_class(descriptor_set)
     for batch in batches:
         cols = batch.to_pydict()
+        # Landing times as integer microseconds, free of any time zone.
+        micros = batch.column("fetched_at").cast(pa.int64()).to_pylist()
         rows = []
-        for path, fetched_at, content in zip(cols["path"], cols["fetched_at"], cols["content"]):
+        for path, fetched_at, us, content in zip(
+            cols["path"], cols["fetched_at"], micros, cols["content"]
+        ):
             row = {"path": path, "fetched_at": fetched_at}
             msg = feed_message()
             try:
@@ -163,9 +167,7 @@ def _decode_batches(batches, descriptor_set):
                 row["error"] = f"{type(exc).__name__}: {exc}"
                 rows.append(row)
                 continue
-            seconds = None
-            if fetched_at is not None:
-                seconds = int(fetched_at.timestamp() // 1)
+            seconds = None if us is None else us // 1_000_000
             if msg.HasField("header"):
                 row["feed_version"] = _opt(msg.header, "gtfs_realtime_version")
                 row["header_timestamp"] = _opt(msg.header, "timestamp")
@@ -183,6 +185,9 @@ def decode_snapshots(snapshots: DataFrame, descriptor_set: bytes | None = None)
     failed payload has an error and null counts; an empty payload decodes to a
     message without header or entities.
     """
+    from geofleet.session import ship_package
+
+    ship_package(snapshots.sparkSession)
     return snapshots.select("path", "fetched_at", "content").mapInArrow(
         lambda it: _decode_batches(it, descriptor_set), DECODED
     )

@@ -350,6 +350,9 @@ def start_zone_transitions(
     checkpoint; within a micro-batch a vehicle's reports are taken in arrival
     order, and a report arriving after a later-ordered one is taken as it comes.
     """
+    from geofleet.session import ship_package
+
+    ship_package(records.sparkSession)
     reps = Z.with_zone_set(P.reports(records), snapshot).select(
         "id", "partition", "offset", "timestamp", "zones"
     )
