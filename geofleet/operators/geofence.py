@@ -46,8 +46,9 @@ def prepare_fences(fences: DataFrame, validate: bool = True) -> DataFrame:
     """Catalog rows -> fences ready for containment tests.
 
     Input columns: file_pos (or fence_ord), id, name, coordinates. Output:
-    fence_ord, id, name, ring (closed), edges (edge count), edge_list, and the
-    bounding box min_lon, max_lon, min_lat, max_lat. With ``validate`` the job
+    fence_ord, id, name, ring (closed), edges (edge count), edge_list, the
+    bounding box min_lon, max_lon, min_lat, max_lat, and the edge index by
+    latitude band (nbands, band_h, bands). With ``validate`` the job
     fails on a ring with fewer than three distinct points or a missing id or
     name; the check runs on the executors as part of the plan.
     """
@@ -83,6 +84,12 @@ def prepare_fences(fences: DataFrame, validate: bool = True) -> DataFrame:
         )
         .withColumn("edges", (F.size("ring") - 1).cast("int"))
         .withColumn("edge_list", G.ring_edges(F.col("ring")))
+        .withColumn("nbands", G.band_count(F.col("edges")))
+        .withColumn("band_h", G.band_height(F.col("min_lat"), F.col("max_lat"), F.col("nbands")))
+        .withColumn(
+            "bands",
+            G.edge_bands(F.col("edge_list"), F.col("min_lat"), F.col("max_lat"), F.col("nbands")),
+        )
     )
 
 
@@ -101,11 +108,13 @@ def fence_struct(prefix: str = "") -> Column:
         c("fence_ord").alias("fence_ord"),
         c("id").alias("id"),
         c("name").alias("name"),
-        c("edge_list").alias("edges"),
         c("min_lon").alias("min_lon"),
         c("max_lon").alias("max_lon"),
         c("min_lat").alias("min_lat"),
         c("max_lat").alias("max_lat"),
+        c("nbands").alias("nbands"),
+        c("band_h").alias("band_h"),
+        c("bands").alias("bands"),
     )
 
 
@@ -136,7 +145,10 @@ def snapshot_catalog(fences: DataFrame) -> CatalogSnapshot:
     """
     prepared = prepare_fences(fences, validate=False)
     rows = (
-        prepared.select("fence_ord", "id", "name", "ring", "min_lon", "max_lon", "min_lat", "max_lat")
+        prepared.select(
+            "fence_ord", "id", "name", "ring", "min_lon", "max_lon", "min_lat", "max_lat",
+            "nbands", "band_h", "bands",
+        )
         .limit(MAX_SNAPSHOT_FENCES + 1)
         .collect()
     )
@@ -151,29 +163,17 @@ def snapshot_catalog(fences: DataFrame) -> CatalogSnapshot:
         ring = r["ring"]
         if r["id"] is None or r["name"] is None:
             raise CatalogError(f"fence at position {r['fence_ord']} lacks an id or a name")
-        if ring is None or len({tuple(p) for p in ring}) < 3 or any(
+        if ring is None or any(
             p is None or len(p) != 2 or p[0] is None or p[1] is None for p in ring
-        ):
+        ) or len({tuple(p) for p in ring}) < 3:
             raise CatalogError(f"fence {r['id']!r} needs at least three distinct points")
-        points += len(ring)
-        edges = [
-            {"x1": a[0], "y1": a[1], "x2": b[0], "y2": b[1]} for a, b in zip(ring[:-1], ring[1:])
-        ]
-        items.append(
-            {
-                "fence_ord": r["fence_ord"],
-                "id": r["id"],
-                "name": r["name"],
-                "edges": edges,
-                "min_lon": r["min_lon"],
-                "max_lon": r["max_lon"],
-                "min_lat": r["min_lat"],
-                "max_lat": r["max_lat"],
-            }
-        )
+        points += sum(len(b) for b in r["bands"])
+        item = r.asDict(recursive=True)
+        del item["ring"]
+        items.append(item)
     if points > MAX_SNAPSHOT_POINTS:
         raise CatalogError(
-            f"catalog has more than {MAX_SNAPSHOT_POINTS} ring points; use the sparse inside_pairs join"
+            f"catalog has more than {MAX_SNAPSHOT_POINTS} indexed edges; use the sparse inside_pairs join"
         )
     # Parsing a literal is folded into a constant by the optimizer: the catalog
     # travels with the plan and is not re-read per row or per micro-batch.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geofleet.operators.geofence import CatalogSnapshot, snapshot_catalog
-from geofleet.sources.tables import read_table
+from geofleet.sources.tables import read_table, spread
 
 
 def utc(spark: SparkSession) -> SparkSession:
@@ -15,8 +15,8 @@ def utc(spark: SparkSession) -> SparkSession:
 
 
 def positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The positions topic archive."""
-    return read_table(utc(spark), tables_dir, "position_records")
+    """The positions topic archive, spread over the cores when it has few splits."""
+    return spread(read_table(utc(spark), tables_dir, "position_records"))
 
 
 def results(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geofleet.operators import feed as FD
 from geofleet.plans.common import utc
 from geofleet.sources import feed as S
-from geofleet.sources.tables import new_work_dir, table_path
+from geofleet.sources.tables import new_work_dir, spread, table_path
 
 
 def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.decode_snapshots(snapshots(spark, tables_dir))
+    return S.decode_snapshots(spread(snapshots(spark, tables_dir)))
 
 
 def feed_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,11 +90,13 @@ PREPARED_FENCE = T.StructType(
         T.StructField("fence_ord", T.IntegerType()),
         T.StructField("id", T.StringType()),
         T.StructField("name", T.StringType()),
-        T.StructField("edges", T.ArrayType(EDGE)),
         T.StructField("min_lon", T.DoubleType()),
         T.StructField("max_lon", T.DoubleType()),
         T.StructField("min_lat", T.DoubleType()),
         T.StructField("max_lat", T.DoubleType()),
+        T.StructField("nbands", T.IntegerType()),
+        T.StructField("band_h", T.DoubleType()),
+        T.StructField("bands", T.ArrayType(T.ArrayType(EDGE))),
     ]
 )
 

@@ -64,3 +64,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of a job, under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "geofleet", job, uuid.uuid4().hex)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input over the cluster's cores when it has fewer splits.
+
+    A small table stored as one row group scans as a single task; spreading it
+    lets the per-row geometry and decoding use every core. Inputs that already
+    have at least as many splits as cores (any large table) are left alone, so
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
