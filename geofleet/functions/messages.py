@@ -57,11 +57,20 @@ def report_time(feed_time: Column, processing_timestamp: Column) -> Column:
     return F.timestamp_seconds(F.coalesce(integer_text(feed_time), processing_timestamp))
 
 
-def is_json_array(text: Column) -> Column:
-    """True when text is a JSON array, possibly empty."""
-    return F.json_array_length(text).isNotNull()
+def looks_like_array(text: Column) -> Column:
+    """True when the text's first non-blank character opens a JSON array."""
+    return F.startswith(F.ltrim(text), F.lit("["))
 
 
 def parse_results(text: Column) -> Column:
-    """Parse a result message into an array of result elements; null unless it is an array."""
-    return F.when(is_json_array(text), F.from_json(text, _RESULT_ARRAY))
+    """Parse a result message into an array of result elements; null unless it is an array.
+
+    Objects are not wrapped into one-element arrays, truncated text gives
+    null, and the non-standard NaN literal is accepted like in positions.
+    """
+    return F.when(looks_like_array(text), F.from_json(text, _RESULT_ARRAY))
+
+
+def parse_json_array(text: Column, schema: T.ArrayType) -> Column:
+    """Parse text as a JSON array of the given element type; null for anything else."""
+    return F.when(looks_like_array(text), F.from_json(text, schema))

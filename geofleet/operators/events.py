@@ -77,7 +77,7 @@ def event_count(events: DataFrame) -> DataFrame:
 
 def event_count_from_records(records: DataFrame) -> DataFrame:
     """The event count without exploding: the sum of array lengths of array values."""
-    n = F.json_array_length(M.value_text(F.col("value")))
+    n = F.size(M.parse_results(M.value_text(F.col("value"))))
     return records.agg(F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("geofence_events"))
 
 

@@ -29,7 +29,7 @@ def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(body: Column) -> Column:
-    return F.when(M.is_json_array(body), F.from_json(body, _FENCE_ARRAY))
+    return M.parse_json_array(body, _FENCE_ARRAY)
 
 
 def scan_documents(docs: DataFrame) -> DataFrame:
@@ -82,8 +82,7 @@ def validate_documents(docs: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(body.isNull(), F.lit("empty document"))
-        .when(~M.is_json_array(body), F.lit("not a JSON array"))
-        .when(parsed.isNull(), F.lit("elements must be fence objects"))
+        .when(parsed.isNull(), F.lit("not a JSON array of fence objects"))
         .otherwise(F.try_element_at(first_bad, F.lit(1)))
     )
     return docs.select("path", reason.alias("reason")).select(
