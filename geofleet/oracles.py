@@ -1 +1,19 @@
-ORACLES = {}
+"""DuckDB statements of what some jobs return, collected by job name.
+
+Each statement lives beside its job's code; this module only gathers them so
+tests and tools can run a job and its statement side by side over the same
+tables registered as views.
+"""
+
+from geofleet.plans import dashboard, fences, topic
+
+ORACLES = {
+    "active_vehicle_count": dashboard.ACTIVE_VEHICLE_COUNT_SQL,
+    "geofence_event_count": dashboard.GEOFENCE_EVENT_COUNT_SQL,
+    "result_zone_summary": dashboard.RESULT_ZONE_SUMMARY_SQL,
+    "fence_inside_counts": fences.FENCE_INSIDE_COUNTS_SQL,
+    "topic_partition_summary": topic.TOPIC_PARTITION_SUMMARY_SQL,
+    "id_fallback_report": topic.ID_FALLBACK_REPORT_SQL,
+    "shared_vehicle_ids": topic.SHARED_VEHICLE_IDS_SQL,
+    "late_positions": topic.LATE_POSITIONS_SQL,
+}

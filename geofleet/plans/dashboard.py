@@ -187,3 +187,53 @@ def vehicle_track_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_to_log(new_events: DataFrame, log_path: str) -> None:
     """Append a batch of decoded events to a stored log; duplicates are kept."""
     new_events.write.mode("append").parquet(log_path)
+
+
+# DuckDB statement of what active_vehicle_count returns, over the stored tables as views;
+# the test suite compares the job with it.
+ACTIVE_VEHICLE_COUNT_SQL = r"""
+WITH msg AS (
+    SELECT "partition", "offset", "timestamp",
+           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), '\bNaN\b', '0', 'g') END AS j
+    FROM position_records
+), checked AS (
+    SELECT *, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS ok FROM msg
+), o AS (
+    SELECT "partition", "offset", "timestamp", CASE WHEN ok THEN j END AS j, ok FROM checked
+)
+SELECT CAST(COUNT(*) AS BIGINT) AS active_vehicles
+FROM (
+    SELECT DISTINCT coalesce(nullif(json_extract_string(j, '$.vehicle.id'), ''),
+                             json_extract_string(j, '$.entity_id')) AS id
+    FROM o WHERE ok
+) ids
+"""
+
+
+# DuckDB statement of what geofence_event_count returns, over the stored tables as views;
+# the test suite compares the job with it.
+GEOFENCE_EVENT_COUNT_SQL = r"""
+SELECT CAST(COALESCE(SUM(json_array_length(j)), 0) AS BIGINT) AS geofence_events
+FROM (SELECT decode(value) AS j FROM zone_result_records WHERE value IS NOT NULL) t
+WHERE CASE WHEN json_valid(j) THEN json_type(j) = 'ARRAY' ELSE false END
+"""
+
+
+# DuckDB statement of what result_zone_summary returns, over the stored tables as views;
+# the test suite compares the job with it.
+RESULT_ZONE_SUMMARY_SQL = r"""
+WITH a AS (
+    SELECT decode(value) AS j FROM zone_result_records WHERE value IS NOT NULL
+), e AS (
+    SELECT unnest(from_json(j, '[{"geofence_id":"VARCHAR","geofence_name":"VARCHAR","vehicle_id":"VARCHAR","is_inside":"BOOLEAN"}]')) AS el
+    FROM a WHERE CASE WHEN json_valid(j) THEN json_type(j) = 'ARRAY' ELSE false END
+)
+SELECT el.geofence_id AS geofence_id,
+       CASE WHEN COUNT(DISTINCT el.geofence_name) = 1 AND COUNT(el.geofence_name) = COUNT(*)
+            THEN MIN(el.geofence_name) END AS geofence_name,
+       CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(*) FILTER (WHERE el.is_inside) AS BIGINT) AS inside_events,
+       CAST(COUNT(DISTINCT el.vehicle_id) FILTER (WHERE el.is_inside AND el.vehicle_id <> '') AS BIGINT) AS vehicles_inside
+FROM e
+GROUP BY 1
+"""

@@ -106,3 +106,48 @@ def unfenced_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda f: GF.G.strictly_inside(F.col("longitude"), F.col("latitude"), f),
     )
     return located.where(~inside_any).select("partition", "offset", "vehicle_id", "latitude", "longitude")
+
+
+# DuckDB statement of what fence_inside_counts returns, over the stored tables as views;
+# the test suite compares the job with it.
+FENCE_INSIDE_COUNTS_SQL = r"""
+WITH msg AS (
+    SELECT "partition", "offset", "timestamp",
+           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), '\bNaN\b', '0', 'g') END AS j
+    FROM position_records
+), checked AS (
+    SELECT *, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS ok FROM msg
+), o AS (
+    SELECT "partition", "offset", "timestamp", CASE WHEN ok THEN j END AS j, ok FROM checked
+), pts AS (
+    SELECT TRY_CAST(json_extract_string(j, '$.position.latitude') AS DOUBLE) AS lat,
+           TRY_CAST(json_extract_string(j, '$.position.longitude') AS DOUBLE) AS lon
+    FROM o WHERE ok
+), located AS (
+    SELECT * FROM pts WHERE lat IS NOT NULL AND lon IS NOT NULL
+), f AS (
+    SELECT file_pos, id, name,
+           CASE WHEN coordinates[-1] = coordinates[1] THEN coordinates
+                ELSE list_append(coordinates, coordinates[1]) END AS ring
+    FROM geofences
+), e AS (
+    SELECT file_pos, id, name,
+           list_transform(range(1, len(ring)), lambda i: [ring[i][1], ring[i][2], ring[i + 1][1], ring[i + 1][2]]) AS edges
+    FROM f
+), tests AS (
+    SELECT e.file_pos,
+           list_bool_or(list_transform(edges, lambda g:
+               (g[3] - g[1]) * (lat - g[2]) - (g[4] - g[2]) * (lon - g[1]) = 0
+               AND lon BETWEEN least(g[1], g[3]) AND greatest(g[1], g[3])
+               AND lat BETWEEN least(g[2], g[4]) AND greatest(g[2], g[4]))) AS on_edge,
+           list_sum(list_transform(edges, lambda g:
+               CASE WHEN ((g[2] > lat) <> (g[4] > lat))
+                     AND (((g[3] - g[1]) * (lat - g[2]) - (g[4] - g[2]) * (lon - g[1]) > 0) = (g[4] > g[2]))
+                    THEN 1 ELSE 0 END)) AS crossings
+    FROM located CROSS JOIN e
+)
+SELECT f.file_pos AS fence_ord, f.id AS geofence_id, f.name AS geofence_name,
+       CAST(COUNT(t.file_pos) AS BIGINT) AS inside_reports
+FROM f LEFT JOIN (SELECT file_pos FROM tests WHERE NOT on_edge AND crossings % 2 = 1) t ON t.file_pos = f.file_pos
+GROUP BY 1, 2, 3
+"""

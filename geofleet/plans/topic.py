@@ -63,3 +63,92 @@ def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_vehicle_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.shared_vehicle_ids(positions(spark, tables_dir))
+
+
+# DuckDB statement of what topic_partition_summary returns, over the stored tables as views;
+# the test suite compares the job with it.
+TOPIC_PARTITION_SUMMARY_SQL = r"""
+SELECT "partition",
+       CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(DISTINCT "offset") AS BIGINT) AS records,
+       CAST(COUNT(*) - COUNT(DISTINCT "offset") AS BIGINT) AS repeated_rows,
+       MIN("offset") AS min_offset, MAX("offset") AS max_offset,
+       MIN("timestamp") AS first_timestamp, MAX("timestamp") AS last_timestamp
+FROM position_records
+GROUP BY "partition"
+"""
+
+
+# DuckDB statement of what id_fallback_report returns, over the stored tables as views;
+# the test suite compares the job with it.
+ID_FALLBACK_REPORT_SQL = r"""
+WITH msg AS (
+    SELECT "partition", "offset", "timestamp",
+           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), '\bNaN\b', '0', 'g') END AS j
+    FROM position_records
+), checked AS (
+    SELECT *, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS ok FROM msg
+), o AS (
+    SELECT "partition", "offset", "timestamp", CASE WHEN ok THEN j END AS j, ok FROM checked
+)
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+       CAST(COUNT(*) AS BIGINT) AS records,
+       CAST(COUNT(*) FILTER (WHERE NOT ok) AS BIGINT) AS malformed,
+       CAST(COUNT(*) FILTER (WHERE ok AND json_extract_string(j, '$.vehicle.id') IS NULL) AS BIGINT) AS missing_vehicle_id,
+       CAST(COUNT(*) FILTER (WHERE ok AND json_extract_string(j, '$.vehicle.id') = '') AS BIGINT) AS empty_vehicle_id,
+       CAST(COUNT(*) FILTER (WHERE ok AND coalesce(json_extract_string(j, '$.timestamp'), '') = '') AS BIGINT) AS missing_feed_time,
+       CAST(COUNT(*) FILTER (WHERE ok AND (json_extract_string(j, '$.position.latitude') IS NULL
+                                       OR json_extract_string(j, '$.position.longitude') IS NULL)) AS BIGINT) AS unlocated
+FROM o
+GROUP BY 1
+"""
+
+
+# DuckDB statement of what shared_vehicle_ids returns, over the stored tables as views;
+# the test suite compares the job with it.
+SHARED_VEHICLE_IDS_SQL = r"""
+WITH msg AS (
+    SELECT "partition", "offset", "timestamp",
+           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), '\bNaN\b', '0', 'g') END AS j
+    FROM position_records
+), checked AS (
+    SELECT *, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS ok FROM msg
+), o AS (
+    SELECT "partition", "offset", "timestamp", CASE WHEN ok THEN j END AS j, ok FROM checked
+)
+SELECT day, vid AS vehicle_id, CAST(COUNT(DISTINCT eid) AS BIGINT) AS entities, CAST(COUNT(*) AS BIGINT) AS reports
+FROM (
+    SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+           json_extract_string(j, '$.vehicle.id') AS vid,
+           json_extract_string(j, '$.entity_id') AS eid
+    FROM o WHERE ok
+) s
+WHERE vid IS NOT NULL AND vid <> ''
+GROUP BY day, vid
+HAVING COUNT(DISTINCT eid) > 1
+"""
+
+
+# DuckDB statement of what late_positions returns, over the stored tables as views;
+# the test suite compares the job with it.
+LATE_POSITIONS_SQL = r"""
+WITH msg AS (
+    SELECT "partition", "offset", "timestamp",
+           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), '\bNaN\b', '0', 'g') END AS j
+    FROM position_records
+), checked AS (
+    SELECT *, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS ok FROM msg
+), o AS (
+    SELECT "partition", "offset", "timestamp", CASE WHEN ok THEN j END AS j, ok FROM checked
+)
+SELECT "partition", "offset", id, feed_time, processing_timestamp,
+       processing_timestamp - feed_time AS lag_seconds
+FROM (
+    SELECT "partition", "offset",
+           coalesce(nullif(json_extract_string(j, '$.vehicle.id'), ''), json_extract_string(j, '$.entity_id')) AS id,
+           TRY_CAST(json_extract_string(j, '$.timestamp') AS BIGINT) AS feed_time,
+           TRY_CAST(json_extract_string(j, '$.processing_timestamp') AS BIGINT) AS processing_timestamp
+    FROM o WHERE ok
+) s
+WHERE feed_time IS NOT NULL AND processing_timestamp IS NOT NULL AND processing_timestamp - feed_time > 300
+"""
