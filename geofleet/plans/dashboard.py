@@ -131,7 +131,12 @@ def event_log_store(spark: SparkSession, tables_dir: str, log_path: str | None =
     """
     log_path = log_path or f"{new_work_dir(spark, 'event_log_store')}/event_log"
     store_event_log(spark, E.decode_events(results(spark, tables_dir)), log_path)
-    return spark.read.parquet(log_path)
+    return spark.read.parquet(log_path).select(*EVENT_LOG_COLUMNS)
+
+
+EVENT_LOG_COLUMNS = (
+    "day", "partition", "offset", "timestamp", "fence_ord", *E.EVENT_FIELDS,
+)
 
 
 def store_event_log(spark: SparkSession, decoded: DataFrame, log_path: str) -> None:
@@ -139,6 +144,8 @@ def store_event_log(spark: SparkSession, decoded: DataFrame, log_path: str) -> N
         FL.utc_date(F.col("timestamp")).alias("day"),
         "partition", "offset", "timestamp", "fence_ord", *E.EVENT_FIELDS,
     )
+    # Dynamic partition overwrite: a rerun replaces the days it covers and
+    # leaves the others alone, so running twice on the same input adds nothing.
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
