@@ -25,12 +25,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(
-    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    spread_over: int | None = None,
 ) -> DataFrame:
     """Read a stored table as a file stream: each newly landed file is a new batch.
 
     The table's schema is taken from the stored files so the stream and the
-    batch read agree column for column.
+    batch read agree column for column. A landed file is often a single split;
+    ``spread_over`` round-robins each micro-batch over that many tasks so the
+    per-row work uses every core (leave it unset for sources that are already
+    split, such as a topic with many partitions).
     """
     schema = read_table(spark, tables_dir, name).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
@@ -38,8 +45,10 @@ def read_table_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(tables_dir, name)
     if os.path.isdir(path):
-        return spark.readStream.schema(schema).parquet(path)
-    return reader.parquet(tables_dir)
+        stream = spark.readStream.schema(schema).parquet(path)
+    else:
+        stream = reader.parquet(tables_dir)
+    return stream.repartition(spread_over) if spread_over else stream
 
 
 def checkpoint_root(spark: SparkSession) -> str:

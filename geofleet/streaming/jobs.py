@@ -26,7 +26,8 @@ def _run(query) -> None:
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table_stream(utc(spark), tables_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return read_table_stream(utc(spark), tables_dir, name, spread_over=cores)
 
 
 def latest_batch(spark: SparkSession, root: str) -> DataFrame:
