@@ -128,4 +128,6 @@ def strictly_inside(x: Column, y: Column, fence: Column) -> Column:
         .when(_crosses_ray(e, x, y), acc + 1)
         .otherwise(acc),
     )
-    return F.when(in_box(x, y, fence), (count > 0) & (count % 2 == 1)).otherwise(F.lit(False))
+    # An on-edge point leaves -1, and -1 % 2 is -1, so one test covers both cases
+    # and the edge scan is evaluated once.
+    return F.when(in_box(x, y, fence), count % 2 == 1).otherwise(F.lit(False))

@@ -40,46 +40,56 @@ def neighbour(
     """Add ``out``: ``value`` of the previous (or next) row of the same key in ``order``.
 
     Rows that tie on the whole ordering must be identical copies; any of them
-    may be taken. The first (or last) row of a key gets null.
+    may be taken. The first (or last) row of a key gets null. The input is
+    shuffled once, by (key, bucket); the bucket summary and the final join
+    reuse that partitioning.
     """
     forward = direction == "previous"
     sort = [F.col(c).asc() if forward else F.col(c).desc() for c in order]
-    data = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*sort)
-    local = data.withColumn("_nb", F.lag(value).over(w)).withColumn(
-        "_edge", F.row_number().over(w) == 1
+    local = (
+        df.withColumn("_bucket", bucket)
+        .withColumn("_nb", F.lag(value).over(w))
+        .withColumn("_pos", F.row_number().over(w))
     )
     order_key = F.struct(*[F.col(c) for c in order])
     pick = F.max_by if forward else F.min_by
-    ends = data.groupBy(*keys, "_bucket").agg(pick(F.col(value), order_key).alias("_end"))
+    ends = local.groupBy(*keys, "_bucket").agg(pick(F.col(value), order_key).alias("_end"))
     wb = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc() if forward else F.col("_bucket").desc())
     carry = ends.select(*keys, "_bucket", F.lag("_end").over(wb).alias("_carry"))
     joined = _null_safe_join(local, carry, keys + ["_bucket"])
     return joined.withColumn(
-        out, F.when(F.col("_edge"), F.col("_carry")).otherwise(F.col("_nb"))
-    ).drop("_nb", "_edge", "_carry", "_bucket")
+        out, F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_nb"))
+    ).drop("_nb", "_pos", "_carry", "_bucket")
 
 
 def dense_position(
-    df: DataFrame, keys: list[str], bucket: Column, order: list[str], out: str
+    df: DataFrame,
+    keys: list[str],
+    bucket: Column,
+    order: list[str],
+    out: str,
+    total_out: str | None = None,
 ) -> DataFrame:
     """Add ``out``: 1-based rank of each row's order value among the key's distinct values.
 
     Copies that tie on the whole ordering share a rank. Computed per (key,
     bucket) and shifted by the distinct counts of earlier buckets, so no task
-    ranks a whole hot key.
+    ranks a whole hot key. With ``total_out``, also add the key's number of
+    distinct order values.
     """
-    data = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c) for c in order])
-    local = data.withColumn("_rk", F.dense_rank().over(w))
-    counts = data.groupBy(*keys, "_bucket").agg(
-        F.count_distinct(F.struct(*[F.col(c) for c in order])).alias("_n")
-    )
-    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
+    local = df.withColumn("_bucket", bucket).withColumn("_rk", F.dense_rank().over(w))
+    counts = local.groupBy(*keys, "_bucket").agg(F.max("_rk").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    base = counts.select(
+        *keys,
+        "_bucket",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("_key_total"),
     )
-    base = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_base"))
     joined = _null_safe_join(local, base, keys + ["_bucket"])
-    return joined.withColumn(out, (F.col("_rk") + F.col("_base")).cast("bigint")).drop(
-        "_rk", "_base", "_bucket"
-    )
+    result = joined.withColumn(out, (F.col("_rk") + F.col("_base")).cast("bigint"))
+    if total_out:
+        result = result.withColumn(total_out, F.col("_key_total").cast("bigint"))
+    return result.drop("_rk", "_base", "_bucket", "_key_total")

@@ -73,8 +73,8 @@ def dwell_sessions(reports: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     of distinct records.
     """
     hour = fleet.utc_hour(F.col("timestamp"))
-    ranked = sequence.dense_position(reports, ["id"], hour, ORDER, "_rank")
-    trans = transitions(ranked, snapshot, keep=("_rank",))
+    ranked = sequence.dense_position(reports, ["id"], hour, ORDER, "_rank", total_out="_total")
+    trans = transitions(ranked, snapshot, keep=("_rank", "_total"))
     nxt = sequence.neighbour(
         trans.withColumn("_v", F.struct("timestamp", "_rank", "transition")),
         ["id", "fence_ord"],
@@ -84,13 +84,9 @@ def dwell_sessions(reports: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
         "_next",
         direction="next",
     )
-    totals = ranked.groupBy("id").agg(F.max("_rank").alias("_total"))
     enters = nxt.where(F.col("transition") == "enter")
-    joined = enters.join(
-        totals.withColumnRenamed("id", "_tid"), F.col("id").eqNullSafe(F.col("_tid")), "left"
-    )
     has_exit = F.col("_next").isNotNull()
-    return joined.select(
+    return enters.select(
         "id",
         "fence_ord",
         "geofence_id",
