@@ -6,7 +6,7 @@ itself (``geofleet.sources.feed.decode_snapshots``) runs Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -82,19 +82,31 @@ def snapshot_health(decoded: DataFrame) -> DataFrame:
 def duplicate_snapshots(snapshots: DataFrame) -> DataFrame:
     """Paths whose payload was landed more than once, with the group's first path and size.
 
-    Rows are partitioned by a content hash (SHA-256) together with the bytes,
-    so equal payloads meet in one task and hash collisions cannot merge groups.
+    Payloads are grouped by their SHA-256 with partial aggregation, so a
+    payload landed many times costs one small row per task before the
+    exchange; the group's smallest and largest payloads are compared so that
+    a hash collision could never merge different payloads unnoticed. The
+    grouped hashes are then joined back to the paths on the hash alone.
     """
-    w = Window.partitionBy("_h", "content")
     hashed = snapshots.select("path", F.sha2("content", 256).alias("_h"), "content")
-    return (
-        hashed.select(
-            "path",
-            F.min("path").over(w).alias("first_path"),
-            F.count(F.lit(1)).over(w).cast("bigint").alias("copies"),
+    groups = (
+        hashed.groupBy("_h")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("path").alias("first_path"),
+            (F.min("content") == F.max("content")).alias("_same"),
         )
         .where(F.col("copies") > 1)
     )
+    checked = groups.withColumn(
+        "copies",
+        F.when(F.col("_same"), F.col("copies")).otherwise(
+            F.raise_error(F.lit("different payloads share one SHA-256")).cast("bigint")
+        ),
+    )
+    return hashed.select("path", "_h").join(checked, "_h").select(
+        "path", "first_path", F.col("copies").cast("bigint").alias("copies")
+    )
 
 
 def latest_from_snapshots(vehicles: DataFrame) -> DataFrame:

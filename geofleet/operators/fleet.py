@@ -65,12 +65,14 @@ def merge_state(stored: DataFrame, latest: DataFrame) -> DataFrame:
 def track_lines(located_reports: DataFrame) -> DataFrame:
     """One GeoJSON LineString per vehicle and UTC day from its reports in arrival order.
 
-    A line is the day's points of one vehicle, so its size is bounded by one
-    vehicle-day, and (id, day) spreads a shared id over the week's days.
+    Points are sorted within (vehicle, hour) segments first, in parallel, and
+    a day's line is the concatenation of its (at most 24) segments in hour
+    order, so no single task sorts a busy vehicle's whole day.
     """
     pts = located_reports.select(
         "id",
         utc_date(F.col("timestamp")).alias("day"),
+        utc_hour(F.col("timestamp")).alias("hour"),
         F.struct(
             F.col("timestamp").alias("t"),
             F.col("partition").alias("p"),
@@ -78,17 +80,24 @@ def track_lines(located_reports: DataFrame) -> DataFrame:
             F.array(F.col("longitude"), F.col("latitude")).alias("xy"),
         ).alias("_pt"),
     )
-    grouped = pts.groupBy("id", "day").agg(F.array_sort(F.collect_list("_pt")).alias("_pts"))
-    return grouped.where(F.size("_pts") >= 2).select(
-        "id",
-        "day",
-        F.size("_pts").cast("bigint").alias("points"),
-        F.to_json(
-            F.struct(
-                F.lit("LineString").alias("type"),
-                F.transform("_pts", lambda p: p["xy"]).alias("coordinates"),
-            )
-        ).alias("geometry"),
+    segments = pts.groupBy("id", "day", "hour").agg(
+        F.transform(F.array_sort(F.collect_list("_pt")), lambda p: p["xy"]).alias("_seg")
+    )
+    days = segments.groupBy("id", "day").agg(
+        F.array_sort(F.collect_list(F.struct("hour", "_seg"))).alias("_segs")
+    )
+    line = F.flatten(F.transform("_segs", lambda s: s["_seg"]))
+    return (
+        days.select("id", "day", line.alias("_xy"))
+        .where(F.size("_xy") >= 2)
+        .select(
+            "id",
+            "day",
+            F.size("_xy").cast("bigint").alias("points"),
+            F.to_json(F.struct(F.lit("LineString").alias("type"), F.col("_xy").alias("coordinates"))).alias(
+                "geometry"
+            ),
+        )
     )
 
 
