@@ -156,3 +156,52 @@ def approx_speed_quantiles(reports: DataFrame, snapshot: CatalogSnapshot) -> Dat
         F.col("_q")[0].alias("speed_p50"),
         F.col("_q")[1].alias("speed_p90"),
     )
+
+
+_ZONE_ID = T.ArrayType(T.StringType())
+
+
+def result_transitions(records: DataFrame) -> DataFrame:
+    """Real entries and exits per vehicle and zone from archived result records.
+
+    Each result record lists every fence with its inside flag; the set of
+    zones a vehicle is inside is compared with that of its previous record in
+    (timestamp, partition, offset) order, starting outside everything. Records
+    with no elements (unlocated positions), malformed values and records
+    without a vehicle id carry no information and are skipped. Zones are
+    identified by geofence_id, so archives written against older catalogs
+    still line up. Output: vehicle_id, geofence_id, partition, offset,
+    timestamp, transition.
+    """
+    from geofleet.functions import messages as M
+
+    arr = M.parse_results(M.value_text(F.col("value")))
+    rows = records.select(
+        "partition",
+        "offset",
+        "timestamp",
+        F.try_element_at(arr, F.lit(1))["vehicle_id"].alias("vehicle_id"),
+        F.array_sort(
+            F.array_distinct(
+                F.transform(F.filter(arr, lambda e: e["is_inside"]), lambda e: e["geofence_id"])
+            )
+        ).alias("zones"),
+    ).where((F.size(arr) > 0) & F.col("vehicle_id").isNotNull() & (F.col("vehicle_id") != ""))
+    prev = sequence.neighbour(
+        rows, ["vehicle_id"], fleet.utc_hour(F.col("timestamp")), ORDER, "zones", "_prev"
+    )
+    before = F.coalesce(F.col("_prev"), F.array().cast(_ZONE_ID))
+    changes = F.concat(
+        F.transform(F.array_except("zones", before), lambda z: F.struct(z.alias("z"), F.lit("enter").alias("t"))),
+        F.transform(F.array_except(before, "zones"), lambda z: F.struct(z.alias("z"), F.lit("exit").alias("t"))),
+    )
+    return prev.select(
+        "vehicle_id", "partition", "offset", "timestamp", F.explode(changes).alias("_c")
+    ).select(
+        "vehicle_id",
+        F.col("_c.z").alias("geofence_id"),
+        "partition",
+        "offset",
+        "timestamp",
+        F.col("_c.t").alias("transition"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geofleet.operators import positions as P
 from geofleet.operators import zones as Z
-from geofleet.plans.common import catalog, positions
+from geofleet.plans.common import catalog, positions, results
 
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,3 +48,8 @@ def approx_active_vehicles_hourly(spark: SparkSession, tables_dir: str) -> DataF
     return rows.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("reports"), Z.approx_distinct("id").alias("vehicles")
     )
+
+
+def result_zone_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Real zone entries and exits per vehicle from the archived results topic."""
+    return Z.result_transitions(results(spark, tables_dir))

@@ -87,3 +87,34 @@ def test_event_time_and_summary(spark):
     assert summary["z0"].events == 2 and summary["z0"].inside_events == 1
     assert summary["z0"].vehicles_inside == 1 and summary["z0"].geofence_name == "Zone 0"
     assert summary["a"].geofence_name == "A"
+
+
+def test_result_transitions_match_brute_force(spark):
+    import random
+
+    from geofleet.operators import zones as Z
+
+    rng = random.Random(5)
+    rows, expected_in = [], []
+    for i in range(300):
+        vid = rng.choice(["0", "0", "a", "b", None, ""])
+        flags = [rng.random() < 0.3 for _ in range(4)]
+        secs = rng.randrange(0, 5 * 3600)
+        value = _result(vid, flags) if rng.random() > 0.1 else "[]"
+        rows.append(record(i, value, partition=i % 2, seconds=secs))
+        expected_in.append((vid, flags if value != "[]" else None, secs, i % 2, i))
+    rows += rows[:3]
+    expected_in += expected_in[:3]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    got = {(r.vehicle_id, r.geofence_id, r.offset, r.transition) for r in Z.result_transitions(df).collect()}
+    expected = set()
+    state = {}
+    for vid, flags, secs, part, off in sorted(expected_in, key=lambda x: (x[2], x[3], x[4])):
+        if flags is None or vid in (None, ""):
+            continue
+        now = {f"z{i}" for i, f in enumerate(flags) if f}
+        cur = state.get(vid, set())
+        expected |= {(vid, z, off, "enter") for z in now - cur}
+        expected |= {(vid, z, off, "exit") for z in cur - now}
+        state[vid] = now
+    assert got == expected
