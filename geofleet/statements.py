@@ -7,7 +7,7 @@ tables registered as views.
 
 from geofleet.plans import dashboard, fences, topic
 
-ORACLES = {
+STATEMENTS = {
     "active_vehicle_count": dashboard.ACTIVE_VEHICLE_COUNT_SQL,
     "geofence_event_count": dashboard.GEOFENCE_EVENT_COUNT_SQL,
     "result_zone_summary": dashboard.RESULT_ZONE_SUMMARY_SQL,

@@ -1,5 +1,5 @@
-"""Small builders shared by the tests: topic records, catalogs and a reference
-point-in-polygon written in plain Python."""
+"""Small builders shared by the tests: topic records, catalogs and a
+point-in-polygon test written in plain Python."""
 
 from __future__ import annotations
 

@@ -70,7 +70,7 @@ def _circle(cx, cy, r, n):
             for k in range(n)]
 
 
-def test_large_ring_matches_reference(spark):
+def test_large_ring_matches_plain_python(spark):
     # A 400-point ring exercises the latitude-band edge index.
     ring = _circle(8.5, 47.4, 0.1, 400)
     fences = [("big", "Big", ring), ("sq", "Square", [[8.45, 47.35], [8.55, 47.35], [8.55, 47.45], [8.45, 47.45]])]

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from geofleet.oracles import ORACLES
+from geofleet.statements import STATEMENTS
 from geofleet.plans import dashboard, fences, topic
 
 JOBS = {
@@ -38,14 +38,14 @@ def _rows(rows):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_sql(spark, data_root, name, scale):
     folder = os.path.join(data_root, scale)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    cur = con.execute(ORACLES[name])
+    cur = con.execute(STATEMENTS[name])
     cols = [d[0] for d in cur.description]
     expected = cur.fetchall()
     got = JOBS[name](spark, folder)
