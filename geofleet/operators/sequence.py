@@ -3,13 +3,17 @@
 A window partitioned by key sends every row of a key to one task. The default
 vehicle id that unconfigured devices report can hold a large share of all
 records, so the window is instead partitioned by (key, bucket), where the
-bucket is a coarse slice of the ordering (an hour of record time). Rows at a
-bucket boundary take their neighbour from a small per-(key, bucket) summary:
-the last value of the previous non-empty bucket, or the first value of the
-next one. The summary has one row per key and bucket, so its own window is
-small even for the hottest key.
+bucket is a slice of the ordering's leading time column. Rows at a bucket
+boundary take their neighbour from a small per-(key, bucket) summary: the last
+value of the previous non-empty bucket, or the first value of the next one.
 
-The ordering must start with a column that the bucket is monotone in.
+Buckets adapt to the data (``time_buckets``): an ordinary key gets one bucket
+per UTC day, while a hot key, one with more rows than a target, has its time
+span cut into slices of about that many rows each. Hot keys are found with one
+partially aggregated count, and their list is size-checked before it is
+broadcast.
+
+The ordering must start with a timestamp column that the bucket is monotone in.
 """
 
 from __future__ import annotations
@@ -17,6 +21,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+DAY_MICROS = 86_400_000_000
+# Rows a bucket of a hot key should hold on average, and the most hot keys
+# whose bucket widths are broadcast; beyond that every key gets fine buckets.
+TARGET_BUCKET_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
+FINE_BUCKET_MICROS = 1_000_000
+
+
+def time_buckets(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    target_rows: int = TARGET_BUCKET_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Add ``_bucket`` (a long, monotone in ``ts`` within each key).
+
+    Keys with at most ``target_rows`` rows use the UTC day. A hotter key's
+    span is divided into about rows/target_rows equal slices. When more than
+    ``max_hot_keys`` keys are hot, every key uses one-second buckets instead.
+    """
+    micros = F.unix_micros(F.col(ts))
+    stats = (
+        df.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min(micros).alias("_t0"),
+            F.max(micros).alias("_t1"),
+        )
+        .where(F.col("_n") > target_rows)
+    )
+    hot = stats.select(
+        *[F.col(k).alias("_h_" + k) for k in keys],
+        "_t0",
+        F.greatest(
+            F.lit(1),
+            ((F.col("_t1") - F.col("_t0") + 1) * F.lit(target_rows) / F.col("_n")).cast("long"),
+        ).alias("_w"),
+    )
+    if hot.limit(max_hot_keys + 1).count() > max_hot_keys:
+        return df.withColumn("_bucket", F.floor(micros / F.lit(FINE_BUCKET_MICROS)).cast("long"))
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col("_h_" + k))
+        cond = c if cond is None else cond & c
+    # The hot-key list holds at most max_hot_keys rows (checked above).
+    joined = df.join(F.broadcast(hot), cond, "left")
+    bucket = F.when(
+        F.col("_w").isNotNull(),
+        F.floor((micros - F.col("_t0")) / F.col("_w")).cast("long"),
+    ).otherwise(F.floor(micros / F.lit(DAY_MICROS)).cast("long"))
+    return joined.withColumn("_bucket", bucket).drop(*["_h_" + k for k in keys], "_t0", "_w")
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     renamed = right.select(*[F.col(k).alias("_r_" + k) for k in keys],
@@ -28,27 +85,36 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, cond, "left").drop(*["_r_" + k for k in keys])
 
 
+def _bucketed(
+    df: DataFrame, keys: list[str], bucket: Column | None, order: list[str], target_rows: int
+) -> DataFrame:
+    if bucket is None:
+        return time_buckets(df, keys, order[0], target_rows=target_rows)
+    return df.withColumn("_bucket", bucket)
+
+
 def neighbour(
     df: DataFrame,
     keys: list[str],
-    bucket: Column,
+    bucket: Column | None,
     order: list[str],
     value: str,
     out: str,
     direction: str = "previous",
+    target_rows: int = TARGET_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous (or next) row of the same key in ``order``.
 
     Rows that tie on the whole ordering must be identical copies; any of them
     may be taken. The first (or last) row of a key gets null. The input is
     shuffled once, by (key, bucket); the bucket summary and the final join
-    reuse that partitioning.
+    reuse that partitioning. ``bucket`` None picks buckets with ``time_buckets``.
     """
     forward = direction == "previous"
     sort = [F.col(c).asc() if forward else F.col(c).desc() for c in order]
     w = Window.partitionBy(*keys, "_bucket").orderBy(*sort)
     local = (
-        df.withColumn("_bucket", bucket)
+        _bucketed(df, keys, bucket, order, target_rows)
         .withColumn("_nb", F.lag(value).over(w))
         .withColumn("_pos", F.row_number().over(w))
     )
@@ -66,10 +132,11 @@ def neighbour(
 def dense_position(
     df: DataFrame,
     keys: list[str],
-    bucket: Column,
+    bucket: Column | None,
     order: list[str],
     out: str,
     total_out: str | None = None,
+    target_rows: int = TARGET_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``out``: 1-based rank of each row's order value among the key's distinct values.
 
@@ -79,7 +146,7 @@ def dense_position(
     distinct order values.
     """
     w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c) for c in order])
-    local = df.withColumn("_bucket", bucket).withColumn("_rk", F.dense_rank().over(w))
+    local = _bucketed(df, keys, bucket, order, target_rows).withColumn("_rk", F.dense_rank().over(w))
     counts = local.groupBy(*keys, "_bucket").agg(F.max("_rk").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     base = counts.select(

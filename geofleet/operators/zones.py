@@ -4,9 +4,9 @@ Transitions compare each report's set of containing fences with the set of the
 same vehicle's previous report, in arrival order: fences gained are entries,
 fences lost are exits, and the state before a vehicle's first report is
 "outside everything". Only the sparse sets are carried, never one row per
-report and fence, and the per-vehicle ordering is split by hour so that a
-vehicle id shared by many devices does not land in one task
-(see ``geofleet.operators.sequence``).
+report and fence, and the per-vehicle ordering is split into time buckets
+sized to each vehicle's volume, so that a vehicle id shared by many devices
+does not land in one task (see ``geofleet.operators.sequence``).
 """
 
 from __future__ import annotations
@@ -34,17 +34,22 @@ def with_zone_set(reports: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     return reports.withColumn("zones", zones)
 
 
-def transitions(reports: DataFrame, snapshot: CatalogSnapshot, keep: tuple[str, ...] = ()) -> DataFrame:
+def transitions(
+    reports: DataFrame,
+    snapshot: CatalogSnapshot,
+    keep: tuple[str, ...] = (),
+    target_rows: int = sequence.TARGET_BUCKET_ROWS,
+) -> DataFrame:
     """Enter and exit transitions per id and fence.
 
     Input: located reports with partition, offset, timestamp, id, latitude,
     longitude. Output: id, fence_ord, geofence_id, partition, offset,
     timestamp, transition ("enter" or "exit"), plus ``keep`` columns.
+    ``target_rows`` is the per-vehicle volume above which a vehicle's
+    ordering is split into finer time buckets.
     """
     zoned = with_zone_set(reports, snapshot)
-    prev = sequence.neighbour(
-        zoned, ["id"], fleet.utc_hour(F.col("timestamp")), ORDER, "zones", "_prev"
-    )
+    prev = sequence.neighbour(zoned, ["id"], None, ORDER, "zones", "_prev", target_rows=target_rows)
     before = F.coalesce(F.col("_prev"), F.array().cast(_ZONE))
     changes = F.concat(
         F.transform(F.array_except("zones", before), lambda z: F.struct(z.alias("z"), F.lit("enter").alias("t"))),
@@ -64,7 +69,9 @@ def transitions(reports: DataFrame, snapshot: CatalogSnapshot, keep: tuple[str,
     )
 
 
-def dwell_sessions(reports: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
+def dwell_sessions(
+    reports: DataFrame, snapshot: CatalogSnapshot, target_rows: int = sequence.TARGET_BUCKET_ROWS
+) -> DataFrame:
     """Visits: each entry with the time of the following exit and the reports in between.
 
     Every located report of a vehicle between an entry and the next exit of
@@ -72,17 +79,19 @@ def dwell_sessions(reports: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     is the difference of the two reports' positions in the vehicle's sequence
     of distinct records.
     """
-    hour = fleet.utc_hour(F.col("timestamp"))
-    ranked = sequence.dense_position(reports, ["id"], hour, ORDER, "_rank", total_out="_total")
-    trans = transitions(ranked, snapshot, keep=("_rank", "_total"))
+    ranked = sequence.dense_position(
+        reports, ["id"], None, ORDER, "_rank", total_out="_total", target_rows=target_rows
+    )
+    trans = transitions(ranked, snapshot, keep=("_rank", "_total"), target_rows=target_rows)
     nxt = sequence.neighbour(
         trans.withColumn("_v", F.struct("timestamp", "_rank", "transition")),
         ["id", "fence_ord"],
-        hour,
+        None,
         ORDER,
         "_v",
         "_next",
         direction="next",
+        target_rows=target_rows,
     )
     enters = nxt.where(F.col("transition") == "enter")
     has_exit = F.col("_next").isNotNull()
@@ -187,9 +196,7 @@ def result_transitions(records: DataFrame) -> DataFrame:
             )
         ).alias("zones"),
     ).where((F.size(arr) > 0) & F.col("vehicle_id").isNotNull() & (F.col("vehicle_id") != ""))
-    prev = sequence.neighbour(
-        rows, ["vehicle_id"], fleet.utc_hour(F.col("timestamp")), ORDER, "zones", "_prev"
-    )
+    prev = sequence.neighbour(rows, ["vehicle_id"], None, ORDER, "zones", "_prev")
     before = F.coalesce(F.col("_prev"), F.array().cast(_ZONE_ID))
     changes = F.concat(
         F.transform(F.array_except("zones", before), lambda z: F.struct(z.alias("z"), F.lit("enter").alias("t"))),

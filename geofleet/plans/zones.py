@@ -8,18 +8,31 @@ from pyspark.sql import functions as F
 from geofleet.operators import positions as P
 from geofleet.operators import zones as Z
 from geofleet.plans.common import catalog, positions, results
+from geofleet.sources.tables import checkpoint_root
 
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.reports(positions(spark, tables_dir))
 
 
+def _compact_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located reports parsed once and saved in the shared checkpoint folder.
+
+    The ordered zone jobs read their input several times (volume per vehicle,
+    bucket summaries, the windows themselves); reading the narrow parsed rows
+    instead of re-parsing the JSON messages each time, and cutting the lineage
+    there, keeps a lost executor from replaying the parse.
+    """
+    checkpoint_root(spark)
+    return _reports(spark, tables_dir).checkpoint()
+
+
 def zone_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Z.transitions(_reports(spark, tables_dir), catalog(spark, tables_dir))
+    return Z.transitions(_compact_reports(spark, tables_dir), catalog(spark, tables_dir))
 
 
 def zone_dwell_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Z.dwell_sessions(_reports(spark, tables_dir), catalog(spark, tables_dir))
+    return Z.dwell_sessions(_compact_reports(spark, tables_dir), catalog(spark, tables_dir))
 
 
 def zone_entry_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

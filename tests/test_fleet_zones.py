@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from geofleet.operators import fleet as FL
@@ -90,20 +92,38 @@ def _random_reports(seed, n, hot_share=0.4):
     return rows, reports
 
 
-def test_transitions_and_visits_match_brute_force(spark):
+@pytest.mark.parametrize("target_rows", [100_000, 40])
+def test_transitions_and_visits_match_brute_force(spark, target_rows):
+    # With a target of 40 rows the shared id "0" (about 240 rows) is split into
+    # fine time buckets; with the default every id keeps one bucket per day.
     rows, reports = _random_reports(7, 600)
     snap = GF.snapshot_catalog(fences_df(spark, GRID_FENCES))
     reps = P.reports(records_df(spark, rows))
-    got = {(r.id, r.fence_ord, (r.partition, r.offset), r.transition) for r in Z.transitions(reps, snap).collect()}
+    trans = Z.transitions(reps, snap, target_rows=target_rows)
+    got = {(r.id, r.fence_ord, (r.partition, r.offset), r.transition) for r in trans.collect()}
     expected, visits = _brute_transitions(reports, GRID_FENCES)
     assert got == expected
     got_visits = {
         (r.id, r.fence_ord, (r.enter_partition, r.enter_offset), r.reports, r.exited_at is None)
-        for r in Z.dwell_sessions(reps, snap).collect()
+        for r in Z.dwell_sessions(reps, snap, target_rows=target_rows).collect()
     }
     assert got_visits == visits
 
 
+def test_time_buckets_split_only_hot_keys(spark):
+    rows = [("hot", i) for i in range(2000)] + [("cold", i * 50) for i in range(30)]
+    df = spark.createDataFrame(rows, "key string, s int").withColumn(
+        "ts", F.timestamp_seconds(F.col("s"))
+    )
+    b = sequence.time_buckets(df, ["key"], "ts", target_rows=100)
+    per_key = {r.key: r.n for r in b.groupBy("key").agg(F.countDistinct("_bucket").alias("n")).collect()}
+    assert per_key["cold"] == 1 and 15 <= per_key["hot"] <= 25
+    sizes = [r[0] for r in b.where("key = 'hot'").groupBy("_bucket").count().select("count").collect()]
+    assert max(sizes) <= 200
+    fallback = sequence.time_buckets(df, ["key"], "ts", target_rows=100, max_hot_keys=0)
+    assert fallback.where("key = 'hot'").select("_bucket").distinct().count() == 2000
+
+
 def test_neighbour_across_buckets(spark):
     # One hot key spread over many buckets: the previous value must cross bucket edges.
     rows = [("k", i, i * 997 % 1000) for i in range(200)] + [("j", i, i) for i in range(3)]
