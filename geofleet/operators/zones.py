@@ -39,6 +39,7 @@ def transitions(
     snapshot: CatalogSnapshot,
     keep: tuple[str, ...] = (),
     target_rows: int = sequence.TARGET_BUCKET_ROWS,
+    bucket=None,
 ) -> DataFrame:
     """Enter and exit transitions per id and fence.
 
@@ -46,10 +47,11 @@ def transitions(
     longitude. Output: id, fence_ord, geofence_id, partition, offset,
     timestamp, transition ("enter" or "exit"), plus ``keep`` columns.
     ``target_rows`` is the per-vehicle volume above which a vehicle's
-    ordering is split into finer time buckets.
+    ordering is split into finer time buckets; ``bucket`` passes buckets
+    already computed for the same reports.
     """
     zoned = with_zone_set(reports, snapshot)
-    prev = sequence.neighbour(zoned, ["id"], None, ORDER, "zones", "_prev", target_rows=target_rows)
+    prev = sequence.neighbour(zoned, ["id"], bucket, ORDER, "zones", "_prev", target_rows=target_rows)
     before = F.coalesce(F.col("_prev"), F.array().cast(_ZONE))
     changes = F.concat(
         F.transform(F.array_except("zones", before), lambda z: F.struct(z.alias("z"), F.lit("enter").alias("t"))),
@@ -79,19 +81,22 @@ def dwell_sessions(
     is the difference of the two reports' positions in the vehicle's sequence
     of distinct records.
     """
+    # Buckets are sized once per vehicle; a vehicle's transitions are a subset
+    # of its reports in the same order, so the same buckets serve every step.
+    bucketed = sequence.time_buckets(reports, ["id"], "timestamp", target_rows=target_rows)
+    bucketed = bucketed.withColumnRenamed("_bucket", "_rb")
     ranked = sequence.dense_position(
-        reports, ["id"], None, ORDER, "_rank", total_out="_total", target_rows=target_rows
+        bucketed, ["id"], F.col("_rb"), ORDER, "_rank", total_out="_total"
     )
-    trans = transitions(ranked, snapshot, keep=("_rank", "_total"), target_rows=target_rows)
+    trans = transitions(ranked, snapshot, keep=("_rank", "_total", "_rb"), bucket=F.col("_rb"))
     nxt = sequence.neighbour(
         trans.withColumn("_v", F.struct("timestamp", "_rank", "transition")),
         ["id", "fence_ord"],
-        None,
+        F.col("_rb"),
         ORDER,
         "_v",
         "_next",
         direction="next",
-        target_rows=target_rows,
     )
     enters = nxt.where(F.col("transition") == "enter")
     has_exit = F.col("_next").isNotNull()
