@@ -73,7 +73,9 @@ def result_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def result_publish(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the results topic records (key, value) to a folder and return them."""
     output_path = output_path or f"{new_work_dir(spark, 'result_publish')}/records"
-    GF.result_records(result_encode(spark, tables_dir)).write.mode("overwrite").parquet(output_path)
+    GF.result_records(result_encode(spark, tables_dir)).write.mode("overwrite").option(
+        "compression", "zstd"
+    ).parquet(output_path)
     return spark.read.parquet(output_path)
 
 

@@ -72,7 +72,7 @@ def start_geofence(
         .options(**(sink_options or {}))
     )
     if sink_format != "kafka":
-        writer = writer.option("path", output_path)
+        writer = writer.option("path", output_path).option("compression", "zstd")
     return _trigger(writer, trigger).start()
 
 
