@@ -116,6 +116,21 @@ def geojson_layer(fences: DataFrame) -> DataFrame:
     )
 
 
+MAX_DIFF_CATALOG_FENCES = 20_000
+
+_CURRENT = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("id", T.StringType()),
+            T.StructField("n", T.LongType()),
+            T.StructField("name", T.StringType()),
+            T.StructField("description", T.StringType()),
+            T.StructField("ring", schemas.RING),
+        ]
+    )
+)
+
+
 def diff_catalogs(current: DataFrame, candidates: DataFrame) -> DataFrame:
     """Compare the current catalog with each valid candidate document.
 
@@ -123,25 +138,43 @@ def diff_catalogs(current: DataFrame, candidates: DataFrame) -> DataFrame:
     status ``added``, ``removed``, ``same`` (equal name, description and closed
     ring), ``changed`` or ``ambiguous`` (the id repeats on either side).
 
-    The current catalog is small and bounded (it is the catalog the processor
-    snapshots), so its per-id summary is broadcast to every document.
+    The current catalog is the bounded catalog the processor snapshots: it is
+    read once (at most MAX_DIFF_CATALOG_FENCES fences), carried in the plan as
+    a constant, and spread over each valid document with a generator, so the
+    comparison is one join of documents against it on (path, id).
     """
-    def summary(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.first(
-                F.struct("name", "description", G.close_ring(F.col("coordinates")).alias("ring"))
-            ).alias("v"),
-        )
+    import json
+
+    rows = (
+        current.select("id", "name", "description", G.close_ring(F.col("coordinates")).alias("ring"))
+        .limit(MAX_DIFF_CATALOG_FENCES + 1)
+        .collect()
+    )
+    if len(rows) > MAX_DIFF_CATALOG_FENCES:
+        raise ValueError(f"current catalog has more than {MAX_DIFF_CATALOG_FENCES} fences")
+    by_id: dict = {}
+    for r in rows:
+        entry = by_id.setdefault(r["id"], {"id": r["id"], "n": 0, "name": r["name"],
+                                           "description": r["description"], "ring": r["ring"]})
+        entry["n"] += 1
+    current_col = F.from_json(F.lit(json.dumps(list(by_id.values()), allow_nan=True)), _CURRENT)
 
     valid_fences, _ = load_documents(candidates)
     valid_paths = validate_documents(candidates).where("valid").select("path")
-    doc = summary(valid_fences, ["path", "id"]).select(
-        "path", "id", F.col("n").alias("doc_n"), F.col("v").alias("doc_v")
+    doc = valid_fences.groupBy("path", "id").agg(
+        F.count(F.lit(1)).alias("doc_n"),
+        F.first(
+            F.struct("name", "description", G.close_ring(F.col("coordinates")).alias("ring"))
+        ).alias("doc_v"),
+    )
+    cur = valid_paths.select("path", F.explode(current_col).alias("_c")).select(
+        "path",
+        F.col("_c.id").alias("id"),
+        F.col("_c.n").alias("cur_n"),
+        F.struct(F.col("_c.name").alias("name"), F.col("_c.description").alias("description"),
+                 F.col("_c.ring").alias("ring")).alias("cur_v"),
     )
-    cur = summary(current, ["id"]).select("id", F.col("n").alias("cur_n"), F.col("v").alias("cur_v"))
-    cur_per_path = valid_paths.join(F.broadcast(cur), how="cross")
-    both = doc.join(cur_per_path, ["path", "id"], "full_outer")
+    both = doc.join(cur, ["path", "id"], "full_outer")
     status = (
         F.when((F.coalesce("doc_n", F.lit(0)) > 1) | (F.coalesce("cur_n", F.lit(0)) > 1), "ambiguous")
         .when(F.col("cur_n").isNull(), "added")
