@@ -91,7 +91,8 @@ def fence_inside_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("geofence_id"),
         F.col("name").alias("geofence_name"),
     )
-    return names.join(counts, "fence_ord", "left").select(
+    # One count row per fence at most: the catalog's size, already checked.
+    return names.join(F.broadcast(counts), "fence_ord", "left").select(
         "fence_ord",
         "geofence_id",
         "geofence_name",
