@@ -217,3 +217,27 @@ def result_transitions(records: DataFrame) -> DataFrame:
         "timestamp",
         F.col("_c.t").alias("transition"),
     )
+
+
+def dwell_daily(visits: DataFrame) -> DataFrame:
+    """Per UTC day of entry and fence: visits, closed visits, dwell seconds and vehicles.
+
+    ``dwell_seconds`` sums exit minus entry time over visits that have ended;
+    open visits are counted but add no time. Visits are reduced per vehicle
+    first, so a shared vehicle id does not dominate the final groups.
+    """
+    closed = F.col("exited_at").isNotNull()
+    seconds = F.when(closed, F.unix_micros("exited_at") - F.unix_micros("entered_at")) / F.lit(1e6)
+    per_vehicle = visits.groupBy(
+        fleet.utc_date(F.col("entered_at")).alias("day"), "fence_ord", "geofence_id", "id"
+    ).agg(
+        F.count(F.lit(1)).alias("_v"),
+        F.count(F.when(closed, 1)).alias("_c"),
+        F.coalesce(F.sum(seconds), F.lit(0.0)).alias("_s"),
+    )
+    return per_vehicle.groupBy("day", "fence_ord", "geofence_id").agg(
+        F.sum("_v").cast("bigint").alias("visits"),
+        F.sum("_c").cast("bigint").alias("closed_visits"),
+        F.sum("_s").alias("dwell_seconds"),
+        F.count("id").alias("vehicles"),
+    )

@@ -66,3 +66,8 @@ def approx_active_vehicles_hourly(spark: SparkSession, tables_dir: str) -> DataF
 def result_zone_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Real zone entries and exits per vehicle from the archived results topic."""
     return Z.result_transitions(results(spark, tables_dir))
+
+
+def zone_dwell_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily visits and time spent per fence, from the vehicles' visits."""
+    return Z.dwell_daily(zone_dwell_sessions(spark, tables_dir))

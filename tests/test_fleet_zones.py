@@ -184,3 +184,21 @@ def test_track_lines(spark):
     lines = FL.track_lines(P.reports(records_df(spark, rows))).collect()
     assert len(lines) == 1 and lines[0].points == 3
     assert '"coordinates":[[8.0,47.0],[9.0,48.0],[10.0,49.0]]' in lines[0].geometry
+
+
+def test_dwell_daily_sums_closed_visits(spark):
+    from datetime import datetime
+
+    visits = spark.createDataFrame(
+        [
+            ("a", 0, "z", datetime(2026, 3, 2, 1, 0), datetime(2026, 3, 2, 1, 10)),
+            ("a", 0, "z", datetime(2026, 3, 2, 2, 0), None),
+            ("b", 0, "z", datetime(2026, 3, 2, 3, 0), datetime(2026, 3, 3, 3, 0)),
+            ("b", 1, "y", datetime(2026, 3, 3, 3, 0), datetime(2026, 3, 3, 3, 0, 30)),
+        ],
+        "id string, fence_ord int, geofence_id string, entered_at timestamp, exited_at timestamp",
+    )
+    got = {(r.day.isoformat(), r.fence_ord): r for r in Z.dwell_daily(visits).collect()}
+    z = got[("2026-03-02", 0)]
+    assert (z.visits, z.closed_visits, z.dwell_seconds, z.vehicles) == (3, 2, 600 + 86400, 2)
+    assert got[("2026-03-03", 1)].dwell_seconds == 30
