@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,8 +107,8 @@ def vehicle_state_merge(spark: SparkSession, tables_dir: str, state_path: str |
     state_path = state_path or f"{new_work_dir(spark, 'vehicle_state_merge')}/fleet_state"
     try:
         stored = spark.read.parquet(state_path)
-        stored.limit(1).collect()
-    except Exception:
+    except AnalysisException:
+        # No stored state yet: start from the given fleet_state table.
         read_table(spark, tables_dir, "fleet_state").write.parquet(state_path)
         stored = spark.read.parquet(state_path)
     latest = _latest_with_update(positions(spark, tables_dir))
