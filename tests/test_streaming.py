@@ -149,3 +149,34 @@ def test_feed_ingest_stream(spark, tables, scratch):
     from geofleet.operators import feed as FD
     batch = FD.position_messages(FD.vehicle_entities(FD.explode_entities(S.decode_snapshots(snaps))))
     assert _multiset(got) == _multiset(batch)
+
+
+def test_occupancy_windows_close_by_watermark(spark, tables, scratch):
+    recs = read_table(spark, tables, "position_records")
+    snap = GF.snapshot_catalog(read_table(spark, tables, "geofences"))
+    day = F.to_date("timestamp")
+    days = sorted(r[0] for r in recs.select(day).distinct().collect())
+    for part in (days[: len(days) // 2], days[len(days) // 2:]):
+        recs.where(day.isin(part)).coalesce(1).write.mode("append").parquet(f"{scratch}/in/position_records.parquet")
+        q = Q.start_zone_occupancy_windows(read_table_stream(spark, f"{scratch}/in", "position_records"), snap,
+                                           f"{scratch}/win", f"{scratch}/ck-win", trigger=ONCE)
+        q.awaitTermination()
+        assert q.exception() is None
+    got = spark.read.parquet(f"{scratch}/win")
+    watermark = recs.agg(F.max("timestamp")).first()[0].timestamp() - 600
+    batch = Z.occupancy_windows(P.reports(recs), snap).where(
+        F.unix_seconds("window_end") <= F.lit(watermark)
+    )
+    emitted = got.where(F.unix_seconds("window_end") <= F.lit(watermark))
+    assert _multiset(emitted) == _multiset(batch)
+    assert got.count() <= Z.occupancy_windows(P.reports(recs), snap).count()
+
+
+def test_event_counter_stream(spark, tables, scratch):
+    res = read_table(spark, tables, "zone_result_records")
+    land = _land_in_chunks(res, f"{scratch}/in/zone_result_records.parquet", "offset")
+    _run_three_times(land, lambda: Q.start_counter(
+        Q.event_total_stream(read_table_stream(spark, f"{scratch}/in", "zone_result_records")),
+        f"{scratch}/events", f"{scratch}/ck", ONCE))
+    total = jobs.latest_batch(spark, f"{scratch}/events").first().geofence_events
+    assert total == E.event_count_from_records(res).first()[0]
