@@ -75,19 +75,23 @@ def result_zone_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.zone_summary(events(spark, tables_dir))
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Rebuild the dashboard: store the state table, the ten newest events and the counters.
 
-    Returns the stored counters row (active_vehicles, geofence_events).
+    Returns the stored counters row (active_vehicles, geofence_events). Tables
+    already present under a given ``output_dir`` are kept unless ``mode`` is
+    "overwrite".
     """
     out = output_dir or new_work_dir(spark, "dashboard_refresh")
     recs = positions(spark, tables_dir)
     res = results(spark, tables_dir)
-    latest_state(recs).write.mode("overwrite").parquet(f"{out}/vehicle_state")
-    E.recent_events(E.decode_events(res)).write.mode("overwrite").parquet(f"{out}/recent_events")
+    latest_state(recs).write.mode(mode).parquet(f"{out}/vehicle_state")
+    E.recent_events(E.decode_events(res)).write.mode(mode).parquet(f"{out}/recent_events")
     state = spark.read.parquet(f"{out}/vehicle_state")
     counters = _counters(state, res)
-    counters.write.mode("overwrite").parquet(f"{out}/counters")
+    counters.write.mode(mode).parquet(f"{out}/counters")
     return spark.read.parquet(f"{out}/counters")
 
 

@@ -49,16 +49,20 @@ def position_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.enrich(_vehicles(spark, tables_dir))
 
 
-def position_publish(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+def position_publish(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Write the position messages of all snapshots as unkeyed records and return them."""
     output_path = output_path or f"{new_work_dir(spark, 'position_publish')}/positions"
-    FD.topic_records(FD.position_messages(_vehicles(spark, tables_dir))).write.mode(
-        "overwrite"
-    ).parquet(output_path)
+    FD.topic_records(FD.position_messages(_vehicles(spark, tables_dir))).write.mode(mode).parquet(
+        output_path
+    )
     return spark.read.parquet(output_path)
 
 
-def feed_ingest_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def feed_ingest_batch(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Decode every snapshot, report failures, and store the position messages.
 
     Stores ``errors`` (path, fetched_at, error) and ``positions`` (path,
@@ -68,12 +72,12 @@ def feed_ingest_batch(spark: SparkSession, tables_dir: str, output_dir: str | No
     """
     out = output_dir or new_work_dir(spark, "feed_ingest_batch")
     dec = decoded(spark, tables_dir).checkpoint()
-    dec.where("error is not null").select("path", "fetched_at", "error").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/errors")
+    dec.where("error is not null").select("path", "fetched_at", "error").write.mode(mode).parquet(
+        f"{out}/errors"
+    )
     msgs = FD.position_messages(FD.vehicle_entities(FD.explode_entities(dec)))
     msgs.selectExpr("path", "entity_ord", "CAST(NULL AS BINARY) AS key", "value").write.mode(
-        "overwrite"
+        mode
     ).parquet(f"{out}/positions")
     return spark.read.parquet(f"{out}/positions").select("path", "entity_ord", "value")
 

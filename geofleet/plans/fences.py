@@ -19,7 +19,7 @@ def geofence_catalog_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geofence_catalog_load(
     spark: SparkSession, tables_dir: str, fences_path: str | None = None,
-    rejected_path: str | None = None,
+    rejected_path: str | None = None, mode: str = "errorifexists",
 ) -> DataFrame:
     """Validate candidate documents; store the fences of valid ones and the rejections.
 
@@ -30,8 +30,8 @@ def geofence_catalog_load(
     rejected_path = rejected_path or f"{work}/rejected"
     docs = read_table(spark, tables_dir, "catalog_files")
     valid, rejected = C.load_documents(docs)
-    rejected.write.mode("overwrite").parquet(rejected_path)
-    valid.write.mode("overwrite").parquet(fences_path)
+    rejected.write.mode(mode).parquet(rejected_path)
+    valid.write.mode(mode).parquet(fences_path)
     return spark.read.parquet(fences_path)
 
 
@@ -70,10 +70,12 @@ def result_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return GF.encode_results(geofence_annotate(spark, tables_dir))
 
 
-def result_publish(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+def result_publish(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Write the results topic records (key, value) to a folder and return them."""
     output_path = output_path or f"{new_work_dir(spark, 'result_publish')}/records"
-    GF.result_records(result_encode(spark, tables_dir)).write.mode("overwrite").option(
+    GF.result_records(result_encode(spark, tables_dir)).write.mode(mode).option(
         "compression", "zstd"
     ).parquet(output_path)
     return spark.read.parquet(output_path)

@@ -26,18 +26,19 @@ def process(records: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
 
 
 def geofence_processor_batch(
-    spark: SparkSession, tables_dir: str, output_path: str | None = None
+    spark: SparkSession, tables_dir: str, output_path: str | None = None, mode: str = "errorifexists"
 ) -> DataFrame:
     """Run the processor over the whole archive and store the result records.
 
     The catalog is read and validated once, before any record is processed; a
-    malformed catalog fails the job.
+    malformed catalog fails the job. An existing ``output_path`` is left alone
+    unless ``mode`` is "overwrite" or "append".
     """
     snapshot = catalog(spark, tables_dir)
     output_path = output_path or f"{new_work_dir(spark, 'geofence_processor_batch')}/results"
     # Result arrays repeat every fence's id and name per record; zstd stores
     # them about four times smaller than the default codec at the same speed.
-    process(positions(spark, tables_dir), snapshot).write.mode("overwrite").option(
+    process(positions(spark, tables_dir), snapshot).write.mode(mode).option(
         "compression", "zstd"
     ).parquet(output_path)
     return spark.read.parquet(output_path)

@@ -34,7 +34,7 @@ def position_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corrupt_position_quarantine(
     spark: SparkSession, tables_dir: str, quarantine_path: str | None = None,
-    passing_path: str | None = None,
+    passing_path: str | None = None, mode: str = "errorifexists",
 ) -> DataFrame:
     """Write unreadable records to a quarantine table and the rest to a passing table.
 
@@ -44,8 +44,8 @@ def corrupt_position_quarantine(
     quarantine_path = quarantine_path or f"{work}/quarantine"
     passing_path = passing_path or f"{work}/passing"
     quarantined, passing = P.quarantine_split(positions(spark, tables_dir))
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
-    passing.write.mode("overwrite").parquet(passing_path)
+    quarantined.write.mode(mode).parquet(quarantine_path)
+    passing.write.mode(mode).parquet(passing_path)
     return spark.read.parquet(quarantine_path)
 
 
