@@ -13,14 +13,6 @@ from pyspark.sql import functions as F
 from geofleet import schemas
 from geofleet.functions import messages as M
 
-ARRIVAL_ORDER = ("timestamp", "partition", "offset")
-
-
-def arrival_key(df_prefix: str = "") -> Column:
-    """A struct that orders records by arrival: record time, then partition, then offset."""
-    return F.struct(*[F.col(df_prefix + c).alias(c) for c in ARRIVAL_ORDER])
-
-
 def parse_positions(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Topic records -> position messages, one row per record, malformed ones kept.
 

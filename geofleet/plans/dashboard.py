@@ -159,11 +159,6 @@ def store_event_log(spark: SparkSession, decoded: DataFrame, log_path: str) -> N
     )
 
 
-def append_events(log: DataFrame, new_events: DataFrame) -> DataFrame:
-    """The log with a batch of new events appended; duplicates are kept."""
-    return log.unionByName(new_events)
-
-
 def current_zone_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles per fence by each vehicle's latest position; fences without any give 0."""
     snap = catalog(spark, tables_dir)

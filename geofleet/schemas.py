@@ -99,11 +99,3 @@ PREPARED_FENCE = T.StructType(
         T.StructField("bands", T.ArrayType(T.ArrayType(EDGE))),
     ]
 )
-
-FEED_SNAPSHOT = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("content", T.BinaryType()),
-    ]
-)

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geofleet import schemas
 
 ENTITY = T.StructType(
     [
@@ -42,6 +41,16 @@ ENTITY = T.StructType(
     ]
 )
 
+# Columns of Spark's binary file source, declared for streaming reads.
+BINARY_FILE = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 DECODED = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -76,6 +85,7 @@ def stream_snapshot_files(spark: SparkSession, folder: str, glob: str = "*.pb",
     """Newly landed snapshot files as a stream, in the shape of ``scan_snapshot_files``."""
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE)
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
     )

@@ -96,3 +96,28 @@ def test_health_duplicates_and_latest(spark):
         FD.vehicle_entities(FD.explode_entities(S.decode_snapshots(snaps)))).collect()}
     assert set(latest) == {"v1", "e3", "e4"}
     assert latest["v1"].path == "d.pb" and latest["e3"].timestamp.timestamp() == 1772413203
+
+
+def test_landed_snapshot_files(spark, scratch):
+    import os
+
+    from geofleet.sources import feed as S
+
+    good = _snapshot([{"id": "e1", "lat": 1.5, "lon": 2.5, "vid": "v1"}])
+    folder = os.path.join(scratch, "feeds", "op001", "2026", "03", "02")
+    os.makedirs(folder)
+    for name, payload in (("a.pb", good), ("b.pb", good[:20]), ("notes.txt", b"skip me")):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(payload)
+    snaps = S.scan_snapshot_files(spark, os.path.join(scratch, "feeds"))
+    assert sorted(os.path.basename(r.path) for r in snaps.collect()) == ["a.pb", "b.pb"]
+    dec = {os.path.basename(r.path): r for r in S.decode_snapshots(snaps).collect()}
+    assert dec["a.pb"].entity_count == 1 and dec["b.pb"].error is not None
+    stream = S.stream_snapshot_files(spark, os.path.join(scratch, "feeds"))
+    q = (
+        stream.writeStream.format("memory").queryName("landed_snapshots")
+        .option("checkpointLocation", os.path.join(scratch, "ck"))
+        .trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    assert spark.table("landed_snapshots").count() == 2
