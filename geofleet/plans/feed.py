@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geofleet.operators import feed as FD
 from geofleet.plans.common import utc
 from geofleet.sources import feed as S
-from geofleet.sources.tables import new_work_dir, spread, table_path
+from geofleet.sources.tables import checkpoint_root, new_work_dir, spread, table_path
 
 
 def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,6 +71,7 @@ def feed_ingest_batch(
     for both outputs.
     """
     out = output_dir or new_work_dir(spark, "feed_ingest_batch")
+    checkpoint_root(spark)
     dec = decoded(spark, tables_dir).checkpoint()
     dec.where("error is not null").select("path", "fetched_at", "error").write.mode(mode).parquet(
         f"{out}/errors"

@@ -15,7 +15,7 @@ from geofleet.operators import geofence as GF
 from geofleet.operators import positions as P
 from geofleet.operators.geofence import CatalogSnapshot
 from geofleet.plans.common import catalog, positions
-from geofleet.sources.tables import new_work_dir
+from geofleet.sources.tables import checkpoint_root, new_work_dir
 
 
 def process(records: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
@@ -71,7 +71,10 @@ def run_incremental(
     fresh = records.join(F.broadcast(committed), "partition", "left").where(
         F.col("offset") > F.coalesce(F.col("committed"), F.lit(-1))
     ).drop("committed")
-    fresh = fresh.checkpoint() if spark.sparkContext.getCheckpointDir() else fresh
+    # Fix the set of fresh records once, so the results written and the
+    # offsets committed after them describe exactly the same records.
+    checkpoint_root(spark)
+    fresh = fresh.checkpoint()
     process(fresh, snapshot).write.mode("append").option("compression", "zstd").parquet(output_path)
     new_offsets = (
         fresh.groupBy("partition").agg(F.max("offset").alias("_new"))
