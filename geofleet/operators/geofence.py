@@ -250,11 +250,26 @@ def membership(flat: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     )
 
 
+def _finite(v: Column) -> Column:
+    return ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+
+
 def encode_results(annotated: DataFrame) -> DataFrame:
-    """``geofence_results`` as JSON text; a null vehicle id is written as null."""
-    return annotated.withColumn(
-        "geofence_results", F.to_json("geofence_results", {"ignoreNullFields": "false"})
+    """``geofence_results`` as JSON text; a null vehicle id is written as null.
+
+    Coordinates are numbers in the message, NaN included. Spark's JSON writer
+    quotes non-finite doubles, so for the rare point with a NaN or infinite
+    coordinate the two coordinate fields are rewritten as bare NaN / Infinity
+    tokens, the form the positions topic itself uses and JSON readers that
+    accept NaN (Spark's included) parse back as numbers.
+    """
+    text = F.to_json("geofence_results", {"ignoreNullFields": "false"})
+    lat, lon = F.col("latitude"), F.col("longitude")
+    unusual = lat.isNotNull() & lon.isNotNull() & ~(_finite(lat) & _finite(lon))
+    bare = F.regexp_replace(
+        text, r'"(latitude|longitude)":"(NaN|Infinity|-Infinity)"', r'"$1":$2'
     )
+    return annotated.withColumn("geofence_results", F.when(unusual, bare).otherwise(text))
 
 
 def result_records(encoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

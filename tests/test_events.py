@@ -118,3 +118,18 @@ def test_result_transitions_match_brute_force(spark):
         expected |= {(vid, z, off, "exit") for z in cur - now}
         state[vid] = now
     assert got == expected
+
+
+def test_nan_coordinates_stay_numbers(spark):
+    # A made-up message whose coordinates are the non-standard NaN literal.
+    snap = GF.snapshot_catalog(fences_df(spark, GRID_FENCES))
+    recs = records_df(spark, [record(0, '{"position": {"latitude": NaN, "longitude": NaN}, "vehicle": {"id": "NaN"}}')])
+    text = GF.encode_results(GF.annotate(P.position_flatten(recs), snap)).first().geofence_results
+    assert '"latitude":NaN' in text and '"vehicle_id":"NaN"' in text
+    parsed = json.loads(text)
+    assert len(parsed) == 7 and all(e["latitude"] != e["latitude"] and e["is_inside"] is False for e in parsed)
+    back = E.decode_events(
+        spark.createDataFrame([(None, text.encode(), "t", 0, 0, record(0, None)[5])],
+                              "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    ).collect()
+    assert len(back) == 7 and all(r.latitude != r.latitude for r in back)
