@@ -184,20 +184,26 @@ def snapshot_catalog(fences: DataFrame) -> CatalogSnapshot:
 
 
 def result_array(snapshot: CatalogSnapshot, vehicle_id: Column, lat: Column, lon: Column) -> Column:
-    """Per-fence results of one position, in catalog order; empty when a coordinate is null."""
+    """Per-fence results of one position, in catalog order; empty when a coordinate is null.
+
+    Only the inside flags need a per-fence lambda; the ids and names are
+    constant arrays and the position's own fields are repeated, and the
+    elements are assembled with ``arrays_zip``, which is compiled code.
+    """
     located = lat.isNotNull() & lon.isNotNull()
-    results = F.transform(
-        snapshot.fences,
-        lambda f: F.struct(
-            f["id"].alias("geofence_id"),
-            f["name"].alias("geofence_name"),
-            vehicle_id.alias("vehicle_id"),
-            lat.alias("latitude"),
-            lon.alias("longitude"),
-            G.strictly_inside(lon, lat, f).alias("is_inside"),
-        ),
-    )
-    return F.when(located, results).otherwise(F.array().cast(_RESULT_ARRAY))
+    n = snapshot.count
+    flags = F.transform(snapshot.fences, lambda f: G.strictly_inside(lon, lat, f))
+    ids = F.array(*[F.lit(fid) for _, fid, _ in snapshot.names]).cast("array<string>")
+    names = F.array(*[F.lit(name) for _, _, name in snapshot.names]).cast("array<string>")
+    zipped = F.arrays_zip(
+        ids,
+        names,
+        F.array_repeat(vehicle_id.cast("string"), n),
+        F.array_repeat(lat.cast("double"), n),
+        F.array_repeat(lon.cast("double"), n),
+        flags,
+    ).cast(_RESULT_ARRAY)
+    return F.when(located, zipped).otherwise(F.array().cast(_RESULT_ARRAY))
 
 
 def inside_ords(snapshot: CatalogSnapshot, lat: Column, lon: Column) -> Column:
