@@ -222,37 +222,38 @@ def annotate(flat: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
 
 
 def membership(flat: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
-    """One row per located position and fence with the six result fields."""
+    """One row per located position and fence with the six result fields.
+
+    The per-fence inside flags are exploded with their position; fence_ord,
+    id and name come from constant arrays indexed by that position.
+    """
     located = flat.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     lat, lon = F.col("latitude"), F.col("longitude")
-    pairs = F.transform(
-        snapshot.fences,
-        lambda f: F.struct(
-            f["fence_ord"].alias("fence_ord"),
-            f["id"].alias("geofence_id"),
-            f["name"].alias("geofence_name"),
-            G.strictly_inside(lon, lat, f).alias("is_inside"),
-        ),
-    )
-    return located.select(
+    flags = F.transform(snapshot.fences, lambda f: G.strictly_inside(lon, lat, f))
+    ords = F.array(*[F.lit(o) for o, _, _ in snapshot.names]).cast("array<int>")
+    ids = F.array(*[F.lit(fid) for _, fid, _ in snapshot.names]).cast("array<string>")
+    names = F.array(*[F.lit(name) for _, _, name in snapshot.names]).cast("array<string>")
+    exploded = located.select(
         "partition",
         "offset",
         "processing_timestamp",
         "vehicle_id",
         "latitude",
         "longitude",
-        F.explode(pairs).alias("_r"),
-    ).select(
+        F.posexplode(flags).alias("_i", "is_inside"),
+    )
+    at = F.col("_i") + 1
+    return exploded.select(
         "partition",
         "offset",
-        F.col("_r.fence_ord").alias("fence_ord"),
+        F.element_at(ords, at).alias("fence_ord"),
         "processing_timestamp",
-        F.col("_r.geofence_id").alias("geofence_id"),
-        F.col("_r.geofence_name").alias("geofence_name"),
+        F.element_at(ids, at).alias("geofence_id"),
+        F.element_at(names, at).alias("geofence_name"),
         "vehicle_id",
         "latitude",
         "longitude",
-        F.col("_r.is_inside").alias("is_inside"),
+        "is_inside",
     )
 
 
