@@ -8,6 +8,8 @@ folder, waits for it to finish and returns the final output table. The same
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +33,17 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def latest_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the highest batch_id folder under root (tables rewritten whole per batch)."""
-    df = spark.read.parquet(root)
-    top = df.agg(F.max("batch_id").alias("_top"))
-    return df.join(F.broadcast(top), F.col("batch_id") == F.col("_top")).drop("_top", "batch_id")
+    """Rows of the highest ``batch_id=N`` folder under root (tables rewritten whole per batch).
+
+    The newest batch is found from the folder listing, so only its files are read.
+    """
+    ids = [
+        int(m.group(1))
+        for f in spark.read.parquet(root).inputFiles()
+        for m in [re.search(r"batch_id=(\d+)", f)]
+        if m
+    ]
+    return spark.read.parquet(f"{root}/batch_id={max(ids)}")
 
 
 def stream_geofence(spark: SparkSession, tables_dir: str) -> DataFrame:
