@@ -136,13 +136,27 @@ class CatalogSnapshot:
         return spark.createDataFrame(list(self.names), schema)
 
 
-def snapshot_catalog(fences: DataFrame) -> CatalogSnapshot:
+def snapshot_catalog(fences: DataFrame, on_error: str = "raise") -> CatalogSnapshot:
     """Validate and capture a catalog for the dense operators.
 
     At most MAX_SNAPSHOT_FENCES + 1 rows are fetched, so an oversized catalog is
     detected without reading it whole; such catalogs must use ``inside_pairs``.
-    Raises CatalogError on missing ids or names or on degenerate rings.
+    Raises CatalogError on missing ids or names or on degenerate rings; with
+    ``on_error="empty"`` a bad catalog is replaced by an empty one instead, so
+    every position gets an empty result array.
     """
+    if on_error not in ("raise", "empty"):
+        raise ValueError("on_error must be 'raise' or 'empty'")
+    try:
+        return _snapshot(fences)
+    except CatalogError:
+        if on_error == "raise":
+            raise
+        empty = F.from_json(F.lit("[]"), T.ArrayType(schemas.PREPARED_FENCE))
+        return CatalogSnapshot(fences=empty, count=0, names=())
+
+
+def _snapshot(fences: DataFrame) -> CatalogSnapshot:
     prepared = prepare_fences(fences, validate=False)
     rows = (
         prepared.select(

@@ -115,3 +115,17 @@ def test_prepare_closes_ring_and_fails_on_bad_fence(spark):
         GF.geofence_prepare(bad).collect()
     with pytest.raises(GF.CatalogError):
         GF.snapshot_catalog(bad)
+
+
+def test_bad_or_empty_catalog(spark):
+    bad = fences_df(spark, GRID_FENCES + [("line", "Line", [[0.0, 0.0], [1.0, 1.0]])])
+    with pytest.raises(GF.CatalogError):
+        GF.snapshot_catalog(bad)
+    empty_snap = GF.snapshot_catalog(bad, on_error="empty")
+    assert empty_snap.count == 0
+    df = spark.createDataFrame([(1.0, 2.0, "v")], "longitude double, latitude double, vehicle_id string")
+    assert GF.annotate(df, empty_snap).first().geofence_results == []
+    encoded = GF.encode_results(GF.annotate(df, empty_snap)).first().geofence_results
+    assert encoded == "[]"
+    assert GF.membership(df.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0))
+                         .withColumn("processing_timestamp", F.lit(0)), empty_snap).count() == 0
