@@ -339,7 +339,12 @@ def _grid_pairs(points: DataFrame, prepared: DataFrame, x: str, y: str, broadcas
     # The distinct levels are few (one per power of two of fence size), so each
     # point is looked up once per level that actually occurs.
     levels = sorted(r[0] for r in fences.select("_level").distinct().collect())
-    finite = F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+    # Cell numbers are longs; beyond a billion degrees a point is inside no
+    # fence anyway, and skipping it keeps the division from overflowing.
+    finite = (
+        F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+        & (F.abs(x) <= F.lit(1e9)) & (F.abs(y) <= F.lit(1e9))
+    )
     level_arr = F.array(*[F.lit(v) for v in levels]) if levels else F.array().cast("array<int>")
     keyed = (
         points.where(finite)
