@@ -129,3 +129,26 @@ def test_bad_or_empty_catalog(spark):
     assert encoded == "[]"
     assert GF.membership(df.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0))
                          .withColumn("processing_timestamp", F.lit(0)), empty_snap).count() == 0
+
+
+def test_grid_and_box_agree_on_thousands_of_fences(spark):
+    import random
+
+    rng = random.Random(11)
+    fences = []
+    for i in range(2000):
+        cx, cy = rng.uniform(8.3, 8.8), rng.uniform(47.2, 47.6)
+        size = 10 ** rng.uniform(-4, -0.7)
+        if i % 3 == 0:
+            ring = _circle(cx, cy, size, rng.randrange(3, 30))
+        else:
+            ring = [[cx, cy], [cx + size, cy], [cx + size, cy + size * 0.7], [cx, cy + size * 0.7]]
+        fences.append((f"f{i}", f"F{i}", ring))
+    pts = [(rng.uniform(8.25, 8.85), rng.uniform(47.15, 47.65)) for _ in range(3000)]
+    pts += [(f[2][0][0], f[2][0][1]) for f in fences[:200]]
+    cat = fences_df(spark, fences)
+    grid_pairs = {(r.pid, r.geofence_id) for r in GF.inside_pairs(_points(spark, pts), cat, strategy="grid").collect()}
+    box_pairs = {(r.pid, r.geofence_id) for r in GF.inside_pairs(_points(spark, pts), cat, strategy="box").collect()}
+    expected = {(i, fid) for i, (x, y) in enumerate(pts) for fid, _, ring in fences if inside(x, y, ring)}
+    assert grid_pairs == box_pairs == expected
+    assert len(expected) > 100
