@@ -107,6 +107,15 @@ def _opt(msg, field):
     return getattr(msg, field) if msg.HasField(field) else None
 
 
+_LONG_MAX = 2**63 - 1
+
+
+def _opt_long(msg, field):
+    # uint64 values beyond a signed long cannot be stored; they read as unset.
+    value = _opt(msg, field)
+    return value if value is None or value <= _LONG_MAX else None
+
+
 def _shortest_float(value):
     # A float32 value as its shortest decimal text, read back as a double.
     from google.protobuf.internal import type_checkers
@@ -149,7 +158,7 @@ def _entity_row(ent, processing_seconds):
         row["current_status"] = v.DESCRIPTOR.fields_by_name["current_status"].enum_type.values_by_number[
             v.current_status
         ].name
-    row["timestamp"] = _opt(v, "timestamp")
+    row["timestamp"] = _opt_long(v, "timestamp")
     return row
 
 
@@ -180,7 +189,7 @@ def _decode_batches(batches, descriptor_set):
             seconds = None if us is None else us // 1_000_000
             if msg.HasField("header"):
                 row["feed_version"] = _opt(msg.header, "gtfs_realtime_version")
-                row["header_timestamp"] = _opt(msg.header, "timestamp")
+                row["header_timestamp"] = _opt_long(msg.header, "timestamp")
             row["entity_count"] = len(msg.entity)
             row["entities"] = [_entity_row(e, seconds) for e in msg.entity]
             rows.append(row)

@@ -121,3 +121,12 @@ def test_landed_snapshot_files(spark, scratch):
     )
     q.awaitTermination()
     assert spark.table("landed_snapshots").count() == 2
+
+
+def test_out_of_range_times_do_not_fail_the_batch(spark):
+    big = _snapshot([{"id": "e1", "lat": 1.0, "lon": 2.0, "vid": "v", "ts": 2**64 - 1}], header_ts=2**63)
+    rows = [("big.pb", FETCHED, big), ("ok.pb", FETCHED, _snapshot([{"id": "e2", "vid": "w", "ts": 5}]))]
+    snaps = spark.createDataFrame(rows, "path string, fetched_at timestamp, content binary")
+    dec = {r.path: r for r in S.decode_snapshots(snaps).collect()}
+    assert dec["big.pb"].error is None and dec["big.pb"].header_timestamp is None
+    assert dec["big.pb"].entities[0].timestamp is None and dec["ok.pb"].entities[0].timestamp == 5
