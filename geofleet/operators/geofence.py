@@ -42,6 +42,10 @@ class CatalogError(ValueError):
     """A fence catalog that cannot be used: missing ids or names, or degenerate rings."""
 
 
+class CatalogTooLarge(CatalogError):
+    """A catalog above the bound for carrying it inside a plan; use the grid join."""
+
+
 def prepare_fences(fences: DataFrame, validate: bool = True) -> DataFrame:
     """Catalog rows -> fences ready for containment tests.
 
@@ -149,6 +153,8 @@ def snapshot_catalog(fences: DataFrame, on_error: str = "raise") -> CatalogSnaps
         raise ValueError("on_error must be 'raise' or 'empty'")
     try:
         return _snapshot(fences)
+    except CatalogTooLarge:
+        raise
     except CatalogError:
         if on_error == "raise":
             raise
@@ -167,7 +173,7 @@ def _snapshot(fences: DataFrame) -> CatalogSnapshot:
         .collect()
     )
     if len(rows) > MAX_SNAPSHOT_FENCES:
-        raise CatalogError(
+        raise CatalogTooLarge(
             f"catalog has more than {MAX_SNAPSHOT_FENCES} fences; use the sparse inside_pairs join"
         )
     rows = sorted(rows, key=lambda r: r["fence_ord"])
@@ -186,7 +192,7 @@ def _snapshot(fences: DataFrame) -> CatalogSnapshot:
         del item["ring"]
         items.append(item)
     if points > MAX_SNAPSHOT_POINTS:
-        raise CatalogError(
+        raise CatalogTooLarge(
             f"catalog has more than {MAX_SNAPSHOT_POINTS} indexed edges; use the sparse inside_pairs join"
         )
     # Parsing a literal is folded into a constant by the optimizer: the catalog
@@ -409,3 +415,14 @@ def snapshot_pairs(points: DataFrame, snapshot: CatalogSnapshot, x: str = "longi
         .drop("_f")
     )
 
+
+
+def pairs_against(points: DataFrame, catalog, x: str = "longitude", y: str = "latitude") -> DataFrame:
+    """Inside pairs against a captured catalog, or against a fence table of any size.
+
+    ``catalog`` is a CatalogSnapshot (joined as a plan constant) or a fence
+    DataFrame (joined with ``inside_pairs``, which picks the strategy by size).
+    """
+    if isinstance(catalog, CatalogSnapshot):
+        return snapshot_pairs(points, catalog, x, y)
+    return inside_pairs(points, catalog, x, y)

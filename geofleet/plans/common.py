@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geofleet.operators.geofence import CatalogSnapshot, snapshot_catalog
+from geofleet.operators.geofence import CatalogSnapshot, CatalogTooLarge, snapshot_catalog
 from geofleet.sources.tables import read_table, spread
 
 
@@ -32,3 +32,15 @@ def fences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog(spark: SparkSession, tables_dir: str) -> CatalogSnapshot:
     """The current catalog, validated and captured once for the job."""
     return snapshot_catalog(fences(spark, tables_dir))
+
+
+def zone_catalog(spark: SparkSession, tables_dir: str):
+    """The catalog for zone analytics: captured when small, else the fence table itself.
+
+    Catalogs above the capture bound are joined on grid cells instead of being
+    carried in the plan.
+    """
+    try:
+        return catalog(spark, tables_dir)
+    except CatalogTooLarge:
+        return fences(spark, tables_dir)

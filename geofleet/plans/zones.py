@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geofleet.operators import positions as P
 from geofleet.operators import zones as Z
-from geofleet.plans.common import catalog, positions, results
+from geofleet.plans.common import positions, results, zone_catalog
 from geofleet.sources.tables import checkpoint_root
 
 
@@ -28,11 +28,11 @@ def _compact_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Z.transitions(_compact_reports(spark, tables_dir), catalog(spark, tables_dir))
+    return Z.transitions(_compact_reports(spark, tables_dir), zone_catalog(spark, tables_dir))
 
 
 def zone_dwell_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Z.dwell_sessions(_compact_reports(spark, tables_dir), catalog(spark, tables_dir))
+    return Z.dwell_sessions(_compact_reports(spark, tables_dir), zone_catalog(spark, tables_dir))
 
 
 def zone_entry_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,15 +40,15 @@ def zone_entry_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_occupancy_windows(spark: SparkSession, tables_dir: str, minutes: int = 5) -> DataFrame:
-    return Z.occupancy_windows(_reports(spark, tables_dir), catalog(spark, tables_dir), minutes)
+    return Z.occupancy_windows(_reports(spark, tables_dir), zone_catalog(spark, tables_dir), minutes)
 
 
 def approx_vehicles_per_zone_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Z.approx_vehicles_per_zone_daily(_reports(spark, tables_dir), catalog(spark, tables_dir))
+    return Z.approx_vehicles_per_zone_daily(_reports(spark, tables_dir), zone_catalog(spark, tables_dir))
 
 
 def approx_speed_quantiles_per_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Z.approx_speed_quantiles(_reports(spark, tables_dir), catalog(spark, tables_dir))
+    return Z.approx_speed_quantiles(_reports(spark, tables_dir), zone_catalog(spark, tables_dir))
 
 
 def approx_active_vehicles_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

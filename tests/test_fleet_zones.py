@@ -202,3 +202,18 @@ def test_dwell_daily_sums_closed_visits(spark):
     z = got[("2026-03-02", 0)]
     assert (z.visits, z.closed_visits, z.dwell_seconds, z.vehicles) == (3, 2, 600 + 86400, 2)
     assert got[("2026-03-03", 1)].dwell_seconds == 30
+
+
+def test_zone_jobs_accept_a_fence_table(spark):
+    # The path used for catalogs too large to capture: grid join, then sets per record.
+    rows, reports = _random_reports(13, 400)
+    cat = fences_df(spark, GRID_FENCES)
+    snap = GF.snapshot_catalog(cat)
+    reps = P.reports(records_df(spark, rows))
+    cols = ["id", "fence_ord", "geofence_id", "partition", "offset", "transition"]
+    by_snapshot = sorted(map(tuple, Z.transitions(reps, snap).select(*cols).collect()))
+    by_table = sorted(map(tuple, Z.transitions(reps, cat).select(*cols).collect()))
+    assert by_snapshot == by_table and by_table
+    w_snap = sorted(map(tuple, Z.occupancy_windows(reps, snap).collect()))
+    w_table = sorted(map(tuple, Z.occupancy_windows(reps, cat).collect()))
+    assert w_snap == w_table
