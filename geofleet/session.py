@@ -1,9 +1,11 @@
 """Session helpers: make the package importable by Python workers.
 
 Only two steps run Python on executors (feed decoding and the per-vehicle
-transition state of the streaming job). Their workers import this package, so
-it is shipped once per Spark context as a zip through ``addPyFile``, the
-standard way of distributing Python code to a cluster.
+transition state of the streaming job), and their workers import this
+package. On a cluster the package is deployed with the job, for example with
+``spark-submit --py-files geofleet.zip`` or as an installed wheel. In local
+mode, where the workers may start in another folder, it is added once per
+Spark context through ``addPyFile``.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Add this package to the Python path of every executor (once per context)."""
+    """In local mode, add this package to the Python workers' path (once per context)."""
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     root = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="geofleet-pyfiles-")
