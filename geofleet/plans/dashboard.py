@@ -22,56 +22,69 @@ def _normalized(records: DataFrame) -> DataFrame:
 
 
 def vehicle_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard rows per message: id with entity fallback, coordinates, speed, bearing, time."""
     return P.normalize_vehicles(positions(spark, tables_dir))
 
 
 def vehicle_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The map's vehicle point layer: id, coordinates and time of every incoming message."""
     return P.vehicle_layer(P.normalize_vehicles(positions(spark, tables_dir)))
 
 
 def latest_state(records: DataFrame) -> DataFrame:
+    """Latest row per vehicle from topic records, with the last record's position and the first-seen time."""
     return FL.latest_state(_normalized(records))
 
 
 def latest_vehicle_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert of every message by vehicle id: the last arrival replaces the whole row."""
     return latest_state(positions(spark, tables_dir))
 
 
 def active_vehicle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct vehicle ids ever seen; vehicles never expire."""
     return FL.active_vehicle_count(P.normalize_vehicles(positions(spark, tables_dir)))
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone event log: one row per element of every result record."""
     return E.decode_events(results(spark, tables_dir))
 
 
 def result_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result records spread into one event per fence element, with its position."""
     return E.result_decode(results(spark, tables_dir))
 
 
 def event_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event labelled Entered or Exited from its inside flag, as the event list shows it."""
     return E.label_events(events(spark, tables_dir))
 
 
 def geofence_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of events in the log, inside or not."""
     return E.event_count_from_records(results(spark, tables_dir))
 
 
 def recent_events(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k newest events, newest first, with their rank."""
     return E.recent_events(events(spark, tables_dir), k)
 
 
 def event_default_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event with a time: its own when present, else its record's time."""
     return E.event_default_time(events(spark, tables_dir))
 
 
 def event_time_format(
     spark: SparkSession, tables_dir: str, pattern: str = "HH:mm:ss", zone: str = "UTC"
 ) -> DataFrame:
+    """Each event's time of day as display text, in a pattern and time zone."""
     return E.format_event_time(events(spark, tables_dir), pattern, zone)
 
 
 def result_zone_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone of the results archive: events, inside events and vehicles seen inside."""
     return E.zone_summary(events(spark, tables_dir))
 
 
@@ -145,6 +158,7 @@ EVENT_LOG_COLUMNS = (
 
 
 def store_event_log(spark: SparkSession, decoded: DataFrame, log_path: str) -> None:
+    """Write decoded events as a table partitioned by UTC day, replacing the days written."""
     rows = decoded.select(
         FL.utc_date(F.col("timestamp")).alias("day"),
         "partition", "offset", "timestamp", "fence_ord", *E.EVENT_FIELDS,
@@ -176,6 +190,7 @@ def current_zone_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vehicle_current_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each vehicle, the fences its latest position lies in."""
     snap = catalog(spark, tables_dir)
     state = latest_state(positions(spark, tables_dir))
     return state.select(
@@ -184,6 +199,7 @@ def vehicle_current_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vehicle_track_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One GeoJSON line per vehicle and day from its located reports in arrival order."""
     reps = P.reports(positions(spark, tables_dir)).where(
         ~F.isnan("latitude") & ~F.isnan("longitude")
         & (F.abs("latitude") != float("inf")) & (F.abs("longitude") != float("inf"))

@@ -12,18 +12,22 @@ from geofleet.sources.tables import checkpoint_root, new_work_dir, spread, table
 
 
 def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed snapshots table as (path, fetched_at, content)."""
     return S.scan_snapshot_table(utc(spark), table_path(tables_dir, "feed_snapshots"))
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every snapshot decoded on the executors, spread over the cores when the table is small."""
     return S.decode_snapshots(spread(snapshots(spark, tables_dir)))
 
 
 def feed_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed snapshot files with their payload size."""
     return S.with_size(snapshots(spark, tables_dir))
 
 
 def feed_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot: header version and time, entity count, or the decoding error."""
     return decoded(spark, tables_dir).select(
         "path", "fetched_at", "feed_version", "header_timestamp",
         F.col("entity_count").alias("entities"), "error",
@@ -31,12 +35,14 @@ def feed_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_entity_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per entity of every snapshot that decodes, with the messages it carries."""
     return FD.explode_entities(decoded(spark, tables_dir)).select(
         "path", "entity_ord", "entity_id", "is_deleted", "has_vehicle", "has_alert", "has_trip_update"
     )
 
 
 def vehicle_entity_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entities that carry a vehicle message, even an empty one."""
     ents = FD.explode_entities(decoded(spark, tables_dir))
     return FD.vehicle_entities(ents).select("path", "entity_ord", "entity_id")
 
@@ -46,6 +52,7 @@ def _vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def position_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle messages as flat typed columns with the ingest time in whole seconds."""
     return FD.enrich(_vehicles(spark, tables_dir))
 
 
@@ -84,12 +91,15 @@ def feed_ingest_batch(
 
 
 def snapshot_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot: decoded or not, and its entities, vehicles and located vehicles."""
     return FD.snapshot_health(decoded(spark, tables_dir))
 
 
 def duplicate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot paths whose payload was landed more than once."""
     return FD.duplicate_snapshots(snapshots(spark, tables_dir))
 
 
 def snapshot_latest_vehicle_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest state per vehicle straight from the snapshots, the last snapshot winning."""
     return FD.latest_from_snapshots(_vehicles(spark, tables_dir))

@@ -36,14 +36,17 @@ def geofence_catalog_load(
 
 
 def geofence_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalog ring closed, with its edge count and bounding box; fails on a bad fence."""
     return GF.geofence_prepare(fences(spark, tables_dir))
 
 
 def geofence_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog as map rows with each ring wrapped as a GeoJSON Polygon."""
     return C.geojson_layer(fences(spark, tables_dir))
 
 
 def catalog_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fence ids added, removed, changed, unchanged or ambiguous per valid candidate document."""
     return C.diff_catalogs(fences(spark, tables_dir), read_table(spark, tables_dir, "catalog_files"))
 
 
@@ -59,14 +62,17 @@ def point_in_polygon(spark: SparkSession, tables_dir: str, strategy: str = "auto
 
 
 def geofence_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per located position and fence, with the six result fields."""
     return GF.membership(P.position_flatten(positions(spark, tables_dir)), catalog(spark, tables_dir))
 
 
 def geofence_annotate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every position with its per-fence result array in catalog order."""
     return GF.annotate(P.position_flatten(positions(spark, tables_dir)), catalog(spark, tables_dir))
 
 
 def result_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-fence result arrays as JSON text, as the results topic carries them."""
     return GF.encode_results(geofence_annotate(spark, tables_dir))
 
 

@@ -15,18 +15,22 @@ def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def position_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record's value parsed against the position message schema, malformed ones kept."""
     return P.position_parse(positions(spark, tables_dir))
 
 
 def position_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed messages reduced to ids, coordinates and ingest time."""
     return P.position_flatten(positions(spark, tables_dir))
 
 
 def located_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat positions that have both coordinates."""
     return P.located_filter(positions(spark, tables_dir))
 
 
 def position_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per topic record, dropping records exported twice."""
     return P.dedup_records(positions(spark, tables_dir)).select(
         "key", "value", "topic", "partition", "offset", "timestamp"
     )
@@ -50,18 +54,22 @@ def corrupt_position_quarantine(
 
 
 def late_positions(spark: SparkSession, tables_dir: str, threshold_seconds: int = 300) -> DataFrame:
+    """Reports whose feed time lags their ingest time by more than a threshold."""
     return P.late_positions(positions(spark, tables_dir), threshold_seconds)
 
 
 def id_fallback_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts of the message defects that force the dashboard's fallbacks."""
     return P.id_fallback_report(positions(spark, tables_dir))
 
 
 def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: rows, records, repeats, offset and time ranges."""
     return P.topic_partition_summary(positions(spark, tables_dir))
 
 
 def shared_vehicle_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle ids reported by more than one feed entity on the same day."""
     return P.shared_vehicle_ids(positions(spark, tables_dir))
 
 

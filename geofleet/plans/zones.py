@@ -28,26 +28,32 @@ def _compact_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries and exits per vehicle and fence from consecutive located reports."""
     return Z.transitions(_compact_reports(spark, tables_dir), zone_catalog(spark, tables_dir))
 
 
 def zone_dwell_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits: entry, following exit and the reports in between, per vehicle and fence."""
     return Z.dwell_sessions(_compact_reports(spark, tables_dir), zone_catalog(spark, tables_dir))
 
 
 def zone_entry_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and fence: entries and distinct vehicles entering."""
     return Z.entry_counts_daily(zone_transitions(spark, tables_dir))
 
 
 def zone_occupancy_windows(spark: SparkSession, tables_dir: str, minutes: int = 5) -> DataFrame:
+    """Per five-minute window and fence: vehicles and reports inside."""
     return Z.occupancy_windows(_reports(spark, tables_dir), zone_catalog(spark, tables_dir), minutes)
 
 
 def approx_vehicles_per_zone_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and fence: approximate distinct vehicles inside, from mergeable sketches."""
     return Z.approx_vehicles_per_zone_daily(_reports(spark, tables_dir), zone_catalog(spark, tables_dir))
 
 
 def approx_speed_quantiles_per_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fence: report count and approximate median and 90th percentile of speed."""
     return Z.approx_speed_quantiles(_reports(spark, tables_dir), zone_catalog(spark, tables_dir))
 
 

@@ -47,6 +47,7 @@ def latest_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_geofence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The processor as a stream over the positions archive; returns its result records."""
     work = new_work_dir(spark, "stream_geofence")
     snap = catalog(spark, tables_dir)
     _run(Q.start_geofence(_stream(spark, tables_dir, "position_records"), snap,
@@ -55,6 +56,7 @@ def stream_geofence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_inside_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inside pairs appended by a stream; returns the stored pairs."""
     work = new_work_dir(spark, "stream_inside_pairs")
     snap = catalog(spark, tables_dir)
     _run(Q.start_inside_pairs(_stream(spark, tables_dir, "position_records"), snap,
@@ -63,6 +65,7 @@ def stream_inside_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_position_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed positions landed by a stream into a day-partitioned table; returns it."""
     work = new_work_dir(spark, "stream_position_archive")
     _run(Q.start_position_archive(_stream(spark, tables_dir, "position_records"),
                                   f"{work}/out", f"{work}/checkpoint", AVAILABLE_NOW))
@@ -74,6 +77,7 @@ def stream_position_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_corrupt_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreadable records routed by a stream to a quarantine table; returns it."""
     work = new_work_dir(spark, "stream_corrupt_quarantine")
     _run(Q.start_corrupt_quarantine(_stream(spark, tables_dir, "position_records"),
                                     f"{work}/quarantine", f"{work}/passing",
@@ -82,6 +86,7 @@ def stream_corrupt_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots turned into position messages by a stream; returns the messages."""
     work = new_work_dir(spark, "stream_feed_ingest")
     _run(Q.start_feed_ingest(_stream(spark, tables_dir, "feed_snapshots"),
                              f"{work}/out", f"{work}/checkpoint", AVAILABLE_NOW))
@@ -89,6 +94,7 @@ def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_vehicle_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest vehicle state kept by a stateful stream; returns the final state."""
     work = new_work_dir(spark, "stream_vehicle_state")
     _run(Q.start_vehicle_state(_stream(spark, tables_dir, "position_records"),
                                f"{work}/out", f"{work}/checkpoint", AVAILABLE_NOW))
@@ -97,6 +103,7 @@ def stream_vehicle_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event log, counts and newest events kept by a stream; returns the ten newest."""
     work = new_work_dir(spark, "stream_event_feed")
     _run(Q.start_event_feed(_stream(spark, tables_dir, "zone_result_records"),
                             f"{work}/out", f"{work}/checkpoint", AVAILABLE_NOW))
@@ -114,6 +121,7 @@ def current_recent(spark: SparkSession, recent_root: str, k: int = 10) -> DataFr
 
 
 def stream_dashboard_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active vehicles and zone events counted by two streams; returns the final row."""
     work = new_work_dir(spark, "stream_dashboard_counters")
     _run(Q.start_counter(Q.active_vehicles_stream(_stream(spark, tables_dir, "position_records")),
                          f"{work}/active", f"{work}/checkpoint-active", AVAILABLE_NOW))
@@ -127,6 +135,7 @@ def stream_dashboard_counters(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_zone_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries and exits from a stream keeping each vehicle's fences as state."""
     work = new_work_dir(spark, "stream_zone_transitions")
     snap = catalog(spark, tables_dir)
     _run(Q.start_zone_transitions(_stream(spark, tables_dir, "position_records"), snap,
@@ -135,6 +144,7 @@ def stream_zone_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_zone_occupancy_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watermarked five-minute occupancy from a stream; returns the closed windows."""
     work = new_work_dir(spark, "stream_zone_occupancy_windows")
     snap = catalog(spark, tables_dir)
     _run(Q.start_zone_occupancy_windows(_stream(spark, tables_dir, "position_records"), snap,
