@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and store its result.
 
-    spark-submit --py-files geofleet.zip -m geofleet JOB TABLES_DIR OUTPUT [--format parquet]
+    spark-submit --py-files geofleet.zip geofleet/__main__.py JOB TABLES_DIR OUTPUT [--format parquet]
     python -m geofleet --list
 
 The session comes from the environment (spark-submit or the defaults);
