@@ -32,18 +32,39 @@ def _parsed(body: Column) -> Column:
     return M.parse_json_array(body, _FENCE_ARRAY)
 
 
+def _variant_elements(body: Column) -> Column:
+    # The same document read as VARIANT keeps each value's JSON type, which the
+    # typed reader above does not (it turns a number into text for a string
+    # field). Null when the text is not strict JSON, for example with NaN.
+    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+
+
+def _json_type(element: Column, field: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(element, f"$.{field}", "variant"))
+
+
+def _string_field(element: Column, typed: Column, field: str) -> Column:
+    """The typed value, or null when the element's JSON value is not a string."""
+    return F.when(element.isNull() | (_json_type(element, field) == "STRING"), typed)
+
+
 def scan_documents(docs: DataFrame) -> DataFrame:
     """One row per element of every document whose body is a JSON array, in array order.
 
-    Columns: path, fence_ord, id, name, description, coordinates. No geometry
-    validation happens here.
+    Columns: path, fence_ord, id, name, description, coordinates; a field that
+    is absent or of another JSON type is null. No geometry validation happens
+    here.
     """
-    return docs.select("path", F.posexplode(_parsed(F.col("body")))).select(
+    body = F.col("body")
+    exploded = docs.select(
+        "path", _variant_elements(body).alias("_vs"), F.posexplode(_parsed(body))
+    ).withColumn("_v", F.try_element_at(F.col("_vs"), F.col("pos") + 1))
+    return exploded.select(
         "path",
         F.col("pos").cast("int").alias("fence_ord"),
-        F.col("col.id").alias("id"),
-        F.col("col.name").alias("name"),
-        F.col("col.description").alias("description"),
+        _string_field(F.col("_v"), F.col("col.id"), "id").alias("id"),
+        _string_field(F.col("_v"), F.col("col.name"), "name").alias("name"),
+        _string_field(F.col("_v"), F.col("col.description"), "description").alias("description"),
         F.col("col.coordinates").alias("coordinates"),
     )
 
@@ -80,9 +101,17 @@ def validate_documents(docs: DataFrame) -> DataFrame:
             F.lit("fence "), i.cast("string"), F.lit(": "), p))),
         lambda p: p.isNotNull(),
     )
+    not_strings = F.coalesce(
+        F.exists(
+            _variant_elements(body),
+            lambda e: (_json_type(e, "id") != "STRING") | (_json_type(e, "name") != "STRING"),
+        ),
+        F.lit(False),
+    )
     reason = (
         F.when(body.isNull(), F.lit("empty document"))
         .when(parsed.isNull(), F.lit("not a JSON array of fence objects"))
+        .when(not_strings, F.lit("every fence needs a string id and a string name"))
         .otherwise(F.try_element_at(first_bad, F.lit(1)))
     )
     return docs.select("path", reason.alias("reason")).select(

@@ -15,6 +15,7 @@ DOCS = [
     ("object.json", json.dumps({"id": "x", "coordinates": SQUARE})),
     ("truncated.json", json.dumps([{"id": "a", "name": "A", "coordinates": SQUARE}])[:30]),
     ("nan.json", '[{"id": "a", "name": "A", "coordinates": [[NaN, 1], [2, 2], [3, 1]]}]'),
+    ("numeric_id.json", json.dumps([{"id": 7, "name": "Seven", "description": 3, "coordinates": SQUARE}])),
 ]
 
 
@@ -25,9 +26,11 @@ def _docs(spark):
 
 def test_scan_reads_arrays_only(spark):
     got = C.scan_documents(_docs(spark)).collect()
-    assert {r.path for r in got} == {"good.json", "two_points.json", "nameless.json", "nan.json"}
+    assert {r.path for r in got} == {"good.json", "two_points.json", "nameless.json", "nan.json", "numeric_id.json"}
     nameless = [r for r in got if r.path == "nameless.json"][0]
     assert nameless.name is None and nameless.fence_ord == 0
+    numeric = [r for r in got if r.path == "numeric_id.json"][0]
+    assert numeric.id is None and numeric.description is None and numeric.name == "Seven"
 
 
 def test_load_rejects_documents_whole(spark):
@@ -36,7 +39,8 @@ def test_load_rejects_documents_whole(spark):
         ("good.json", 0, " A "), ("good.json", 1, "B")
     ]
     reasons = {r.path: r.reason for r in rejected.collect()}
-    assert set(reasons) == {"two_points.json", "nameless.json", "object.json", "truncated.json", "nan.json"}
+    assert set(reasons) == {"two_points.json", "nameless.json", "object.json", "truncated.json", "nan.json",
+                            "numeric_id.json"}
     assert all(reasons.values())
 
 
