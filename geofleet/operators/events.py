@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geofleet.functions import messages as M
+from geofleet.functions.times import local_text
 
 EVENT_FIELDS = ("geofence_id", "geofence_name", "vehicle_id", "latitude", "longitude", "is_inside")
 
@@ -64,10 +65,9 @@ def event_default_time(events: DataFrame) -> DataFrame:
 
 def format_event_time(events: DataFrame, pattern: str = "HH:mm:ss", zone: str = "UTC") -> DataFrame:
     """Each event's time of day as display text in the given zone and pattern."""
-    local = F.from_utc_timestamp(F.col("event_timestamp"), zone)
-    return with_event_time(events).select(
-        "partition", "offset", "fence_ord", F.date_format(local, pattern).alias("time")
-    )
+    session_zone = events.sparkSession.conf.get("spark.sql.session.timeZone")
+    text = local_text(F.col("event_timestamp"), zone, pattern, session_zone)
+    return with_event_time(events).select("partition", "offset", "fence_ord", text.alias("time"))
 
 
 def event_count(events: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geofleet.functions import geometry as G
+from geofleet.functions.times import utc_date, utc_hour
 
 STATE_FIELDS = ("latitude", "longitude", "speed", "bearing", "timestamp")
 
@@ -101,16 +102,6 @@ def track_lines(located_reports: DataFrame) -> DataFrame:
     )
 
 
-def utc_date(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
-
-
-def utc_hour(ts: Column) -> Column:
-    """A timestamp truncated to its UTC hour."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
-
-
 def zones_of(lat: Column, lon: Column, snapshot) -> Column:
     """Ascending fence_ords whose rings strictly contain the point; empty for a null point."""
     ords = F.transform(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from geofleet import schemas
 from geofleet.functions import messages as M
+from geofleet.functions.times import utc_date
 
 def parse_positions(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Topic records -> position messages, one row per record, malformed ones kept.
@@ -174,7 +175,7 @@ def id_fallback_report(records: DataFrame) -> DataFrame:
         return F.count(F.when(cond, 1))
 
     return (
-        p.groupBy(F.to_date("record_time").alias("day"))
+        p.groupBy(utc_date(F.col("record_time")).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("records"),
             count_if(~ok).alias("malformed"),
@@ -236,7 +237,7 @@ def shared_vehicle_ids(records: DataFrame) -> DataFrame:
         F.col("is_object") & F.col("vehicle.id").isNotNull() & (F.col("vehicle.id") != "")
     )
     per_entity = p.groupBy(
-        F.to_date("record_time").alias("day"), F.col("vehicle.id").alias("vehicle_id"), "entity_id"
+        utc_date(F.col("record_time")).alias("day"), F.col("vehicle.id").alias("vehicle_id"), "entity_id"
     ).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_entity.groupBy("day", "vehicle_id")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geofleet.functions import geometry as G
+from geofleet.functions.times import utc_date
 from geofleet.operators import fleet, sequence
 from geofleet.operators.geofence import CatalogSnapshot, pairs_against
 
@@ -140,7 +141,7 @@ def entry_counts_daily(trans: DataFrame) -> DataFrame:
     """Per UTC day and fence: entries and distinct vehicles entering (pre-reduced per vehicle)."""
     enters = trans.where(F.col("transition") == "enter")
     per_vehicle = enters.groupBy(
-        fleet.utc_date(F.col("timestamp")).alias("day"), "fence_ord", "geofence_id", "id"
+        utc_date(F.col("timestamp")).alias("day"), "fence_ord", "geofence_id", "id"
     ).agg(F.count(F.lit(1)).alias("_n"))
     return per_vehicle.groupBy("day", "fence_ord", "geofence_id").agg(
         F.sum("_n").cast("bigint").alias("entries"), F.count("id").alias("vehicles")
@@ -174,7 +175,7 @@ def approx_distinct(col: str, lg_k: int = 14):
 def approx_vehicles_per_zone_daily(reports: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     pairs = pairs_against(reports, snapshot)
     return pairs.groupBy(
-        fleet.utc_date(F.col("timestamp")).alias("day"), "fence_ord", "geofence_id"
+        utc_date(F.col("timestamp")).alias("day"), "fence_ord", "geofence_id"
     ).agg(approx_distinct("id").alias("vehicles"))
 
 
@@ -250,7 +251,7 @@ def dwell_daily(visits: DataFrame) -> DataFrame:
     closed = F.col("exited_at").isNotNull()
     seconds = F.when(closed, F.unix_micros("exited_at") - F.unix_micros("entered_at")) / F.lit(1e6)
     per_vehicle = visits.groupBy(
-        fleet.utc_date(F.col("entered_at")).alias("day"), "fence_ord", "geofence_id", "id"
+        utc_date(F.col("entered_at")).alias("day"), "fence_ord", "geofence_id", "id"
     ).agg(
         F.count(F.lit(1)).alias("_v"),
         F.count(F.when(closed, 1)).alias("_c"),

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geofleet.functions.times import utc_date
 from geofleet.operators import events as E
 from geofleet.operators import fleet as FL
 from geofleet.operators import positions as P
@@ -160,7 +161,7 @@ EVENT_LOG_COLUMNS = (
 def store_event_log(spark: SparkSession, decoded: DataFrame, log_path: str) -> None:
     """Write decoded events as a table partitioned by UTC day, replacing the days written."""
     rows = decoded.select(
-        FL.utc_date(F.col("timestamp")).alias("day"),
+        utc_date(F.col("timestamp")).alias("day"),
         "partition", "offset", "timestamp", "fence_ord", *E.EVENT_FIELDS,
     )
     # Dynamic partition overwrite: a rerun replaces the days it covers and

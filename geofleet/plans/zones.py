@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geofleet.functions.times import utc_hour
 from geofleet.operators import positions as P
 from geofleet.operators import zones as Z
 from geofleet.plans.common import positions, results, zone_catalog
@@ -63,7 +64,7 @@ def approx_active_vehicles_hourly(spark: SparkSession, tables_dir: str) -> DataF
         positions(spark, tables_dir).withColumnRenamed("timestamp", "record_time"),
         keep=("record_time",),
     )
-    hour = F.date_trunc("hour", "record_time")
+    hour = utc_hour(F.col("record_time"))
     return rows.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("reports"), Z.approx_distinct("id").alias("vehicles")
     )

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from geofleet.functions.times import utc_date
 from geofleet.operators import events as E
 from geofleet.operators import feed as FD
 from geofleet.operators import fleet as FL
@@ -116,7 +117,7 @@ def archive_rows(records: DataFrame) -> DataFrame:
     """Parsed positions with the record's day, ready for a day-partitioned archive."""
     p = P.parse_positions(records, keep=("partition", "offset", "timestamp"))
     return p.select(
-        FL.utc_date(F.col("record_time")).alias("day"),
+        utc_date(F.col("record_time")).alias("day"),
         "partition",
         "offset",
         F.col("record_time").alias("timestamp"),

@@ -133,3 +133,27 @@ def test_nan_coordinates_stay_numbers(spark):
                               "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
     ).collect()
     assert len(back) == 7 and all(r.latitude != r.latitude for r in back)
+
+
+def test_days_and_display_times_ignore_the_session_zone(spark):
+    from datetime import datetime, timezone
+
+    from geofleet.operators import positions as P
+
+    # 23:30 UTC is already the next day in Asia/Kolkata (+05:30).
+    late = datetime(2026, 3, 2, 23, 30, tzinfo=timezone.utc)
+    recs = [(None, json.dumps({"vehicle": {"id": "v"}, "entity_id": "e"}).encode(), "t", 0, 0, late)]
+    results = [(None, _result("v", [True]).encode(), "t", 0, 0, late)]
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        day = P.id_fallback_report(spark.createDataFrame(recs, schema)).first().day
+        utc_text = E.format_event_time(E.decode_events(spark.createDataFrame(results, schema))).first().time
+        ny_text = E.format_event_time(
+            E.decode_events(spark.createDataFrame(results, schema)), zone="America/New_York"
+        ).first().time
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert day.isoformat() == "2026-03-02"
+    assert utc_text == "23:30:00" and ny_text == "18:30:00"
