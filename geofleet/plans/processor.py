@@ -45,7 +45,10 @@ def geofence_processor_batch(
 
 
 def committed_offsets(records: DataFrame, before) -> DataFrame:
-    """Per partition, the largest offset of records stamped before ``before``, else -1."""
+    """Per partition, the largest offset of records stamped before ``before``, else -1.
+
+    ``before`` is an instant: a timezone-aware datetime, or a timestamp column.
+    """
     return records.groupBy("partition").agg(
         F.coalesce(F.max(F.when(F.col("timestamp") < F.lit(before), F.col("offset"))), F.lit(-1))
         .cast("bigint")

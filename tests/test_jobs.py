@@ -1,6 +1,7 @@
 """Whole jobs over the stored sf0.001 tables: reruns, restarts and plan shape."""
 
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def test_vehicle_state_merge_is_idempotent(spark, tables, scratch):
 def test_incremental_run_processes_only_later_records(spark, tables, scratch):
     records = common.positions(spark, tables)
     snap = common.catalog(spark, tables)
-    stop = "2026-03-05 00:00:00"
+    stop = datetime(2026, 3, 5, tzinfo=timezone.utc)
     processor.committed_offsets(records, stop).write.parquet(f"{scratch}/offsets")
     out = processor.run_incremental(spark, records, snap, f"{scratch}/offsets", f"{scratch}/results")
     committed = processor.committed_offsets(records, stop)
