@@ -426,3 +426,46 @@ def pairs_against(points: DataFrame, catalog, x: str = "longitude", y: str = "la
     if isinstance(catalog, CatalogSnapshot):
         return snapshot_pairs(points, catalog, x, y)
     return inside_pairs(points, catalog, x, y)
+
+
+def geometry_report(fences: DataFrame) -> DataFrame:
+    """Per fence: point count, whether the ring was closed as written, orientation,
+    planar area (square degrees, shoelace formula) and bounding box.
+
+    A counter-clockwise ring has a positive signed area; containment does not
+    depend on orientation, but catalogs that mix both often hide editing errors.
+    """
+    prepared = prepare_fences(fences, validate=False)
+    # Coordinates are taken relative to the box corner: the sum is the same,
+    # and small fences far from the origin keep their precision.
+    x0, y0 = F.col("min_lon"), F.col("min_lat")
+    signed = F.aggregate(
+        F.col("edge_list"),
+        F.lit(0.0),
+        lambda acc, e: acc + ((e["x1"] - x0) * (e["y2"] - y0) - (e["x2"] - x0) * (e["y1"] - y0)),
+    ) / F.lit(2.0)
+    written = fences.select(
+        F.col("file_pos" if "file_pos" in fences.columns else "fence_ord").cast("int").alias("fence_ord"),
+        F.size("coordinates").alias("points"),
+        (F.try_element_at("coordinates", F.lit(1)) == F.try_element_at("coordinates", F.lit(-1))).alias(
+            "closed_as_written"
+        ),
+    )
+    return prepared.select(
+        "fence_ord", "id", "name", signed.alias("_signed"), "min_lon", "max_lon", "min_lat", "max_lat"
+    ).join(written, "fence_ord").select(
+        "fence_ord",
+        "id",
+        "name",
+        F.col("points").cast("int").alias("points"),
+        "closed_as_written",
+        F.when(F.col("_signed") > 0, "counterclockwise")
+        .when(F.col("_signed") < 0, "clockwise")
+        .otherwise("degenerate")
+        .alias("orientation"),
+        F.abs("_signed").alias("area"),
+        "min_lon",
+        "max_lon",
+        "min_lat",
+        "max_lat",
+    )

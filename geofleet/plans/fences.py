@@ -162,3 +162,8 @@ SELECT f.file_pos AS fence_ord, f.id AS geofence_id, f.name AS geofence_name,
 FROM f LEFT JOIN (SELECT file_pos FROM tests WHERE NOT on_edge AND crossings % 2 = 1) t ON t.file_pos = f.file_pos
 GROUP BY 1, 2, 3
 """
+
+
+def fence_geometry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fence: points, closed as written, orientation, area and bounding box."""
+    return GF.geometry_report(fences(spark, tables_dir))

@@ -152,3 +152,18 @@ def test_grid_and_box_agree_on_thousands_of_fences(spark):
     expected = {(i, fid) for i, (x, y) in enumerate(pts) for fid, _, ring in fences if inside(x, y, ring)}
     assert grid_pairs == box_pairs == expected
     assert len(expected) > 100
+
+
+def test_geometry_report_matches_shoelace(spark):
+    rows = {r.id: r for r in GF.geometry_report(fences_df(spark, GRID_FENCES)).collect()}
+
+    def shoelace(ring):
+        closed = ring if ring[0] == ring[-1] else ring + [ring[0]]
+        return sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(closed[:-1], closed[1:])) / 2
+
+    for fid, _, ring in GRID_FENCES:
+        s = shoelace(ring)
+        assert abs(rows[fid].area - abs(s)) <= 1e-9 * max(1.0, abs(s)) + 1e-12
+        assert rows[fid].orientation == ("counterclockwise" if s > 0 else "clockwise")
+        assert rows[fid].points == len(ring) and rows[fid].closed_as_written == (ring[0] == ring[-1])
+    assert rows["wedge"].orientation == "clockwise" and not rows["wedge"].closed_as_written
