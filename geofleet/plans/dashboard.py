@@ -218,7 +218,7 @@ def append_to_log(new_events: DataFrame, log_path: str) -> None:
 ACTIVE_VEHICLE_COUNT_SQL = r"""
 WITH msg AS (
     SELECT "partition", "offset", "timestamp",
-           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), '\bNaN\b', '0', 'g') END AS j
+           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), ':(\s*)NaN\b', ':\1"NaN"', 'g') END AS j
     FROM position_records
 ), checked AS (
     SELECT *, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS ok FROM msg
@@ -261,3 +261,36 @@ SELECT el.geofence_id AS geofence_id,
 FROM e
 GROUP BY 1
 """
+
+
+# DuckDB statements of what result_decode and recent_events return: the
+# elements of every record whose value is a JSON array, with their position.
+_RESULT_EVENTS_SQL = r"""
+WITH a AS (
+    SELECT "partition", "offset", "timestamp", decode(value) AS j
+    FROM zone_result_records WHERE value IS NOT NULL
+), arrays AS (
+    SELECT "partition", "offset", "timestamp",
+           from_json(j, '[{"geofence_id":"VARCHAR","geofence_name":"VARCHAR","vehicle_id":"VARCHAR","latitude":"DOUBLE","longitude":"DOUBLE","is_inside":"BOOLEAN"}]') AS els
+    FROM a WHERE CASE WHEN json_valid(j) THEN json_type(j) = 'ARRAY' ELSE false END
+), ev AS (
+    SELECT "partition", "offset", "timestamp",
+           CAST(generate_subscripts(els, 1) - 1 AS INTEGER) AS fence_ord, unnest(els) AS el
+    FROM arrays
+)"""
+
+RESULT_DECODE_SQL = _RESULT_EVENTS_SQL + r"""
+SELECT "partition", "offset", fence_ord, el.geofence_id AS geofence_id, el.geofence_name AS geofence_name,
+       el.vehicle_id AS vehicle_id, el.latitude AS latitude, el.longitude AS longitude, el.is_inside AS is_inside
+FROM ev
+"""
+
+RECENT_EVENTS_SQL = _RESULT_EVENTS_SQL + r"""
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, fence_ord DESC) AS INTEGER) AS rank,
+           "partition", "offset", "timestamp", fence_ord, el.geofence_id AS geofence_id,
+           el.geofence_name AS geofence_name, el.vehicle_id AS vehicle_id, el.latitude AS latitude,
+           el.longitude AS longitude, el.is_inside AS is_inside
+    FROM ev
+) WHERE rank <= 10
+"""

@@ -119,34 +119,43 @@ def unfenced_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return located.where(~inside_any).select("partition", "offset", "vehicle_id", "latitude", "longitude")
 
 
-# DuckDB statement of what fence_inside_counts returns, over the stored tables as views;
-# the test suite compares the job with it.
-FENCE_INSIDE_COUNTS_SQL = r"""
+
+# DuckDB statements of what the fence jobs return, over the stored tables as
+# views; the test suite compares each job with its statement. They share two
+# fragments: the position messages that are JSON objects (a bare NaN coordinate
+# is quoted so DuckDB reads it as a NaN number), and strict even-odd
+# containment of every located report in every fence.
+POSITION_OBJECTS_SQL = r"""
 WITH msg AS (
     SELECT "partition", "offset", "timestamp",
-           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), '\bNaN\b', '0', 'g') END AS j
+           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), ':(\s*)NaN\b', ':\1"NaN"', 'g') END AS j
     FROM position_records
 ), checked AS (
     SELECT *, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS ok FROM msg
 ), o AS (
     SELECT "partition", "offset", "timestamp", CASE WHEN ok THEN j END AS j, ok FROM checked
-), pts AS (
-    SELECT TRY_CAST(json_extract_string(j, '$.position.latitude') AS DOUBLE) AS lat,
+)"""
+
+INSIDE_PAIRS_SQL = POSITION_OBJECTS_SQL + r""", located AS (
+    SELECT "partition", "offset", "timestamp",
+           json_extract_string(j, '$.vehicle.id') AS vehicle_id,
+           coalesce(nullif(json_extract_string(j, '$.vehicle.id'), ''), json_extract_string(j, '$.entity_id')) AS id,
+           TRY_CAST(json_extract_string(j, '$.position.latitude') AS DOUBLE) AS lat,
            TRY_CAST(json_extract_string(j, '$.position.longitude') AS DOUBLE) AS lon
-    FROM o WHERE ok
-), located AS (
-    SELECT * FROM pts WHERE lat IS NOT NULL AND lon IS NOT NULL
+    FROM o
+    WHERE ok AND json_extract_string(j, '$.position.latitude') IS NOT NULL
+              AND json_extract_string(j, '$.position.longitude') IS NOT NULL
 ), f AS (
     SELECT file_pos, id, name,
            CASE WHEN coordinates[-1] = coordinates[1] THEN coordinates
                 ELSE list_append(coordinates, coordinates[1]) END AS ring
     FROM geofences
 ), e AS (
-    SELECT file_pos, id, name,
+    SELECT file_pos, id AS fence_id, name AS fence_name,
            list_transform(range(1, len(ring)), lambda i: [ring[i][1], ring[i][2], ring[i + 1][1], ring[i + 1][2]]) AS edges
     FROM f
 ), tests AS (
-    SELECT e.file_pos,
+    SELECT located.*, e.file_pos, e.fence_id,
            list_bool_or(list_transform(edges, lambda g:
                (g[3] - g[1]) * (lat - g[2]) - (g[4] - g[2]) * (lon - g[1]) = 0
                AND lon BETWEEN least(g[1], g[3]) AND greatest(g[1], g[3])
@@ -156,14 +165,25 @@ WITH msg AS (
                      AND (((g[3] - g[1]) * (lat - g[2]) - (g[4] - g[2]) * (lon - g[1]) > 0) = (g[4] > g[2]))
                     THEN 1 ELSE 0 END)) AS crossings
     FROM located CROSS JOIN e
-)
+), inside AS (
+    SELECT * FROM tests WHERE NOT on_edge AND crossings % 2 = 1
+)"""
+
+FENCE_INSIDE_COUNTS_SQL = INSIDE_PAIRS_SQL + r"""
 SELECT f.file_pos AS fence_ord, f.id AS geofence_id, f.name AS geofence_name,
-       CAST(COUNT(t.file_pos) AS BIGINT) AS inside_reports
-FROM f LEFT JOIN (SELECT file_pos FROM tests WHERE NOT on_edge AND crossings % 2 = 1) t ON t.file_pos = f.file_pos
+       CAST(COUNT(inside.file_pos) AS BIGINT) AS inside_reports
+FROM f LEFT JOIN inside ON inside.file_pos = f.file_pos
 GROUP BY 1, 2, 3
 """
 
+POINT_IN_POLYGON_SQL = INSIDE_PAIRS_SQL + r"""
+SELECT "partition", "offset", file_pos AS fence_ord, fence_id AS geofence_id FROM inside
+"""
 
-def fence_geometry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per fence: points, closed as written, orientation, area and bounding box."""
-    return GF.geometry_report(fences(spark, tables_dir))
+UNFENCED_POSITIONS_SQL = INSIDE_PAIRS_SQL + r"""
+SELECT "partition", "offset", vehicle_id, lat AS latitude, lon AS longitude
+FROM located
+WHERE NOT EXISTS (
+    SELECT 1 FROM inside WHERE inside."partition" = located."partition" AND inside."offset" = located."offset"
+)
+"""

@@ -92,7 +92,7 @@ GROUP BY "partition"
 ID_FALLBACK_REPORT_SQL = r"""
 WITH msg AS (
     SELECT "partition", "offset", "timestamp",
-           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), '\bNaN\b', '0', 'g') END AS j
+           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), ':(\s*)NaN\b', ':\1"NaN"', 'g') END AS j
     FROM position_records
 ), checked AS (
     SELECT *, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS ok FROM msg
@@ -117,7 +117,7 @@ GROUP BY 1
 SHARED_VEHICLE_IDS_SQL = r"""
 WITH msg AS (
     SELECT "partition", "offset", "timestamp",
-           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), '\bNaN\b', '0', 'g') END AS j
+           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), ':(\s*)NaN\b', ':\1"NaN"', 'g') END AS j
     FROM position_records
 ), checked AS (
     SELECT *, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS ok FROM msg
@@ -142,7 +142,7 @@ HAVING COUNT(DISTINCT eid) > 1
 LATE_POSITIONS_SQL = r"""
 WITH msg AS (
     SELECT "partition", "offset", "timestamp",
-           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), '\bNaN\b', '0', 'g') END AS j
+           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), ':(\s*)NaN\b', ':\1"NaN"', 'g') END AS j
     FROM position_records
 ), checked AS (
     SELECT *, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS ok FROM msg

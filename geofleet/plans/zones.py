@@ -9,6 +9,7 @@ from geofleet.functions.times import utc_hour
 from geofleet.operators import positions as P
 from geofleet.operators import zones as Z
 from geofleet.plans.common import positions, results, zone_catalog
+from geofleet.plans.fences import INSIDE_PAIRS_SQL
 from geofleet.sources.tables import checkpoint_root
 
 
@@ -78,3 +79,15 @@ def result_zone_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_dwell_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily visits and time spent per fence, from the vehicles' visits."""
     return Z.dwell_daily(zone_dwell_sessions(spark, tables_dir))
+
+
+# DuckDB statement of what zone_occupancy_windows returns, over the stored
+# tables as views; the test suite compares the job with it.
+ZONE_OCCUPANCY_WINDOWS_SQL = INSIDE_PAIRS_SQL + r"""
+SELECT time_bucket(INTERVAL 5 MINUTE, "timestamp") AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, "timestamp") + INTERVAL 5 MINUTE AS window_end,
+       file_pos AS fence_ord, fence_id AS geofence_id,
+       CAST(COUNT(DISTINCT id) AS BIGINT) AS vehicles, CAST(COUNT(*) AS BIGINT) AS reports
+FROM inside
+GROUP BY 1, 2, 3, 4
+"""

@@ -5,13 +5,18 @@ tests and tools can run a job and its statement side by side over the same
 tables registered as views.
 """
 
-from geofleet.plans import dashboard, fences, topic
+from geofleet.plans import dashboard, fences, topic, zones
 
 STATEMENTS = {
     "active_vehicle_count": dashboard.ACTIVE_VEHICLE_COUNT_SQL,
     "geofence_event_count": dashboard.GEOFENCE_EVENT_COUNT_SQL,
     "result_zone_summary": dashboard.RESULT_ZONE_SUMMARY_SQL,
     "fence_inside_counts": fences.FENCE_INSIDE_COUNTS_SQL,
+    "point_in_polygon": fences.POINT_IN_POLYGON_SQL,
+    "unfenced_positions": fences.UNFENCED_POSITIONS_SQL,
+    "zone_occupancy_windows": zones.ZONE_OCCUPANCY_WINDOWS_SQL,
+    "result_decode": dashboard.RESULT_DECODE_SQL,
+    "recent_events": dashboard.RECENT_EVENTS_SQL,
     "topic_partition_summary": topic.TOPIC_PARTITION_SUMMARY_SQL,
     "id_fallback_report": topic.ID_FALLBACK_REPORT_SQL,
     "shared_vehicle_ids": topic.SHARED_VEHICLE_IDS_SQL,

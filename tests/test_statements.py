@@ -8,13 +8,18 @@ import duckdb
 import pytest
 
 from geofleet.statements import STATEMENTS
-from geofleet.plans import dashboard, fences, topic
+from geofleet.plans import dashboard, fences, topic, zones
 
 JOBS = {
     "active_vehicle_count": dashboard.active_vehicle_count,
     "geofence_event_count": dashboard.geofence_event_count,
     "result_zone_summary": dashboard.result_zone_summary,
     "fence_inside_counts": fences.fence_inside_counts,
+    "point_in_polygon": fences.point_in_polygon,
+    "unfenced_positions": fences.unfenced_positions,
+    "zone_occupancy_windows": zones.zone_occupancy_windows,
+    "result_decode": dashboard.result_decode,
+    "recent_events": dashboard.recent_events,
     "topic_partition_summary": topic.topic_partition_summary,
     "id_fallback_report": topic.id_fallback_report,
     "shared_vehicle_ids": topic.shared_vehicle_ids,
