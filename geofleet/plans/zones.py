@@ -91,3 +91,32 @@ SELECT time_bucket(INTERVAL 5 MINUTE, "timestamp") AS window_start,
 FROM inside
 GROUP BY 1, 2, 3, 4
 """
+
+
+# DuckDB statement of what zone_transitions returns: per record the set of
+# fences containing it, compared with the same vehicle's previous record.
+ZONE_TRANSITIONS_SQL = INSIDE_PAIRS_SQL + r""", records AS (
+    SELECT DISTINCT "partition", "offset", "timestamp", id FROM located
+), record_fences AS (
+    SELECT DISTINCT "partition", "offset", file_pos FROM inside
+), sets AS (
+    SELECT r."partition", r."offset", r."timestamp", r.id,
+           coalesce(list_sort(list(rf.file_pos) FILTER (WHERE rf.file_pos IS NOT NULL)), []) AS cur
+    FROM records r LEFT JOIN record_fences rf ON rf."partition" = r."partition" AND rf."offset" = r."offset"
+    GROUP BY 1, 2, 3, 4
+), seq AS (
+    SELECT *, coalesce(lag(cur) OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset"), []) AS prev
+    FROM sets
+), changes AS (
+    SELECT id, "partition", "offset", "timestamp",
+           unnest(list_filter(cur, lambda z: NOT list_contains(prev, z))) AS fence_ord, 'enter' AS transition
+    FROM seq
+    UNION ALL
+    SELECT id, "partition", "offset", "timestamp",
+           unnest(list_filter(prev, lambda z: NOT list_contains(cur, z))) AS fence_ord, 'exit' AS transition
+    FROM seq
+)
+SELECT c.id, CAST(c.fence_ord AS INTEGER) AS fence_ord, f.id AS geofence_id, c."partition", c."offset",
+       c."timestamp", c.transition
+FROM changes c JOIN f ON f.file_pos = c.fence_ord
+"""

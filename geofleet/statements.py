@@ -15,6 +15,7 @@ STATEMENTS = {
     "point_in_polygon": fences.POINT_IN_POLYGON_SQL,
     "unfenced_positions": fences.UNFENCED_POSITIONS_SQL,
     "zone_occupancy_windows": zones.ZONE_OCCUPANCY_WINDOWS_SQL,
+    "zone_transitions": zones.ZONE_TRANSITIONS_SQL,
     "result_decode": dashboard.RESULT_DECODE_SQL,
     "recent_events": dashboard.RECENT_EVENTS_SQL,
     "topic_partition_summary": topic.TOPIC_PARTITION_SUMMARY_SQL,
