@@ -294,3 +294,9 @@ SELECT * FROM (
     FROM ev
 ) WHERE rank <= 10
 """
+
+EVENT_LABEL_SQL = _RESULT_EVENTS_SQL + r"""
+SELECT "partition", "offset", fence_ord, el.vehicle_id AS vehicle_id, el.geofence_name AS geofence_name,
+       CASE WHEN el.is_inside THEN 'Entered' ELSE 'Exited' END AS event
+FROM ev
+"""

@@ -103,3 +103,16 @@ def duplicate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_latest_vehicle_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest state per vehicle straight from the snapshots, the last snapshot winning."""
     return FD.latest_from_snapshots(_vehicles(spark, tables_dir))
+
+
+# DuckDB statements of what feed_snapshot_scan and duplicate_snapshots return.
+FEED_SNAPSHOT_SCAN_SQL = r"""
+SELECT path, fetched_at, content, CAST(octet_length(content) AS BIGINT) AS size FROM feed_snapshots
+"""
+
+DUPLICATE_SNAPSHOTS_SQL = r"""
+SELECT path, min(path) OVER (PARTITION BY content) AS first_path,
+       CAST(count(*) OVER (PARTITION BY content) AS BIGINT) AS copies
+FROM feed_snapshots
+QUALIFY count(*) OVER (PARTITION BY content) > 1
+"""

@@ -160,3 +160,31 @@ FROM (
 ) s
 WHERE feed_time IS NOT NULL AND processing_timestamp IS NOT NULL AND processing_timestamp - feed_time > 300
 """
+
+
+# DuckDB statements of what position_dedup and located_filter return.
+POSITION_DEDUP_SQL = r"""
+SELECT key, value, topic, "partition", "offset", "timestamp"
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY "partition", "offset") AS copy
+    FROM position_records
+) WHERE copy = 1
+"""
+
+LOCATED_FILTER_SQL = r"""
+WITH msg AS (
+    SELECT "partition", "offset",
+           CASE WHEN value IS NOT NULL THEN regexp_replace(decode(value), ':(\s*)NaN\b', ':\1"NaN"', 'g') END AS j
+    FROM position_records
+), o AS (
+    SELECT * FROM msg WHERE CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END
+)
+SELECT "partition", "offset", json_extract_string(j, '$.entity_id') AS entity_id,
+       json_extract_string(j, '$.vehicle.id') AS vehicle_id,
+       TRY_CAST(json_extract_string(j, '$.position.latitude') AS DOUBLE) AS latitude,
+       TRY_CAST(json_extract_string(j, '$.position.longitude') AS DOUBLE) AS longitude,
+       TRY_CAST(json_extract_string(j, '$.processing_timestamp') AS BIGINT) AS processing_timestamp
+FROM o
+WHERE json_extract_string(j, '$.position.latitude') IS NOT NULL
+  AND json_extract_string(j, '$.position.longitude') IS NOT NULL
+"""

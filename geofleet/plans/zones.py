@@ -93,9 +93,11 @@ GROUP BY 1, 2, 3, 4
 """
 
 
-# DuckDB statement of what zone_transitions returns: per record the set of
-# fences containing it, compared with the same vehicle's previous record.
-ZONE_TRANSITIONS_SQL = INSIDE_PAIRS_SQL + r""", records AS (
+
+# DuckDB statements of what zone_transitions and zone_entry_counts_daily
+# return: per record the set of fences containing it, compared with the same
+# vehicle's previous record.
+ZONE_TRANSITION_ROWS_SQL = INSIDE_PAIRS_SQL + r""", records AS (
     SELECT DISTINCT "partition", "offset", "timestamp", id FROM located
 ), record_fences AS (
     SELECT DISTINCT "partition", "offset", file_pos FROM inside
@@ -115,8 +117,19 @@ ZONE_TRANSITIONS_SQL = INSIDE_PAIRS_SQL + r""", records AS (
     SELECT id, "partition", "offset", "timestamp",
            unnest(list_filter(prev, lambda z: NOT list_contains(cur, z))) AS fence_ord, 'exit' AS transition
     FROM seq
-)
-SELECT c.id, CAST(c.fence_ord AS INTEGER) AS fence_ord, f.id AS geofence_id, c."partition", c."offset",
-       c."timestamp", c.transition
-FROM changes c JOIN f ON f.file_pos = c.fence_ord
+), transitions AS (
+    SELECT c.id, CAST(c.fence_ord AS INTEGER) AS fence_ord, f.id AS geofence_id, c."partition", c."offset",
+           c."timestamp", c.transition
+    FROM changes c JOIN f ON f.file_pos = c.fence_ord
+)"""
+
+ZONE_TRANSITIONS_SQL = ZONE_TRANSITION_ROWS_SQL + r"""
+SELECT * FROM transitions
+"""
+
+ZONE_ENTRY_COUNTS_DAILY_SQL = ZONE_TRANSITION_ROWS_SQL + r"""
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, fence_ord, geofence_id,
+       CAST(COUNT(*) AS BIGINT) AS entries, CAST(COUNT(DISTINCT id) AS BIGINT) AS vehicles
+FROM transitions WHERE transition = 'enter'
+GROUP BY 1, 2, 3
 """

@@ -5,9 +5,15 @@ tests and tools can run a job and its statement side by side over the same
 tables registered as views.
 """
 
-from geofleet.plans import dashboard, fences, topic, zones
+from geofleet.plans import dashboard, feed, fences, topic, zones
 
 STATEMENTS = {
+    "event_label": dashboard.EVENT_LABEL_SQL,
+    "position_dedup": topic.POSITION_DEDUP_SQL,
+    "located_filter": topic.LOCATED_FILTER_SQL,
+    "zone_entry_counts_daily": zones.ZONE_ENTRY_COUNTS_DAILY_SQL,
+    "feed_snapshot_scan": feed.FEED_SNAPSHOT_SCAN_SQL,
+    "duplicate_snapshots": feed.DUPLICATE_SNAPSHOTS_SQL,
     "active_vehicle_count": dashboard.ACTIVE_VEHICLE_COUNT_SQL,
     "geofence_event_count": dashboard.GEOFENCE_EVENT_COUNT_SQL,
     "result_zone_summary": dashboard.RESULT_ZONE_SUMMARY_SQL,

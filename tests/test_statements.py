@@ -8,9 +8,15 @@ import duckdb
 import pytest
 
 from geofleet.statements import STATEMENTS
-from geofleet.plans import dashboard, fences, topic, zones
+from geofleet.plans import dashboard, feed, fences, topic, zones
 
 JOBS = {
+    "event_label": dashboard.event_label,
+    "position_dedup": topic.position_dedup,
+    "located_filter": topic.located_filter,
+    "zone_entry_counts_daily": zones.zone_entry_counts_daily,
+    "feed_snapshot_scan": feed.feed_snapshot_scan,
+    "duplicate_snapshots": feed.duplicate_snapshots,
     "active_vehicle_count": dashboard.active_vehicle_count,
     "geofence_event_count": dashboard.geofence_event_count,
     "result_zone_summary": dashboard.result_zone_summary,
@@ -34,6 +40,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 9)
     return v
