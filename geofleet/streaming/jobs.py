@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geofleet.operators import events as E
@@ -110,12 +110,9 @@ def stream_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_recent(spark, f"{work}/out/recent")
 
 
-def current_recent(spark: SparkSession, recent_root: str, k: int = 10) -> DataFrame:
-    """The k newest events over every batch's stored k newest."""
-    tops = spark.read.parquet(recent_root).drop("rank", "batch_id")
-    order = [F.desc("timestamp"), F.desc("partition"), F.desc("offset"), F.desc("fence_ord")]
-    top = tops.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+def current_recent(spark: SparkSession, recent_root: str) -> DataFrame:
+    """The current newest events: the newest batch's stored running top k."""
+    return latest_batch(spark, recent_root).select(
         "rank", "partition", "offset", "fence_ord", *E.EVENT_FIELDS, "timestamp"
     )
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -229,22 +230,46 @@ def start_vehicle_state(
     return _trigger(writer, trigger).start()
 
 
+def previous_batch_dir(spark, root: str, batch_id: int) -> str | None:
+    """The newest ``batch_id=N`` folder under root with N below ``batch_id``, if any."""
+    import re
+
+    try:
+        files = spark.read.parquet(root).inputFiles()
+    except AnalysisException:
+        return None
+    ids = {int(m.group(1)) for f in files for m in [re.search(r"batch_id=(\d+)", f)] if m}
+    earlier = [i for i in ids if i < batch_id]
+    return batch_dir(root, max(earlier)) if earlier else None
+
+
 def start_event_feed(
     results: DataFrame, output_dir: str, checkpoint: str, trigger: dict | None = None, k: int = 10
 ) -> StreamingQuery:
-    """Append each micro-batch's events to the log, and store its count and k newest.
+    """Append each micro-batch's events to the log and keep the count and k newest current.
 
-    The current k newest events are the k newest over all stored batch top-k
-    tables, which never needs a rescan of the log.
+    Each batch folds its events into the previous batch's stored running total
+    and k newest, so the current state is always the newest batch folder and
+    never needs a rescan of the log. A replayed batch recomputes from the same
+    previous folder and overwrites its own, so nothing is counted twice.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         events = E.decode_events(batch).drop("event_time").persist()
         events.write.mode("overwrite").parquet(batch_dir(f"{output_dir}/log", batch_id))
-        E.event_count(events).write.mode("overwrite").parquet(
-            batch_dir(f"{output_dir}/counts", batch_id)
-        )
-        E.recent_events(events, k).write.mode("overwrite").parquet(
+        count = E.event_count(events)
+        newest = E.recent_events(events, k).drop("rank")
+        prev_count = previous_batch_dir(spark, f"{output_dir}/counts", batch_id)
+        if prev_count:
+            count = count.unionByName(spark.read.parquet(prev_count)).agg(
+                F.sum("geofence_events").cast("bigint").alias("geofence_events")
+            )
+        prev_recent = previous_batch_dir(spark, f"{output_dir}/recent", batch_id)
+        if prev_recent:
+            newest = newest.unionByName(spark.read.parquet(prev_recent).drop("rank"))
+        count.write.mode("overwrite").parquet(batch_dir(f"{output_dir}/counts", batch_id))
+        E.newest_events(newest, k).write.mode("overwrite").parquet(
             batch_dir(f"{output_dir}/recent", batch_id)
         )
         events.unpersist()

@@ -132,7 +132,7 @@ def test_event_feed_and_quarantine(spark, tables, scratch):
     batch = E.recent_events(E.decode_events(res))
     cols = ["rank", "partition", "offset", "fence_ord", "geofence_id", "is_inside"]
     assert _multiset(recent.select(*cols)) == _multiset(batch.select(*cols))
-    total = spark.read.parquet(f"{scratch}/feed/counts").agg(F.sum("geofence_events")).first()[0]
+    total = jobs.latest_batch(spark, f"{scratch}/feed/counts").first().geofence_events
     assert total == E.event_count_from_records(res).first()[0]
     assert spark.read.parquet(f"{scratch}/feed/log").count() == total
     quarantined, passing = P.quarantine_split(recs)
