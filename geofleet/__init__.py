@@ -11,6 +11,8 @@ Layout:
     operators/  DataFrame -> DataFrame building blocks
     plans/      whole jobs over a folder of tables, one function per job
     streaming/  the same jobs as Structured Streaming queries
+    statements  DuckDB statements of what some jobs return, for cross-checks
+    cli         ``python -m geofleet JOB TABLES_DIR OUTPUT`` runs any job
 """
 
 __version__ = "0.1.0"
