@@ -180,3 +180,9 @@ def test_event_counter_stream(spark, tables, scratch):
         f"{scratch}/events", f"{scratch}/ck", ONCE))
     total = jobs.latest_batch(spark, f"{scratch}/events").first().geofence_events
     assert total == E.event_count_from_records(res).first()[0]
+
+
+def test_stream_counters_equal_dashboard_refresh(spark, tables, scratch):
+    streamed = jobs.stream_dashboard_counters(spark, tables).first()
+    batch = dashboard.dashboard_refresh(spark, tables, output_dir=f"{scratch}/dash").first()
+    assert (streamed.active_vehicles, streamed.geofence_events) == (batch.active_vehicles, batch.geofence_events)
