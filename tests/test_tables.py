@@ -104,3 +104,21 @@ def test_latest_state_and_recent_events(spark, odd):
     top = [(e[0][1], e[0][2], e[0][3]) for e in events[:10]]
     recent = dashboard.recent_events(spark, odd).orderBy("rank").collect()
     assert [(r.partition, r.offset, r.fence_ord) for r in recent] == top
+
+
+def test_vehicle_state_merge(spark, odd, scratch):
+    stored = {r["id"]: r for r in pq.read_table(f"{odd}/fleet_state.parquet").to_pylist()}
+    latest = {}
+    for r, m in _objects(odd):
+        latest[_vid(m)] = (_get(m, "position", "latitude"), r["timestamp"])
+    merged = {r.id: r for r in dashboard.vehicle_state_merge(spark, odd, state_path=f"{scratch}/state").collect()}
+    assert set(merged) == set(stored) | set(latest)
+    for i, row in merged.items():
+        if i in latest:
+            lat, arrived = latest[i]
+            assert (row.latitude == lat) or (row.latitude is None and lat is None) or (
+                isinstance(lat, float) and math.isnan(lat) and math.isnan(row.latitude))
+            assert row.updated_at == arrived.replace(tzinfo=None)
+        else:
+            assert row.latitude == stored[i]["latitude"]
+            assert row.updated_at == stored[i]["updated_at"].replace(tzinfo=None)
