@@ -122,3 +122,31 @@ def test_vehicle_state_merge(spark, odd, scratch):
         else:
             assert row.latitude == stored[i]["latitude"]
             assert row.updated_at == stored[i]["updated_at"].replace(tzinfo=None)
+
+
+def test_snapshot_latest_state(spark, odd):
+    from geofleet.functions.gtfs_realtime import feed_message_class
+    from geofleet.plans import feed
+
+    message = feed_message_class()
+    rows = []
+    for r in pq.read_table(f"{odd}/feed_snapshots.parquet").to_pylist():
+        m = message()
+        try:
+            m.ParseFromString(r["content"])
+        except Exception:
+            continue
+        for k, ent in enumerate(m.entity):
+            if not ent.HasField("vehicle"):
+                continue
+            v = ent.vehicle
+            vid = v.vehicle.id if v.HasField("vehicle") and v.vehicle.HasField("id") else None
+            rows.append(((r["fetched_at"], r["path"], k), vid if vid else ent.id, r["path"], k))
+    last = {}
+    for key, i, path, k in sorted(rows):
+        last[i] = (path, k)
+    got = {r.id: (r.path, r.entity_ord) for r in feed.snapshot_latest_vehicle_state(spark, odd).collect()}
+    # A snapshot landed twice has equal content, so either copy may be the last one.
+    assert set(got) == set(last)
+    for i, (path, k) in last.items():
+        assert got[i][1] == k and got[i][0].replace(".copy", "") == path.replace(".copy", "")
