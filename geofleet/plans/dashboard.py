@@ -271,7 +271,7 @@ WITH a AS (
     FROM zone_result_records WHERE value IS NOT NULL
 ), arrays AS (
     SELECT "partition", "offset", "timestamp",
-           from_json(j, '[{"geofence_id":"VARCHAR","geofence_name":"VARCHAR","vehicle_id":"VARCHAR","latitude":"DOUBLE","longitude":"DOUBLE","is_inside":"BOOLEAN"}]') AS els
+           from_json(j, '[{"geofence_id":"VARCHAR","geofence_name":"VARCHAR","vehicle_id":"VARCHAR","latitude":"DOUBLE","longitude":"DOUBLE","is_inside":"BOOLEAN","timestamp":"VARCHAR"}]') AS els
     FROM a WHERE CASE WHEN json_valid(j) THEN json_type(j) = 'ARRAY' ELSE false END
 ), ev AS (
     SELECT "partition", "offset", "timestamp",
@@ -300,3 +300,16 @@ SELECT "partition", "offset", fence_ord, el.vehicle_id AS vehicle_id, el.geofenc
        CASE WHEN el.is_inside THEN 'Entered' ELSE 'Exited' END AS event
 FROM ev
 """
+
+EVENT_DEFAULT_TIME_SQL = _RESULT_EVENTS_SQL + r"""
+SELECT "partition", "offset", fence_ord, el.geofence_id AS geofence_id, el.vehicle_id AS vehicle_id,
+       coalesce(to_timestamp(TRY_CAST(nullif(el."timestamp", '') AS BIGINT)), "timestamp") AS "timestamp"
+FROM ev
+"""
+
+EVENT_TIME_FORMAT_SQL = _RESULT_EVENTS_SQL + r"""
+SELECT "partition", "offset", fence_ord,
+       strftime(timezone('UTC', coalesce(to_timestamp(TRY_CAST(nullif(el."timestamp", '') AS BIGINT)), "timestamp")),
+                '%H:%M:%S') AS time
+FROM ev
+"""

@@ -8,6 +8,8 @@ tables registered as views.
 from geofleet.plans import dashboard, feed, fences, topic, zones
 
 STATEMENTS = {
+    "event_default_time": dashboard.EVENT_DEFAULT_TIME_SQL,
+    "event_time_format": dashboard.EVENT_TIME_FORMAT_SQL,
     "event_label": dashboard.EVENT_LABEL_SQL,
     "position_dedup": topic.POSITION_DEDUP_SQL,
     "located_filter": topic.LOCATED_FILTER_SQL,
