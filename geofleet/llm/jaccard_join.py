@@ -192,7 +192,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     sets = texts.join(members, "doc_id").select("family", "doc_id", "text").dropDuplicates(["doc_id"])
     sets = sets.mapInArrow(partial(_member_sets, width=width), "family bigint, doc_id bigint, shingles binary")
     sets.write.parquet(f"{work}/sets")
-    blocks = in_blocks(spark.read.parquet(f"{work}/sets"), ["family"], "doc_id", BLOCK)
+    blocks = in_blocks(spark.read.parquet(f"{work}/sets"), ["family"], "doc_id", BLOCK, f"{work}/blocks")
 
     def compare(table: pa.Table) -> pa.Table:
         return _compare(table, percent)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofleet.llm import jaccard_join, license_scan, line_runs, main_text, packing, passage_classifier, quality_rules
+from geofleet.llm import jaccard_join, license_scan, line_runs, main_text, packing, passage_classifier, quality_rules, vector_join
 from geofleet.sources.tables import read_table
 
 
@@ -76,3 +76,9 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies: three-word shingles, similarity of nine tenths or more."""
     return jaccard_join.similar_documents(spark, read_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.98 or more within its label, its group, and whether it is the one to keep."""
+    joined = vector_join.similar_vectors(spark, read_table(spark, tables_dir, "embeddings"))
+    return joined.withColumn("kept", F.col("vec_id") == F.col("component_id"))

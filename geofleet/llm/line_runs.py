@@ -96,7 +96,8 @@ def drop_shared_lines(
     runs = LineRuns(spark, f"{work}/runs")
     for batch in range(batches):
         runs.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
-    shared = runs.entries().where(F.col("docs") >= min_docs).drop("docs")
+    runs.entries().where(F.col("docs") >= min_docs).drop("docs").write.parquet(f"{work}/shared")
+    shared = spark.read.parquet(f"{work}/shared")
     gone = lines.join(shared, _HASH).where(F.col("doc_id") != F.col("last_doc"))
     per_doc = gone.groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
     lines_of = F.split(F.coalesce("text", F.lit("")), "\n", -1)
