@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofleet.llm import jaccard_join, license_scan, line_runs, main_text, packing, passage_classifier, quality_rules, vector_join
+from geofleet.llm import jaccard_join, license_scan, line_runs, main_text, packing, passage_classifier, pieces, quality_rules, training_order, vector_join
 from geofleet.sources.tables import read_table
 
 
@@ -82,3 +82,18 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.98 or more within its label, its group, and whether it is the one to keep."""
     joined = vector_join.similar_vectors(spark, read_table(spark, tables_dir, "embeddings"))
     return joined.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text chunk's SentencePiece ids, as a count and a checksum, and a digest of what they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode_texts(spark, read_table(spark, tables_dir, "documents"), model)
+    counted = encoded.withColumns({"n_ids": (F.length("ids") / 4).cast("long"), "ids_crc32": F.crc32("ids")})
+    decoded = pieces.decode_ids(spark, counted, model)
+    return decoded.withColumn("decoded_sha256", F.sha2(F.encode("text", "UTF-8"), 256)).drop("text")
+
+
+def training_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as shards in training order and list every sequence's place in them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return training_order.write_training_order(spark, docs, tokenizer_file("byte_bpe_50k.json"))
