@@ -95,20 +95,23 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int
     is kept if it is within every rule. All rows and columns stay; a column
     named ``quality`` is replaced. Null and empty texts fail.
     """
-    measured = docs.withColumn("quality", measures(F.col("text")))
-    q = F.col("quality")
-    words, lines = F.greatest(q["n_words"], F.lit(1)), F.greatest(q["n_lines"], F.lit(1))
-    value = {
-        "mean_word_chars": q["word_chars"] / words,
-        "symbol_ratio": q["n_symbols"] / words,
-        "stop_word_ratio": q["n_stop_words"] / words,
-        "dup_line_ratio": q["n_dup_lines"] / lines,
-    }
-    failed = (q["n_words"] < min_words) | (100 * q["n_repeat_words"] > max_repeat_percent * q["n_words"])
-    within = F.lit(True)
-    for rule in rules:
-        if rule.low is not None:
-            within &= value[rule.measure] >= rule.low
-        if rule.high is not None:
-            within &= value[rule.measure] <= rule.high
-    return measured.withColumn("quality", q.withField("base_failed", failed).withField("kept", ~failed & within))
+
+    def judge(q: Column) -> Column:
+        words, lines = F.greatest(q["n_words"], F.lit(1)), F.greatest(q["n_lines"], F.lit(1))
+        value = {
+            "mean_word_chars": q["word_chars"] / words,
+            "symbol_ratio": q["n_symbols"] / words,
+            "stop_word_ratio": q["n_stop_words"] / words,
+            "dup_line_ratio": q["n_dup_lines"] / lines,
+        }
+        failed = (q["n_words"] < min_words) | (100 * q["n_repeat_words"] > max_repeat_percent * q["n_words"])
+        within = F.lit(True)
+        for rule in rules:
+            if rule.low is not None:
+                within &= value[rule.measure] >= rule.low
+            if rule.high is not None:
+                within &= value[rule.measure] <= rule.high
+        return q.withField("base_failed", failed).withField("kept", ~failed & within)
+
+    # Bound, so that a filter on the verdict doesn't count everything once for each rule.
+    return docs.withColumn("quality", bind(measures(F.col("text")), judge))
