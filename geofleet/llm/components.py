@@ -34,21 +34,27 @@ def connected_components(spark: SparkSession, edges: DataFrame, folder: str) ->
     return links.select(a.alias("node"), b.alias("root")).union(links.select(b, b).distinct())
 
 
-def in_blocks(rows: DataFrame, keys: list[str], row_id: str, most: int, folder: str) -> DataFrame:
-    """Deal each group of ``keys`` into blocks of about ``most`` rows, and each row to every pair of blocks with its own.
+def deal_blocks(rows: DataFrame, keys: list[str], row_id: str, most: int, folder: str) -> DataFrame:
+    """Deal each group of ``keys`` into ``blocks`` blocks of about ``most`` rows; ``own`` is the row's.
 
-    Adds ``own`` (the row's block), ``block_a`` and ``block_b``. Two rows of a group meet
-    in exactly one pair of blocks if their own blocks differ; if they share one, the
-    pair (own, own) is where they count. The groups' sizes are written to ``folder``, so
-    that joining them doesn't move a large group into one task.
+    The groups' sizes are written to ``folder``, so that joining them doesn't move a
+    large group into one task.
     """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / F.lit(most)).cast("int").alias("_blocks"))
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / F.lit(most)).cast("int").alias("blocks"))
     sizes.write.parquet(folder)
-    dealt = rows.join(rows.sparkSession.read.parquet(folder), keys).withColumn("own", F.pmod(F.xxhash64(row_id), F.col("_blocks")).cast("int"))
-    paired = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    return paired.select(
-        "*", F.least("own", "_other").alias("block_a"), F.greatest("own", "_other").alias("block_b")
-    ).drop("_blocks", "_other")
+    dealt = rows.join(rows.sparkSession.read.parquet(folder), keys)
+    return dealt.withColumn("own", F.pmod(F.xxhash64(row_id), F.col("blocks")).cast("int"))
+
+
+def meet_blocks(dealt: DataFrame) -> DataFrame:
+    """Give each row to every pair of blocks (``block_a``, ``block_b``) with its own.
+
+    Two rows of different blocks meet in exactly one pair; rows of one block count in
+    the pair of that block with itself.
+    """
+    paired = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pair = [F.least("own", "_other").alias("block_a"), F.greatest("own", "_other").alias("block_b")]
+    return paired.select("*", *pair).drop("blocks", "_other")
 
 
 class Groups:

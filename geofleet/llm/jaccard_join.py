@@ -10,6 +10,7 @@ bounded blocks. No pair of documents is ever written out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -19,52 +20,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geofleet.llm.bytetext import lower_ascii, mix, slices, text_bytes, window_hashes, word_hashes, word_spans
-from geofleet.llm.components import Groups, connected_components, in_blocks
+from geofleet.llm.components import Groups, connected_components, deal_blocks, meet_blocks
 from geofleet.session import ship_package
 from geofleet.sources.tables import new_work_dir
 
-#: Parts beyond what k differences can touch. A set leaves out the signatures of
-#: its empty parts, which unlike sets share, if it has no more of them than this.
-SPARE = 2
 #: Sets compared at once are at most twice this many.
 BLOCK = 400
 
 
 @lru_cache(maxsize=None)
-def band(size: int, percent: int) -> tuple[int, int, int]:
-    """(number, smallest, largest size) of the band that holds ``size``."""
-    number, low = 0, 1
-    while True:
-        high = low * 100 // percent
-        if size <= high:
-            return number, low, high
-        number, low = number + 1, high + 1
-
-
-def parts(size: int, percent: int) -> list[tuple[int, int]]:
-    """(tag, number of parts) under which a set of this size is signed: with the band above its own, and below."""
-    number, low, high = band(size, percent)
-    above = band(high + 1, percent)[2]
-    below = band(low - 1, percent)[2] if low > 1 else 0
-    out = []
-    for tag, most in ((number + 1, high + above), (number, below + high)):
-        differ = most * (100 - percent) // (100 + percent)
-        if differ:
-            out.append((tag, 2 * -(-(differ + 1 + SPARE) // 2)))
-    return out
+def band(number: int, percent: int) -> tuple[int, int]:
+    """(smallest, largest) size of a band of sets; one ``percent`` alike lie in the same band or side by side."""
+    low = band(number - 1, percent)[1] + 1 if number else 1
+    return low, low * 100 // percent
+
+
+@lru_cache(maxsize=None)
+def parts(tag: int, percent: int) -> tuple[int, int]:
+    """(parts, spare) for the signatures that the bands ``tag`` - 1 and ``tag`` share.
+
+    Similar sets of these bands have more than ``spare`` parts in common. No parts are
+    needed where sets are too small to differ.
+    """
+    low, high = band(tag, percent)
+    below = band(tag - 1, percent) if tag else (low, 0)
+    differ = (below[1] + high) * (100 - percent) // (100 + percent)
+    if not differ:
+        return 0, 0
+    spare = 2
+    for _ in range(8):
+        count = 2 * -(-(differ + 1 + spare) // 2)
+        spare = 2 + math.ceil(2 * count * math.exp(-below[0] / count))
+    return 2 * -(-(differ + 1 + spare) // 2), spare
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The set's signatures. Sets too small to differ at this similarity have none: only copies are alike."""
-    out = []
-    for tag, count in parts(len(shingles), percent):
-        part = ((shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
-        total = np.zeros(count, np.uint64)
-        np.add.at(total, part, mix(shingles))
-        made = mix(total ^ mix(np.arange(count, dtype=np.uint64) + np.uint64((tag + 1) << 32)))
-        full = np.bincount(part, minlength=count) > 0
-        out.append(made if (~full).sum() > SPARE else made[full])
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+    """The set's signatures: hashes of what it has in each part that isn't empty.
+
+    Unlike sets have empty parts in common, so these don't count. If a set has more of
+    them than ``spare``, its shingles are dealt anew until it hasn't; of two similar sets,
+    the one that stops first then shares a part with the other that isn't empty. Sets too
+    small to differ at this similarity have no signature: only copies are alike.
+    """
+    number = 0
+    while band(number, percent)[1] < len(shingles):
+        number += 1
+    out = [np.zeros(0, np.uint64)]
+    for tag in (number, number + 1) if len(shingles) else ():
+        count, spare = parts(tag, percent)
+        deal, full = 0, np.zeros(count, bool)
+        while count - full.sum() > spare:
+            mixed = mix(shingles + np.uint64(deal))
+            part = ((mixed >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+            total = np.zeros(count, np.uint64)
+            np.add.at(total, part, mix(mixed))
+            full = np.bincount(part, minlength=count) > 0
+            place = np.arange(count, dtype=np.uint64) + np.uint64((tag * 64 + deal % 64 + 1) << 32)
+            out.append(mix(total ^ mix(place))[full])
+            deal += 1
+    return np.concatenate(out)
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -77,20 +91,24 @@ def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield np.unique(windows[a:b])
 
 
-def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _set_key(shingles: np.ndarray, salt: int = 0) -> int:
+    return int(mix(shingles ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64))
+
+
+def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each text's number of shingles, and two hashes that stand for its set."""
     for batch in slices(batches, "text"):
-        size, key, check, made = [], [], [], []
-        for shingles in _sets(batch.column("text"), width):
-            size.append(len(shingles))
-            key.append(int(mix(shingles).sum(dtype=np.uint64).astype(np.int64)))
-            check.append(int(mix(shingles ^ np.uint64(0x5BF03635)).sum(dtype=np.uint64).astype(np.int64)))
-            made.append(signatures(shingles, percent).astype(np.int64))
-        bounds = np.concatenate([[0], np.cumsum([len(m) for m in made])]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(made)))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(key, pa.int64()), pa.array(check, pa.int64()), lists],
-            ["doc_id", "n_shingles", "set_key", "set_check", "signatures"],
-        )
+        rows = [(len(s), _set_key(s), _set_key(s, 0x5BF03635)) for s in _sets(batch.column("text"), width)]
+        columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "set_key", "set_check"])
+
+
+def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text", 2 << 20):
+        sets = list(_sets(batch.column("text"), width))
+        made = [signatures(s, percent).astype(np.int64) for s in sets]
+        keys = np.repeat(np.array([_set_key(s) for s in sets]), [len(m) for m in made])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(made)), pa.array(keys)], ["signature", "set_key"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +148,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _member_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         sets = pa.array([s.tobytes() for s in _sets(batch.column("text"), width)], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("family"), batch.column("doc_id"), sets], ["family", "doc_id", "shingles"])
+        yield batch.drop_columns(["text"]).append_column("shingles", sets)
 
 
 def _compare(table: pa.Table, percent: int) -> pa.Table:
@@ -166,19 +184,23 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
 
     Two documents link if their sets of distinct ``width``-word shingles, A-Z in lower
     case, have a Jaccard similarity of ``percent`` / 100 or more. ``component_id`` is the
-    smallest ``doc_id`` that links lead to, the document's own included. A shorter text
+    smallest ``doc_id`` that links lead to, the document's own included. ``percent`` is 75
+    or more. A shorter text
     is one shingle; null, empty and blank texts have none and link with nothing.
     Repeated rows are each returned. ``docs`` needs ``doc_id`` and ``text``; other columns
     are ignored.
     """
+    if not 75 <= percent <= 100:
+        raise ValueError("signatures tell sets apart from a similarity of 75 percent on")
     ship_package(spark)
     work = new_work_dir(spark, "jaccard_join")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id bigint, n_shingles bigint, set_key bigint, set_check bigint, signatures array<bigint>"
-    texts.mapInArrow(partial(_sign, width=width, percent=percent), schema).write.parquet(f"{work}/signed")
-    signed = spark.read.parquet(f"{work}/signed")
+    schema = "doc_id bigint, n_shingles bigint, set_key bigint, set_check bigint"
+    texts.mapInArrow(partial(_summaries, width=width), schema).write.parquet(f"{work}/summaries")
+    summaries = spark.read.parquet(f"{work}/summaries")
 
-    rows = signed.select(F.explode("signatures").alias("signature"), "set_key")
+    # Signed again for the shuffle's sample: cheaper than to store the signatures.
+    rows = texts.select("text").mapInArrow(partial(_sign, width=width, percent=percent), "signature bigint, set_key bigint")
     by_signature = rows.repartitionByRange("signature", "set_key").sortWithinPartitions("signature", "set_key")
     by_signature.mapInArrow(_runs, "edge boolean, signature bigint, a bigint, b bigint").write.parquet(f"{work}/runs")
     runs = spark.read.parquet(f"{work}/runs")
@@ -187,19 +209,19 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     families = connected_components(spark, runs.where("edge").select("a", "b").union(joined_ends), f"{work}/families")
 
     same = ["set_key", "set_check"]
-    kinds = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
+    kinds = summaries.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     members = kinds.join(families, F.col("set_key") == F.col("node")).select(F.col("first_id").alias("doc_id"), F.col("root").alias("family"))
-    sets = texts.join(members, "doc_id").select("family", "doc_id", "text").dropDuplicates(["doc_id"])
-    sets = sets.mapInArrow(partial(_member_sets, width=width), "family bigint, doc_id bigint, shingles binary")
-    sets.write.parquet(f"{work}/sets")
-    blocks = in_blocks(spark.read.parquet(f"{work}/sets"), ["family"], "doc_id", BLOCK, f"{work}/blocks")
+    dealt = deal_blocks(members, ["family"], "doc_id", BLOCK, f"{work}/blocks")
+    # A repeated row only adds a copy of its set to the block.
+    sets = texts.join(dealt, "doc_id").select("family", "doc_id", "own", "blocks", "text")
+    sets = sets.mapInArrow(partial(_member_sets, width=width), "family bigint, doc_id bigint, own int, blocks int, shingles binary")
 
     def compare(table: pa.Table) -> pa.Table:
         return _compare(table, percent)
 
-    links = blocks.groupBy("family", "block_a", "block_b").applyInArrow(compare, "a bigint, b bigint")
+    links = meet_blocks(sets).groupBy("family", "block_a", "block_b").applyInArrow(compare, "a bigint, b bigint")
     components = connected_components(spark, links, f"{work}/components")
 
     placed = kinds.join(components, F.col("first_id") == F.col("node"), "left")
     placed = placed.select(*same, F.coalesce("root", "first_id").alias("component_id"))
-    return signed.join(placed, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return summaries.join(placed, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

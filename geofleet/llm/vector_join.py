@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofleet.llm.components import Groups, connected_components, in_blocks
+from geofleet.llm.components import Groups, connected_components, deal_blocks, meet_blocks
 from geofleet.session import ship_package
 from geofleet.sources.tables import new_work_dir
 
@@ -128,7 +128,7 @@ def similar_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.9
     named = kinds.select("label", "size", "vec_id", "copies", "embedding")
     named.mapInArrow(assign, _CELLS).write.parquet(f"{work}/cells")
     keys = ["label", "size", "cell"]
-    blocks = in_blocks(spark.read.parquet(f"{work}/cells"), keys, "vec_id", BLOCK, f"{work}/blocks")
+    blocks = meet_blocks(deal_blocks(spark.read.parquet(f"{work}/cells"), keys, "vec_id", BLOCK, f"{work}/blocks"))
     found = blocks.groupBy(*keys, "block_a", "block_b").applyInArrow(compare, "vec_id bigint, links bigint, root bigint")
     found.write.parquet(f"{work}/found")
     found = spark.read.parquet(f"{work}/found")
