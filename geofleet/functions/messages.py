@@ -16,7 +16,10 @@ from pyspark.sql import types as T
 
 from geofleet import schemas
 
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD, "mode": "PERMISSIVE"}
+_STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+_PARSE_OPTIONS = _STRICT | {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD}
+#: Epoch seconds of the years 1 to 9999, which every client can read as a timestamp.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 _RESULT_ARRAY = T.ArrayType(schemas.RESULT_ELEMENT_READ)
 
 
@@ -26,17 +29,29 @@ def value_text(value: Column) -> Column:
 
 
 def parse_position(text: Column) -> Column:
-    """Parse message text into the position schema plus the corrupt-record text.
+    """Parse message text into the position schema; a field of another type is null.
 
-    The struct is null for a null or empty value. For text that is not a JSON
-    object the fields are null and ``_corrupt_record`` holds the text.
+    Whether the text is a message at all is told by ``is_json_object``.
     """
     return F.from_json(text, schemas.POSITION_MESSAGE_WITH_CORRUPT, _PARSE_OPTIONS)
 
 
-def is_object(parsed: Column) -> Column:
-    """True when the parsed value was a JSON object, whatever fields it had."""
-    return parsed.isNotNull() & parsed[schemas.CORRUPT_FIELD].isNull()
+def _is_whole_value(text: Column) -> Column:
+    """True when the text is one complete JSON value in valid UTF-8, with nothing after it."""
+    schema = "v struct<_:string>, corrupt string"
+    boxed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), schema, _STRICT | {"columnNameOfCorruptRecord": "corrupt"})
+    return F.is_valid_utf8(text) & boxed["corrupt"].isNull()
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object, whatever fields it has; false for null."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_:string>>", _STRICT)
+    one = F.transform(listed, lambda e: e.isNotNull()) == F.array(F.lit(True))
+    return F.coalesce(F.startswith(_trimmed(text), F.lit("{")) & one & _is_whole_value(text), F.lit(False))
+
+
+def _trimmed(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n"))
 
 
 def vehicle_key(vehicle_id: Column, entity_id: Column) -> Column:
@@ -49,17 +64,17 @@ def integer_text(text: Column) -> Column:
     return text.try_cast("bigint")
 
 
-def report_time(feed_time: Column, processing_timestamp: Column) -> Column:
-    """The message time: its feed time when that is an integer, else the ingest time.
+def seconds_to_time(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp; null outside the years 1 to 9999."""
+    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds))
 
-    "0" is the epoch; a value in milliseconds is still read as seconds.
-    """
-    return F.timestamp_seconds(F.coalesce(integer_text(feed_time), processing_timestamp))
 
+def report_time(feed_time: Column, processing_timestamp: Column) -> Column:
+    """The message time: its feed time when that is an integer within range, else the ingest time.
 
-def looks_like_array(text: Column) -> Column:
-    """True when the text's first non-blank character opens a JSON array."""
-    return F.startswith(F.ltrim(text), F.lit("["))
+    "0" is the epoch; a value in milliseconds, read as seconds, is out of range.
+    """
+    return F.coalesce(seconds_to_time(integer_text(feed_time)), seconds_to_time(processing_timestamp))
 
 
 def parse_results(text: Column) -> Column:
@@ -68,9 +83,25 @@ def parse_results(text: Column) -> Column:
     Objects are not wrapped into one-element arrays, truncated text gives
     null, and the non-standard NaN literal is accepted like in positions.
     """
-    return F.when(looks_like_array(text), F.from_json(text, _RESULT_ARRAY))
+    return parse_json_array(text, _RESULT_ARRAY)
 
 
 def parse_json_array(text: Column, schema: T.ArrayType) -> Column:
-    """Parse text as a JSON array of the given element type; null for anything else."""
-    return F.when(looks_like_array(text), F.from_json(text, schema))
+    """Parse text as one JSON array of the given element type; null for anything else.
+
+    An element that isn't an object is null and keeps its place.
+    """
+    whole = F.startswith(_trimmed(text), F.lit("[")) & _is_array_text(text)
+    each = F.transform(
+        F.from_json(text, "array<string>", _STRICT),
+        lambda e: F.when(F.startswith(_trimmed(e), F.lit("{")), F.from_json(e, schema.elementType, _STRICT)),
+    )
+    return F.when(whole, F.coalesce(F.from_json(text, schema, _STRICT), each))
+
+
+def _is_array_text(text: Column) -> Column:
+    """True when nothing but white space follows the array that the text begins with."""
+    boxed = F.from_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}")), "v array<string>, corrupt string", _STRICT | {"columnNameOfCorruptRecord": "corrupt"}
+    )
+    return F.is_valid_utf8(text) & boxed["corrupt"].isNull()

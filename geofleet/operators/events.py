@@ -52,7 +52,7 @@ def label_events(events: DataFrame) -> DataFrame:
 
 def with_event_time(events: DataFrame) -> DataFrame:
     """Every event gets a time: its own integer timestamp when present, else the record time."""
-    own = F.when(F.col("event_time") != "", F.timestamp_seconds(M.integer_text(F.col("event_time"))))
+    own = F.when(F.col("event_time") != "", M.seconds_to_time(M.integer_text(F.col("event_time"))))
     return events.withColumn("event_timestamp", F.coalesce(own, F.col("timestamp")))
 
 

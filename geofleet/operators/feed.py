@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geofleet.functions import messages as M
+
 
 def explode_entities(decoded: DataFrame) -> DataFrame:
     """One row per entity of every snapshot that decoded, with entity_ord its position.
@@ -82,31 +84,13 @@ def snapshot_health(decoded: DataFrame) -> DataFrame:
 def duplicate_snapshots(snapshots: DataFrame) -> DataFrame:
     """Paths whose payload was landed more than once, with the group's first path and size.
 
-    Payloads are grouped by their SHA-256 with partial aggregation, so a
-    payload landed many times costs one small row per task before the
-    exchange; the group's smallest and largest payloads are compared so that
-    a hash collision could never merge different payloads unnoticed. The
-    grouped hashes are then joined back to the paths on the hash alone.
+    Payloads are known by their SHA-256 and length, so no payload leaves its
+    task. The few hashes that occur more than once are joined back to the paths.
     """
-    hashed = snapshots.select("path", F.sha2("content", 256).alias("_h"), "content")
-    groups = (
-        hashed.groupBy("_h")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("path").alias("first_path"),
-            (F.min("content") == F.max("content")).alias("_same"),
-        )
-        .where(F.col("copies") > 1)
-    )
-    checked = groups.withColumn(
-        "copies",
-        F.when(F.col("_same"), F.col("copies")).otherwise(
-            F.raise_error(F.lit("different payloads share one SHA-256")).cast("bigint")
-        ),
-    )
-    return hashed.select("path", "_h").join(checked, "_h").select(
-        "path", "first_path", F.col("copies").cast("bigint").alias("copies")
-    )
+    key = ["_hash", "_size"]
+    hashed = snapshots.select("path", F.sha2("content", 256).alias("_hash"), F.length("content").alias("_size"))
+    groups = hashed.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"), F.min("path").alias("first_path"))
+    return hashed.join(groups.where(F.col("copies") > 1), key).select("path", "first_path", "copies")
 
 
 def latest_from_snapshots(vehicles: DataFrame) -> DataFrame:
@@ -117,8 +101,8 @@ def latest_from_snapshots(vehicles: DataFrame) -> DataFrame:
         "longitude",
         "speed",
         "bearing",
-        F.timestamp_seconds(
-            F.coalesce(F.col("timestamp"), F.unix_seconds("fetched_at"))
+        F.coalesce(
+            M.seconds_to_time(F.col("timestamp")), M.seconds_to_time(F.unix_seconds("fetched_at"))
         ).alias("timestamp"),
         "path",
         "entity_ord",

@@ -31,13 +31,12 @@ def parse_positions(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     # fields then stay above it instead of being pushed below and re-parsing
     # the JSON once for every reference to a field (for example inside a lambda
     # that visits every fence edge).
-    parsed = records.select(
-        *kept, text.alias("_text"), F.explode(F.array(M.parse_position(text))).alias("_m")
-    )
-    obj = M.is_object(F.col("_m"))
+    message = F.struct(M.parse_position(text).alias("m"), M.is_json_object(text).alias("ok"))
+    parsed = records.select(*kept, text.alias("_text"), F.explode(F.array(message)).alias("_p"))
+    obj = F.col("_p.ok")
     return parsed.select(
         *names,
-        *[F.col("_m")[f.name].alias(f.name) for f in schemas.POSITION_MESSAGE.fields],
+        *[F.when(obj, F.col("_p.m")[f.name]).alias(f.name) for f in schemas.POSITION_MESSAGE.fields],
         F.when(~obj, F.col("_text")).alias("corrupt_record"),
         obj.alias("is_object"),
     )
@@ -137,7 +136,7 @@ def quarantine_split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     flagged = records.withColumn(
         "_reason",
         F.when(F.col("value").isNull(), F.lit("null_value")).when(
-            ~M.is_object(M.parse_position(text)), F.lit("malformed")
+            ~M.is_json_object(text), F.lit("malformed")
         ),
     )
     quarantined = flagged.where(F.col("_reason").isNotNull()).select(

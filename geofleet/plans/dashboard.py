@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from geofleet.operators import events as E
 from geofleet.operators import fleet as FL
 from geofleet.operators import positions as P
 from geofleet.plans.common import catalog, positions, results
-from geofleet.sources.tables import new_work_dir, read_table
+from geofleet.sources.tables import new_work_dir, newest_version, read_table, read_version, write_version
 
 
 def _normalized(records: DataFrame) -> DataFrame:
@@ -119,22 +118,14 @@ def _counters(state: DataFrame, result_records: DataFrame) -> DataFrame:
 def vehicle_state_merge(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Upsert the archive's latest rows into a stored fleet state table and store it back.
 
-    A first run copies the given fleet_state table to ``state_path``; running
-    again on the same input leaves the stored table unchanged.
+    Every run stores the whole state as a new version below ``state_path`` and reads
+    the newest whole one, so a run that stops halfway loses nothing. A first run starts
+    from the given fleet_state table; running again on the same input changes no row.
     """
     state_path = state_path or f"{new_work_dir(spark, 'vehicle_state_merge')}/fleet_state"
-    try:
-        stored = spark.read.parquet(state_path)
-    except AnalysisException:
-        # No stored state yet: start from the given fleet_state table.
-        read_table(spark, tables_dir, "fleet_state").write.parquet(state_path)
-        stored = spark.read.parquet(state_path)
-    latest = _latest_with_update(positions(spark, tables_dir))
-    merged = FL.merge_state(stored, latest)
-    staged = f"{state_path}.next"
-    merged.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(state_path)
-    return spark.read.parquet(state_path)
+    first = newest_version(spark, state_path) is None
+    stored = read_table(spark, tables_dir, "fleet_state") if first else read_version(spark, state_path)
+    return write_version(FL.merge_state(stored, _latest_with_update(positions(spark, tables_dir))), state_path)
 
 
 def _latest_with_update(records: DataFrame) -> DataFrame:

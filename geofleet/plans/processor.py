@@ -15,7 +15,7 @@ from geofleet.operators import geofence as GF
 from geofleet.operators import positions as P
 from geofleet.operators.geofence import CatalogSnapshot
 from geofleet.plans.common import catalog, positions
-from geofleet.sources.tables import checkpoint_root, new_work_dir
+from geofleet.sources.tables import checkpoint_root, new_work_dir, newest_version, read_version, write_version
 
 
 def process(records: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
@@ -65,11 +65,13 @@ def run_incremental(
 ) -> DataFrame:
     """Process only records past the committed offsets, then commit the new ones.
 
-    ``offsets_path`` holds (partition, committed) rows. The results are written
-    first and the offsets after, so a crash in between repeats work rather than
-    losing it. Returns the results written by this run.
+    ``offsets_path`` holds versions of (partition, committed) rows. Each run writes its
+    results to a folder named by the version it starts from, and commits a new version
+    after. A run that stopped in between is repeated into the same folder, so nothing is
+    lost or doubled. Returns the results written by this run.
     """
-    committed = spark.read.parquet(offsets_path)
+    start = newest_version(spark, offsets_path)
+    committed = read_version(spark, offsets_path)
     # Offsets are one row per partition: small and bounded by the topic's partitions.
     fresh = records.join(F.broadcast(committed), "partition", "left").where(
         F.col("offset") > F.coalesce(F.col("committed"), F.lit(-1))
@@ -78,14 +80,12 @@ def run_incremental(
     # offsets committed after them describe exactly the same records.
     checkpoint_root(spark)
     fresh = fresh.checkpoint()
-    process(fresh, snapshot).write.mode("append").option("compression", "zstd").parquet(output_path)
+    results_path = f"{output_path}/after={start}"
+    process(fresh, snapshot).write.mode("overwrite").option("compression", "zstd").parquet(results_path)
     new_offsets = (
         fresh.groupBy("partition").agg(F.max("offset").alias("_new"))
         .join(committed, "partition", "full_outer")
         .select("partition", F.greatest(F.col("_new"), F.col("committed")).alias("committed"))
     )
-    staged = f"{offsets_path}.next"
-    new_offsets.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(offsets_path)
-    return spark.read.parquet(output_path)
-
+    write_version(new_offsets, offsets_path)
+    return spark.read.parquet(results_path)

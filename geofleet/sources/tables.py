@@ -29,15 +29,12 @@ def read_table_stream(
     tables_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
-    spread_over: int | None = None,
 ) -> DataFrame:
     """Read a stored table as a file stream: each newly landed file is a new batch.
 
     The table's schema is taken from the stored files so the stream and the
-    batch read agree column for column. A landed file is often a single split;
-    ``spread_over`` round-robins each micro-batch over that many tasks so the
-    per-row work uses every core (leave it unset for sources that are already
-    split, such as a topic with many partitions).
+    batch read agree column for column. The files' splits decide how many tasks a
+    micro-batch has; nothing is shuffled to spread it.
     """
     schema = read_table(spark, tables_dir, name).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
@@ -45,10 +42,8 @@ def read_table_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(tables_dir, name)
     if os.path.isdir(path):
-        stream = spark.readStream.schema(schema).parquet(path)
-    else:
-        stream = reader.parquet(tables_dir)
-    return stream.repartition(spread_over) if spread_over else stream
+        return spark.readStream.schema(schema).parquet(path)
+    return reader.parquet(tables_dir)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -87,3 +82,29 @@ def spread(df: DataFrame) -> DataFrame:
     if df.isStreaming or df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def _versions(spark: SparkSession, root: str, suffix: str = "") -> list[int]:
+    """Numbers of the folders ``version=N`` below root that hold ``suffix``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/version=*{suffix}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [int(f.getPath().toString().rsplit("version=", 1)[1].split("/")[0]) for f in found]
+
+
+def newest_version(spark: SparkSession, root: str) -> int | None:
+    """The last version of a stored table that was written whole; None without any."""
+    return max(_versions(spark, root, "/_SUCCESS"), default=None)
+
+
+def read_version(spark: SparkSession, root: str) -> DataFrame:
+    """A stored table as of its newest whole version."""
+    return spark.read.parquet(f"{root}/version={newest_version(spark, root)}")
+
+
+def write_version(df: DataFrame, root: str) -> DataFrame:
+    """Store a table as a new version beside the old ones, so that a crash loses none of them."""
+    spark = df.sparkSession
+    path = f"{root}/version={max(_versions(spark, root), default=-1) + 1}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

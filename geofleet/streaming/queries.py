@@ -310,7 +310,8 @@ def start_zone_occupancy_windows(
     minutes: int = 5, delay: str = "10 minutes", trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per window and fence, vehicles and reports inside; each window is emitted once, when closed."""
-    reps = P.reports(records).withWatermark("timestamp", delay)
+    # The watermark follows every record, also those without a position.
+    reps = P.reports(records.withWatermark("timestamp", delay))
     pairs = GF.snapshot_pairs(reps, snapshot)
     agg = pairs.groupBy(F.window("timestamp", f"{minutes} minutes").alias("w"), "fence_ord", "geofence_id").agg(
         F.size(F.collect_set("id")).cast("bigint").alias("vehicles"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geofleet.operators import events as E
 from geofleet.plans import common, dashboard, feed, fences, processor, topic, zones
-from geofleet.sources.tables import read_table
+from geofleet.sources.tables import read_table, read_version, write_version
 
 
 @pytest.fixture(scope="module")
@@ -38,19 +38,23 @@ def test_vehicle_state_merge_is_idempotent(spark, tables, scratch):
     assert {r.id for r in stored.collect()} <= merged_ids
 
 
-def test_incremental_run_processes_only_later_records(spark, tables, scratch):
+def test_incremental_run_processes_only_later_records(spark, tables, scratch, monkeypatch):
     records = common.positions(spark, tables)
     snap = common.catalog(spark, tables)
     stop = datetime(2026, 3, 5, tzinfo=timezone.utc)
-    processor.committed_offsets(records, stop).write.parquet(f"{scratch}/offsets")
+    write_version(processor.committed_offsets(records, stop), f"{scratch}/offsets")
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(processor, "write_version", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        processor.run_incremental(spark, records, snap, f"{scratch}/offsets", f"{scratch}/results")
     out = processor.run_incremental(spark, records, snap, f"{scratch}/offsets", f"{scratch}/results")
     committed = processor.committed_offsets(records, stop)
     expected = records.join(committed, "partition").where(F.col("offset") > F.col("committed")).count()
     assert out.count() == expected
-    new = {r.partition: r.committed for r in spark.read.parquet(f"{scratch}/offsets").collect()}
+    new = {r.partition: r.committed for r in read_version(spark, f"{scratch}/offsets").collect()}
     assert new == {r.partition: r["max(offset)"] for r in records.groupBy("partition").agg(F.max("offset")).collect()}
     again = processor.run_incremental(spark, records, snap, f"{scratch}/offsets", f"{scratch}/results")
-    assert again.count() == expected
+    assert again.count() == 0
+    assert spark.read.parquet(f"{scratch}/results").count() == expected
 
 
 def test_processor_plan_is_native_and_unshuffled(spark, tables):
