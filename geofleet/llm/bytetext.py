@@ -94,11 +94,14 @@ def window_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.
     n = np.diff(first)
     count = np.where(n >= width, n - width + 1, np.minimum(n, 1))
     begin = np.concatenate([[0], np.cumsum(count)])
-    at = np.repeat(first[:-1] - begin[:-1], count) + np.arange(begin[-1])
-    stop = np.repeat(first[1:], count)
-    out = np.full(begin[-1], _M1)
-    for k in range(width):
-        inside = at + k < stop
-        value = words[np.where(inside, at + k, 0)] if len(words) else out
-        out = np.where(inside, mix((out ^ value) * _M1 + np.uint64(k + 1)), out)
+    after = np.concatenate([words, np.zeros(width, np.uint64)])
+    out = after[: len(words)]
+    for k in range(1, width):
+        out = out * _M1 + after[k : k + len(words)]
+    out = mix(out[np.repeat(first[:-1] - begin[:-1], count) + np.arange(begin[-1])])
+    short = np.flatnonzero((n > 0) & (n < width))
+    value = n[short].astype(np.uint64)
+    for k in range(width - 1):
+        value = np.where(k < n[short], value * _M1 + after[first[short] + k], value)
+    out[begin[short]] = mix(value)
     return out, begin

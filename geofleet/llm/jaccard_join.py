@@ -104,45 +104,42 @@ def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 2 << 20):
+    """(signature, set_key) of the texts' sets, as few rows as tie the same sets together.
+
+    Of sets with a signature in common, the first one of a slice stands for the others,
+    which each keep one signature that they share with it. So a signature that a large
+    group has in common makes one row for each slice, not one for each document.
+    """
+    for batch in slices(batches, "text", 4 << 20):
         sets = list(_sets(batch.column("text"), width))
-        made = [signatures(s, percent).astype(np.int64) for s in sets]
+        made = [signatures(s, percent) for s in sets]
         keys = np.repeat(np.array([_set_key(s) for s in sets]), [len(m) for m in made])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(made)), pa.array(keys)], ["signature", "set_key"])
+        made = np.concatenate(made)
+        order = np.argsort(made, kind="stable")
+        made, keys = made[order], keys[order]
+        first = np.concatenate([[True], made[1:] != made[:-1]])[: len(made)]
+        hub = keys[np.maximum.accumulate(np.where(first, np.arange(len(made)), 0))]
+        others = np.flatnonzero(hub != keys)
+        ties = others[np.unique(mix(keys[others].astype(np.uint64)) ^ hub[others].astype(np.uint64), return_index=True)[1]]
+        kept = np.concatenate([np.flatnonzero(first), ties])
+        yield pa.RecordBatch.from_arrays([pa.array(made[kept].astype(np.int64)), pa.array(keys[kept])], ["signature", "set_key"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tie each set to the first one with the same signature, in rows sorted by signature.
-
-    The task's first and last runs are told as well (``edge`` false), as they may go on in another task.
-    """
-    last: tuple[int, int] | None = None
-    names = ["edge", "signature", "a", "b"]
-
-    def end(run: tuple[int, int]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([False]), *(pa.array([x], pa.int64()) for x in (run[0], run[1], run[1]))], names)
-
+    """Tie each set to the first one with the same signature, in rows sorted by signature."""
+    last_sign, last_hub = None, 0
     for batch in batches:
         if not batch.num_rows:
             continue
         sign, key = batch.column("signature").to_numpy(), batch.column("set_key").to_numpy()
-        begins = np.flatnonzero(np.concatenate([[last is None or sign[0] != last[0]], sign[1:] != sign[:-1]]))
-        head = np.zeros(len(sign), np.int64)
-        head[begins] = begins
-        hub = key[np.maximum.accumulate(head)]
-        if last is None:
-            yield end((int(sign[0]), int(key[0])))
-        elif sign[0] == last[0]:
-            hub[: begins[0] if len(begins) else len(hub)] = last[1]
-        last = (int(sign[-1]), int(hub[-1]))
+        first = np.concatenate([[sign[0] != last_sign], sign[1:] != sign[:-1]])
+        hub = key[np.maximum.accumulate(np.where(first, np.arange(len(sign)), 0))]
+        if not first[0]:
+            hub[: first.argmax() if first.any() else len(hub)] = last_hub
+        last_sign, last_hub = sign[-1], hub[-1]
         tied = hub != key
-        if tied.any():
-            pairs = np.unique(np.column_stack([key[tied], hub[tied]]), axis=0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.ones(len(pairs), bool)), pa.array(np.zeros(len(pairs), np.int64)), pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names
-            )
-    if last:
-        yield end(last)
+        pairs = np.unique(np.column_stack([key[tied], hub[tied]]), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
 def _member_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -199,14 +196,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     texts.mapInArrow(partial(_summaries, width=width), schema).write.parquet(f"{work}/summaries")
     summaries = spark.read.parquet(f"{work}/summaries")
 
-    # Signed again for the shuffle's sample: cheaper than to store the signatures.
     rows = texts.select("text").mapInArrow(partial(_sign, width=width, percent=percent), "signature bigint, set_key bigint")
-    by_signature = rows.repartitionByRange("signature", "set_key").sortWithinPartitions("signature", "set_key")
-    by_signature.mapInArrow(_runs, "edge boolean, signature bigint, a bigint, b bigint").write.parquet(f"{work}/runs")
-    runs = spark.read.parquet(f"{work}/runs")
-    ends = runs.where(~F.col("edge"))
-    joined_ends = ends.join(ends.groupBy("signature").agg(F.min("a").alias("hub")), "signature").select("a", F.col("hub").alias("b"))
-    families = connected_components(spark, runs.where("edge").select("a", "b").union(joined_ends), f"{work}/families")
+    ties = rows.repartition("signature").sortWithinPartitions("signature").mapInArrow(_runs, "a bigint, b bigint")
+    families = connected_components(spark, ties, f"{work}/families")
 
     same = ["set_key", "set_check"]
     kinds = summaries.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
