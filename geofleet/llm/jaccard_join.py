@@ -198,7 +198,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
 
     rows = texts.select("text").mapInArrow(partial(_sign, width=width, percent=percent), "signature bigint, set_key bigint")
     ties = rows.repartition("signature").sortWithinPartitions("signature").mapInArrow(_runs, "a bigint, b bigint")
-    families = connected_components(spark, ties, f"{work}/families")
+    families = connected_components(ties, f"{work}/families")
 
     same = ["set_key", "set_check"]
     kinds = summaries.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
@@ -212,7 +212,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
         return _compare(table, percent)
 
     links = meet_blocks(sets).groupBy("family", "block_a", "block_b").applyInArrow(compare, "a bigint, b bigint")
-    components = connected_components(spark, links, f"{work}/components")
+    components = connected_components(links, f"{work}/components")
 
     placed = kinds.join(components, F.col("first_id") == F.col("node"), "left")
     placed = placed.select(*same, F.coalesce("root", "first_id").alias("component_id"))

@@ -132,7 +132,7 @@ def similar_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.9
     found = blocks.groupBy(*keys, "block_a", "block_b").applyInArrow(compare, "vec_id bigint, links bigint, root bigint")
     found.write.parquet(f"{work}/found")
     found = spark.read.parquet(f"{work}/found")
-    components = connected_components(spark, found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")), f"{work}/components")
+    components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")), f"{work}/components")
 
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     placed = kinds.join(links, "vec_id", "left").join(components, F.col("vec_id") == F.col("node"), "left")
