@@ -106,20 +106,3 @@ def meet_blocks(dealt: DataFrame) -> DataFrame:
     paired = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pair = [F.least("own", "_other").alias("block_a"), F.greatest("own", "_other").alias("block_b")]
     return paired.select("*", *pair).drop("blocks", "_other")
-
-
-class Groups:
-    """Union-find over the rows of one block pair."""
-
-    def __init__(self, size: int):
-        self.parent = list(range(size))
-
-    def root(self, x: int) -> int:
-        while self.parent[x] != x:
-            self.parent[x] = self.parent[self.parent[x]]
-            x = self.parent[x]
-        return x
-
-    def join(self, x: int, y: int) -> None:
-        x, y = self.root(x), self.root(y)
-        self.parent[max(x, y)] = min(x, y)

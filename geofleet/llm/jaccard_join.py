@@ -5,7 +5,8 @@ side by side, differ in at most k shingles. So the domain of shingles is split i
 groups of two parts, more than k parts in all, and every subset of one part of a
 group is a signature: at least one is the same for both sets (Arasu et al., 2006).
 Documents that share signatures form families, within which sets are compared in
-bounded blocks. No pair of documents is ever written out.
+bounded blocks. Families never reach past two bands, so a passage that sets of all
+sizes share doesn't chain them together. No pair of documents is ever written out.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geofleet.llm.bytetext import lower_ascii, mix, slices, text_bytes, window_hashes, word_hashes, word_spans
-from geofleet.llm.components import Groups, connected_components, deal_blocks, meet_blocks
+from geofleet.llm.components import connected_components, contract, deal_blocks, meet_blocks
 from geofleet.session import ship_package
 from geofleet.sources.tables import new_work_dir
 
@@ -54,18 +55,26 @@ def parts(tag: int, percent: int) -> tuple[int, int]:
     return 2 * -(-(differ + 1 + spare) // 2), spare
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The set's signatures: hashes of what it has in each part that isn't empty.
+def band_of(size: int, percent: int) -> int:
+    """The band that sets of this size are in."""
+    number = 0
+    while band(number, percent)[1] < size:
+        number += 1
+    return number
+
+
+def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(signatures, tags) of a set: hashes of what it has in each part that isn't empty.
+
+    A tag stands for two bands side by side, and every set signs for both of its own.
 
     Unlike sets have empty parts in common, so these don't count. If a set has more of
     them than ``spare``, its shingles are dealt anew until it hasn't; of two similar sets,
     the one that stops first then shares a part with the other that isn't empty. Sets too
     small to differ at this similarity have no signature: only copies are alike.
     """
-    number = 0
-    while band(number, percent)[1] < len(shingles):
-        number += 1
-    out = [np.zeros(0, np.uint64)]
+    number = band_of(len(shingles), percent)
+    out, tags = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for tag in (number, number + 1) if len(shingles) else ():
         count, spare = parts(tag, percent)
         deal, full = 0, np.zeros(count, bool)
@@ -77,8 +86,9 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             full = np.bincount(part, minlength=count) > 0
             place = np.arange(count, dtype=np.uint64) + np.uint64((tag * 64 + deal % 64 + 1) << 32)
             out.append(mix(total ^ mix(place))[full])
+            tags.append(np.full(len(out[-1]), tag))
             deal += 1
-    return np.concatenate(out)
+    return np.concatenate(out), np.concatenate(tags)
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -95,17 +105,18 @@ def _set_key(shingles: np.ndarray, salt: int = 0) -> int:
     return int(mix(shingles ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each text's number of shingles, and two hashes that stand for its set."""
+def _summaries(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Each text's number of shingles, its band, and two hashes that stand for its set."""
     for batch in slices(batches, "text"):
-        rows = [(len(s), _set_key(s), _set_key(s, 0x5BF03635)) for s in _sets(batch.column("text"), width)]
+        rows = [(len(s), band_of(len(s), percent), _set_key(s), _set_key(s, 0x5BF03635)) for s in _sets(batch.column("text"), width)]
         columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "set_key", "set_check"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "band", "set_key", "set_check"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """(signature, set_key) of the texts' sets, as few rows as tie the same sets together.
+    """(signature, node) of the texts' sets, as few rows as tie the same sets together.
 
+    A node is a set under one tag: its key with the tag in the upper bits.
     Of sets with a signature in common, the first one of a slice stands for the others,
     which each keep one signature that they share with it. So a signature that a large
     group has in common makes one row for each slice, not one for each document.
@@ -113,8 +124,9 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterat
     for batch in slices(batches, "text"):
         sets = list(_sets(batch.column("text"), width))
         made = [signatures(s, percent) for s in sets]
-        keys = np.repeat(np.array([_set_key(s) for s in sets]), [len(m) for m in made])
-        made = np.concatenate(made)
+        keys = np.repeat(np.array([_set_key(s) for s in sets]), [len(m) for m, _ in made])
+        keys ^= np.concatenate([tags for _, tags in made]) << 48
+        made = np.concatenate([m for m, _ in made])
         order = np.argsort(made, kind="stable")
         made, keys = made[order], keys[order]
         first = np.concatenate([[True], made[1:] != made[:-1]])[: len(made)]
@@ -122,7 +134,7 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterat
         others = np.flatnonzero(hub != keys)
         ties = others[np.unique(mix(keys[others].astype(np.uint64)) ^ hub[others].astype(np.uint64), return_index=True)[1]]
         kept = np.concatenate([np.flatnonzero(first), ties])
-        yield pa.RecordBatch.from_arrays([pa.array(made[kept].astype(np.int64)), pa.array(keys[kept])], ["signature", "set_key"])
+        yield pa.RecordBatch.from_arrays([pa.array(made[kept].astype(np.int64)), pa.array(keys[kept])], ["signature", "node"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +143,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        sign, key = batch.column("signature").to_numpy(), batch.column("set_key").to_numpy()
+        sign, key = batch.column("signature").to_numpy(), batch.column("node").to_numpy()
         first = np.concatenate([[sign[0] != last_sign], sign[1:] != sign[:-1]])
         hub = key[np.maximum.accumulate(np.where(first, np.arange(len(sign)), 0))]
         if not first[0]:
@@ -142,24 +154,18 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-def _member_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        sets = pa.array([s.tobytes() for s in _sets(batch.column("text"), width)], pa.binary())
-        yield batch.drop_columns(["text"]).append_column("shingles", sets)
-
-
-def _compare(table: pa.Table, percent: int) -> pa.Table:
+def _compare(table: pa.Table, width: int, percent: int) -> pa.Table:
     """Links within one pair of blocks, as one edge from each linked document to the smallest it reaches."""
     table = table.sort_by("doc_id")
     ids, own = table["doc_id"].to_numpy(), table["own"].to_numpy()
     cross = table["block_a"][0].as_py() != table["block_b"][0].as_py()
-    sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+    sets = [s for batch in slices(table.to_batches(), "text") for s in _sets(batch.column("text"), width)]
     size = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), size)
     element = np.unique(np.concatenate(sets), return_inverse=True)[1]
     order = np.argsort(element, kind="stable")
     holder, begin = owner[order], np.concatenate([[0], np.cumsum(np.bincount(element))])
-    groups, at = Groups(len(sets)), np.cumsum(size) - size
+    links, at = [], np.cumsum(size) - size
     for row in range(len(sets)):
         mine = element[at[row] : at[row] + size[row]]
         count = begin[mine + 1] - begin[mine]
@@ -169,11 +175,9 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
         linked[: row + 1] = False
         if cross:
             linked &= own != own[row]
-        for other in np.flatnonzero(linked):
-            groups.join(row, int(other))
-    root = np.array([groups.root(i) for i in range(len(sets))])
-    tied = root != np.arange(len(sets))
-    return pa.table({"a": ids[tied], "b": ids[root[tied]]})
+        links.append(np.flatnonzero(linked))
+    tied, root = contract(np.repeat(np.arange(len(sets)), [len(x) for x in links]), np.concatenate(links))
+    return pa.table({"a": ids[tied], "b": ids[root]})
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -192,26 +196,28 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     ship_package(spark)
     work = new_work_dir(spark, "jaccard_join")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id bigint, n_shingles bigint, set_key bigint, set_check bigint"
-    texts.mapInArrow(partial(_summaries, width=width), schema).write.parquet(f"{work}/summaries")
+    schema = "doc_id bigint, n_shingles bigint, band bigint, set_key bigint, set_check bigint"
+    texts.mapInArrow(partial(_summaries, width=width, percent=percent), schema).write.parquet(f"{work}/summaries")
     summaries = spark.read.parquet(f"{work}/summaries")
 
-    rows = texts.select("text").mapInArrow(partial(_sign, width=width, percent=percent), "signature bigint, set_key bigint")
+    rows = texts.select("text").mapInArrow(partial(_sign, width=width, percent=percent), "signature bigint, node bigint")
     ties = rows.repartition("signature").sortWithinPartitions("signature").mapInArrow(_runs, "a bigint, b bigint")
     families = connected_components(ties, f"{work}/families")
 
     same = ["set_key", "set_check"]
-    kinds = summaries.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    members = kinds.join(families, F.col("set_key") == F.col("node")).select(F.col("first_id").alias("doc_id"), F.col("root").alias("family"))
+    kinds = summaries.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.min("band").alias("band"))
+    tagged = kinds.select(F.col("first_id").alias("doc_id"), "set_key", F.explode(F.array("band", F.col("band") + 1)).alias("tag"))
+    tagged = tagged.select("doc_id", F.col("set_key").bitwiseXOR(F.shiftleft("tag", 48)).alias("node"))
+    members = tagged.join(families, "node").select("doc_id", F.col("root").alias("family"))
     dealt = deal_blocks(members, ["family"], "doc_id", BLOCK, f"{work}/blocks")
-    # A repeated row only adds a copy of its set to the block.
-    sets = texts.join(dealt, "doc_id").select("family", "doc_id", "own", "blocks", "text")
-    sets = sets.mapInArrow(partial(_member_sets, width=width), "family bigint, doc_id bigint, own int, blocks int, shingles binary")
+    # Texts travel, as they take half the room of their shingles. A repeated row only
+    # adds a copy of its text to the block.
+    members = texts.join(dealt, "doc_id").select("family", "doc_id", "own", "blocks", "text")
 
     def compare(table: pa.Table) -> pa.Table:
-        return _compare(table, percent)
+        return _compare(table, width, percent)
 
-    links = meet_blocks(sets).groupBy("family", "block_a", "block_b").applyInArrow(compare, "a bigint, b bigint")
+    links = meet_blocks(members).groupBy("family", "block_a", "block_b").applyInArrow(compare, "a bigint, b bigint")
     components = connected_components(links, f"{work}/components")
 
     placed = kinds.join(components, F.col("first_id") == F.col("node"), "left")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofleet.llm.components import Groups, connected_components, deal_blocks, meet_blocks
+from geofleet.llm.components import connected_components, contract, deal_blocks, meet_blocks
 from geofleet.session import ship_package
 from geofleet.sources.tables import new_work_dir
 
@@ -79,12 +79,11 @@ def _compare(table: pa.Table, cosine: float) -> pa.Table:
     if table["block_a"][0].as_py() != table["block_b"][0].as_py():
         linked &= own[:, None] != own[None]
     np.fill_diagonal(linked, False)
-    groups = Groups(len(ids))
-    for row, other in zip(*np.nonzero(np.triu(linked))):
-        groups.join(int(row), int(other))
     links = linked @ copies
     some = links > 0
-    root = np.array([groups.root(i) for i in range(len(ids))])
+    root = np.arange(len(ids))
+    tied, least = contract(*np.nonzero(np.triu(linked)))
+    root[tied] = least
     return pa.table({"vec_id": ids[some], "links": links[some].astype(np.int64), "root": ids[root[some]]})
 
 

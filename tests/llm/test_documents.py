@@ -93,7 +93,7 @@ def test_sets_at_the_threshold_share_a_signature(size):
         b = np.unique(np.concatenate([draw.permutation(a)[out:], draw.integers(0, 2**64, size // 10 - out, dtype=np.uint64)]))
         common = len(np.intersect1d(a, b))
         if 100 * common >= 80 * (len(a) + len(b) - common) and common < max(len(a), len(b)):
-            assert len(np.intersect1d(jaccard_join.signatures(a, 80), jaccard_join.signatures(b, 80)))
+            assert len(np.intersect1d(jaccard_join.signatures(a, 80)[0], jaccard_join.signatures(b, 80)[0]))
 
 
 def test_notices(spark):
