@@ -1,9 +1,10 @@
 """Main text of web pages by composite text density.
 
 Every element of the page gets its characters per tag, lowered where they are
-link text. The element whose children's densities sum highest is the article;
-parts of it that are mostly links and thinner than every element between the
-article and the page's body are left out (Sun et al., 2011).
+link text. The element whose children's densities sum highest is the core of the
+article, which goes up to where its other dense parts and its title stand. Parts
+that are mostly links and thinner than every element between the core and the
+page's body are left out (Sun et al., 2011).
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 #: Elements inside which an open one of those isn't ended.
 SCOPES = frozenset("article section main div ul ol dl table td th body blockquote".split())
 
+#: Elements of headings, by rank.
+HEADINGS = {f"h{rank}": rank for rank in range(1, 7)}
+
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>])*)(?:>|$)", re.S)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -48,13 +52,16 @@ _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 class Node:
     """An element with the totals of its subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "out")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "rank", "articles", "out")
 
     def __init__(self, tag: str, parent: Node | None, out: bool):
         self.tag, self.parent, self.out = tag, parent, out
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        #: Of the highest heading in it; 7 without any.
+        self.rank = HEADINGS.get(tag, 7)
+        self.articles = int(tag == "article")
 
 
 def _surrounds(tag: str, attributes: str, node: Node) -> bool:
@@ -117,8 +124,44 @@ def _order(root: Node) -> list[Node]:
     return out
 
 
+def _density(chars: int, tags: int, link_chars: int, link_tags: int, share: float) -> float:
+    """Characters per tag, lowered where they are link text; ``share`` is the page's part of link text."""
+    if not chars:
+        return 0.0
+    plain, links = max(chars - link_chars, 1), max(link_chars, 1)
+    base = math.log(chars / plain * links + share * chars + math.e)
+    ratio = chars / links * max(tags, 1) / max(link_tags, 1)
+    density = chars / max(tags, 1) * math.log(max(ratio, 1) + 1e-9) / math.log(base) if base > 1 else 0.0
+    return max(density, 0.0)
+
+
+def _whole(core: Node, least: float, share: float) -> Node:
+    """The element that holds all of the article around its core.
+
+    That is the outermost article element around the core, or else main. Without
+    either, and for more articles side by side, it is the highest element in which
+    something as dense as ``least`` or a higher heading before it stands beside the rest.
+    """
+    path = [core]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    articles = [node for node in path if node.tag == "article"]
+    top = node = (articles or [node for node in path if node.tag == "main"] or [core])[-1]
+    while node.tag != "main" and (up := node.parent):
+        at = next(i for i, part in enumerate(up.parts) if part is node)
+        beside = [(i, part) for i, part in enumerate(up.parts) if isinstance(part, Node) and part is not node and not part.out]
+        if articles:
+            more = any(part.articles and part.density >= least > 0 for _, part in beside)
+        else:
+            loose = sum(len(" ".join(part.split())) for part in up.parts if isinstance(part, str))
+            more = _density(loose, 0, 0, 0, share) >= least > 0
+            more = more or any(part.density >= least > 0 or i < at and part.rank < top.rank for i, part in beside)
+        top, node = up if more else top, up
+    return top
+
+
 def article(root: Node) -> tuple[Node, float]:
-    """The element whose children's densities sum highest, and the least density from it up to the body."""
+    """The element that holds the article, and the least density from its core up to the body."""
     nodes = _order(root)
     for node in reversed(nodes):
         node.chars += sum(len(" ".join(p.split())) for p in node.parts if isinstance(p, str))
@@ -129,14 +172,11 @@ def article(root: Node) -> tuple[Node, float]:
             up.tags += node.tags + (node.tag not in INLINE or node.tag == "a")
             up.link_chars += node.link_chars
             up.link_tags += node.link_tags
+            up.rank = min(up.rank, node.rank)
+            up.articles += node.articles
     share = root.link_chars / max(root.chars, 1)
     for node in reversed(nodes):
-        if node.chars:
-            plain, links = max(node.chars - node.link_chars, 1), max(node.link_chars, 1)
-            base = math.log(node.chars / plain * links + share * node.chars + math.e)
-            ratio = node.chars / links * max(node.tags, 1) / max(node.link_tags, 1)
-            node.density = node.chars / max(node.tags, 1) * math.log(max(ratio, 1) + 1e-9) / math.log(base) if base > 1 else 0.0
-            node.density = max(node.density, 0.0)
+        node.density = _density(node.chars, node.tags, node.link_chars, node.link_tags, share)
         node.total = max(node.total, node.density)
         if node.parent:
             node.parent.total += node.total if node.tag in INLINE else node.density
@@ -144,7 +184,7 @@ def article(root: Node) -> tuple[Node, float]:
     least, up = best.density, best
     while up := up.parent:
         least = min(least, up.density)
-    return best, least
+    return _whole(best, least, share), least
 
 
 def main_text(page: str) -> str:

@@ -3,6 +3,11 @@ import pytest
 
 from geofleet.llm import main_text, vector_join
 
+LONG = "Some words of a long paragraph. " * 6 + "Its end."
+PARAGRAPHS = f"<p>{LONG}</p>" * 3
+SECTIONS = "".join(f"<section><h2>Part {i}</h2>{PARAGRAPHS}</section>" for i in range(3))
+SECTION_LINES = [line for i in range(3) for line in (f"Part {i}", *[LONG] * 3)]
+
 #: Made-up pages and the main text expected of them.
 PAGES = [
     (
@@ -16,6 +21,10 @@ PAGES = [
         '<div class="comments"><p>A reader writes a long comment that must not be seen here, ever.</p></div></div>',
         "Title\n\nLong text of the post, with many words in it.\n\nfirst item\n\nsecond item",
     ),
+    (f"<article><h1>Title</h1><p>By A.</p><div>{PARAGRAPHS}</div></article>", "\n\n".join(["Title", "By A.", *[LONG] * 3])),
+    (f"<body><article><h1>Title</h1>{SECTIONS}<p>End.</p></article><div>Owner of the site</div></body>", "\n\n".join(["Title", *SECTION_LINES, "End."])),
+    (f"<div>Some site</div><div><div><h1>Title</h1></div><div>{SECTIONS}</div></div>", "\n\n".join(["Title", *SECTION_LINES])),
+    (f"<main><article>{PARAGRAPHS}</article><div><article>{PARAGRAPHS}</article></div></main>", "\n\n".join([LONG] * 6)),
     ("just text", "just text"),
     ("<p>unclosed <a href='x>'", "unclosed"),
     ("", ""),
