@@ -31,11 +31,16 @@ AROUND = frozenset("nav footer aside form dialog menu".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-#: Class and id words of surroundings.
-AROUND_NAMES = frozenset(
-    "ad ads adbox advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus disclaimer "
-    "footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related respond replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+#: Classes, ids and roles of readers' comments.
+COMMENT_NAMES = frozenset("comment comments comment-list comment-respond comments-area commentlist disqus disqus_thread replies reply respond".split())
+#: Classes, ids and roles of surroundings, as whole names: "has-sidebar" is a page's content.
+AROUND_NAMES = COMMENT_NAMES | frozenset(
+    "ad ads adbox advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies disclaimer "
+    "footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-wrapper cookie-banner cookie-consent cookie-notice main-menu main-nav main-navigation nav-links nav-menu "
+    "newsletter-signup page-footer post-navigation related-articles related-posts share-buttons sidebar-left sidebar-right site-footer "
+    "site-navigation social-links social-share widget-area".split()
 )
 #: Elements that end when another of their kind begins beside them.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -46,40 +51,70 @@ SCOPES = frozenset("article section main div ul ol dl table td th body blockquot
 HEADINGS = {f"h{rank}": rank for rank in range(1, 7)}
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>])*)(?:>|$)", re.S)
-_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAME = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 class Node:
     """An element with the totals of its subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "rank", "articles", "out")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "rank", "articles", "mains", "plain", "comments", "out")
 
-    def __init__(self, tag: str, parent: Node | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, parent: Node | None, names: frozenset[str] = frozenset()):
+        self.tag, self.parent = tag, parent
+        self.out, self.comments = _surrounds(tag, names, parent), not names.isdisjoint(COMMENT_NAMES)
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
         #: Of the highest heading in it; 7 without any.
         self.rank = HEADINGS.get(tag, 7)
-        self.articles = int(tag == "article")
+        self.mains = int(tag == "main")
+        self.articles = self.mains or int(tag == "article")
+        self.plain = 0
 
 
-def _surrounds(tag: str, attributes: str, node: Node) -> bool:
+def _surrounds(tag: str, names: frozenset[str], node: Node | None) -> bool:
     if tag in AROUND or tag in RAW:
         return True
     if tag == "header":
         while node and node.tag not in ("article", "main"):
             node = node.parent
         return node is None
-    if tag in ("html", "body", "main", "article") or not attributes:
-        return False
-    names = " ".join(a or b or c for a, b, c in _NAME.findall(attributes)).lower()
-    return any(word in AROUND_NAMES for word in re.split(r"[^a-z]+", names))
+    return tag not in ("html", "body", "main", "article") and not names.isdisjoint(AROUND_NAMES)
+
+
+def _release(root: Node) -> None:
+    """Count every element's own text, and unmark surroundings that hold the page's.
+
+    Those hold a main, all articles of the page, or most of its text outside links.
+    Where other articles stand outside, that much text counts only with an article in
+    it. Readers' comments often outweigh a post and may be articles themselves, so
+    they need nine tenths of the text.
+    """
+    nodes = [root]
+    for node in nodes:
+        nodes.extend(part for part in node.parts if isinstance(part, Node))
+    for node in reversed(nodes):
+        node.chars = sum(len(" ".join(part.split())) for part in node.parts if isinstance(part, str))
+        node.plain = 0 if node.tag == "a" else node.plain + node.chars
+        if up := node.parent:
+            up.plain += node.plain
+            up.mains += node.mains
+            up.articles += 0 if node.comments else node.articles
+    for node in nodes:
+        if node.out and node.tag not in RAW:
+            most = 2 * node.plain > root.plain
+            if node.comments:
+                own = 10 * node.plain > 9 * root.plain
+            elif root.articles:
+                own = node.articles == root.articles or node.articles and most
+            else:
+                own = most
+            node.out = not (own or node.mains)
 
 
 def parse(page: str) -> Node:
     """The page's elements, with those that surround an article marked."""
-    root = node = Node("body", None, False)
+    root = node = Node("body", None)
     at = 0
     while match := _TAG.search(page, at):
         if match.start() > at:
@@ -103,7 +138,8 @@ def parse(page: str) -> Node:
                 up = up.parent
             if up is not root and up.tag in ends:
                 node = up.parent
-        child = Node(tag, node, node.out or _surrounds(tag, match[3], node))
+        names = " ".join(a or b or c for a, b, c in _NAME.findall(match[3])).lower() if match[3] else ""
+        child = Node(tag, node, frozenset(names.split()))
         node.parts.append(child)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
@@ -111,6 +147,7 @@ def parse(page: str) -> Node:
         elif tag not in VOID and not match[3].rstrip().endswith("/"):
             node = child
     node.parts.append(page[at:])
+    _release(root)
     return root
 
 
@@ -164,7 +201,6 @@ def article(root: Node) -> tuple[Node, float]:
     """The element that holds the article, and the least density from its core up to the body."""
     nodes = _order(root)
     for node in reversed(nodes):
-        node.chars += sum(len(" ".join(p.split())) for p in node.parts if isinstance(p, str))
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         if up := node.parent:
@@ -173,7 +209,6 @@ def article(root: Node) -> tuple[Node, float]:
             up.link_chars += node.link_chars
             up.link_tags += node.link_tags
             up.rank = min(up.rank, node.rank)
-            up.articles += node.articles
     share = root.link_chars / max(root.chars, 1)
     for node in reversed(nodes):
         node.density = _density(node.chars, node.tags, node.link_chars, node.link_tags, share)

@@ -25,6 +25,11 @@ PAGES = [
     (f"<body><article><h1>Title</h1>{SECTIONS}<p>End.</p></article><div>Owner of the site</div></body>", "\n\n".join(["Title", *SECTION_LINES, "End."])),
     (f"<div>Some site</div><div><div><h1>Title</h1></div><div>{SECTIONS}</div></div>", "\n\n".join(["Title", *SECTION_LINES])),
     (f"<main><article>{PARAGRAPHS}</article><div><article>{PARAGRAPHS}</article></div></main>", "\n\n".join([LONG] * 6)),
+    (f'<div class="content has-sidebar"><h1>Title</h1>{PARAGRAPHS}</div><div class="sidebar">Side</div>', "\n\n".join(["Title", *[LONG] * 3])),
+    (f'<form action="/"><div class="menu">Menu</div><div>{PARAGRAPHS}</div></form>', "\n\n".join([LONG] * 3)),
+    (f'<div class="widget"><article>{PARAGRAPHS}</article></div><aside>{PARAGRAPHS * 2}</aside>', "\n\n".join([LONG] * 3)),
+    (f'<div>{PARAGRAPHS}</div><ol class="comments"><li><article>{PARAGRAPHS * 2}</article></ol>', "\n\n".join([LONG] * 3)),
+    (f'<div class="banner"><main>{PARAGRAPHS}</main></div><footer>{PARAGRAPHS * 2}</footer>', "\n\n".join([LONG] * 3)),
     ("just text", "just text"),
     ("<p>unclosed <a href='x>'", "unclosed"),
     ("", ""),
