@@ -114,7 +114,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, content: str, size: int,
     """Lay one partition's documents end to end; keep back what doesn't fill a sequence yet."""
     base = TaskContext.get().partitionId() << 36
     doc, start, whole, ids = (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint32),)
-    length = np.zeros(0, np.int64)
+    length, unnamed = np.zeros(0, np.int64), np.zeros(0, bool)
     made = 0
 
     def pieces(last: bool) -> tuple[pa.RecordBatch, int, int]:
@@ -127,16 +127,18 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, content: str, size: int,
         lengths = np.diff(at, append=stop)
         data = pa.py_buffer(ids[:stop].astype("<u4").tobytes())
         bounds = pa.py_buffer((np.append(at, stop) * 4).astype(np.int32).tobytes())
-        columns = [doc[row], start[row] + at - (ends - length)[row], lengths, whole[row], base + made + seq, at - cuts[seq]]
+        columns = [start[row] + at - (ends - length)[row], lengths, whole[row], base + made + seq, at - cuts[seq]]
         binary = pa.Array.from_buffers(pa.binary(), len(at), [None, bounds, data])
         names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
-        return pa.RecordBatch.from_arrays([*(pa.array(c.astype(np.int64)) for c in columns), binary], names), int(stop), len(cuts) - 1
+        arrays = [pa.array(doc[row], mask=unnamed[row]), *(pa.array(c.astype(np.int64)) for c in columns), binary]
+        return pa.RecordBatch.from_arrays(arrays, names), int(stop), len(cuts) - 1
 
     for batch in slices(batches, "text"):
         got, count = encode(batch.column("text"), path, content)
         ends = np.cumsum(count)
         got = np.insert(got, ends, np.uint32(end_id))
-        doc = np.concatenate([doc, batch.column("doc_id").to_numpy()])
+        doc = np.concatenate([doc, batch.column("doc_id").fill_null(0).to_numpy()])
+        unnamed = np.concatenate([unnamed, batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)])
         start = np.concatenate([start, np.zeros(len(count), np.int64)])
         whole, length = np.concatenate([whole, count + 1]), np.concatenate([length, count + 1])
         ids = np.concatenate([ids, got])
@@ -148,6 +150,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, content: str, size: int,
         keep = ends > stop
         gone = np.maximum(stop - (ends - length), 0)[keep]
         doc, start, whole, length = doc[keep], start[keep] + gone, whole[keep], length[keep] - gone
+        unnamed = unnamed[keep]
         ids = ids[stop:]
     if len(ids):
         yield pieces(True)[0]
@@ -164,6 +167,7 @@ def pack_documents(
     sequence. Sequences hold ``size`` ids; only the last few of each task are
     shorter, with lengths that are powers of two. Copies share a place on the
     curve, where doc_id orders and splits them, and repeated rows are packed each.
+    Pieces of a row without a doc_id have none either.
     An empty table gives no rows. Sequence ids are unique but not consecutive.
     """
     ship_package(spark)
@@ -171,7 +175,7 @@ def pack_documents(
         content = file.read()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     keyed = texts.mapInArrow(_curve_keys, "doc_id bigint, text string, curve bigint")
-    spread = F.xxhash64("doc_id")
-    ordered = keyed.repartitionByRange("curve", spread).sortWithinPartitions("curve", spread)
+    keyed = keyed.withColumn("spread", F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id())))
+    ordered = keyed.repartitionByRange("curve", "spread").sortWithinPartitions("curve", "spread")
     pack = partial(_pack, path=os.path.basename(tokenizer_path), content=content, size=size, end_id=end_id)
     return ordered.mapInArrow(pack, T.StructType.fromDDL(PIECES))

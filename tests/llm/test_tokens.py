@@ -48,6 +48,12 @@ def test_packing_holds_every_id_once(spark, file, expected):
     assert packing.pack_documents(spark, table(spark).limit(0), file).count() == 0
 
 
+def test_packing_carries_missing_ids(spark, file):
+    docs = spark.createDataFrame([(1, "one"), (None, "two words"), (None, "three")], "doc_id long, text string")
+    out = packing.pack_documents(spark, docs, file, size=2).where("start = 0").collect()
+    assert sorted(r.doc_id or 0 for r in out) == [0, 0, 1]
+
+
 def test_hilbert_neighbours_are_one_step_apart():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     order = np.argsort(packing.hilbert_key(grid, bits=3))
