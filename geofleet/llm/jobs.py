@@ -25,7 +25,7 @@ def pack_by_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_rule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's rule counts and whether it is kept."""
-    judged = quality_rules.apply_rules(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    judged = quality_rules.apply_rules(read_table(spark, tables_dir, "documents"))
     return judged.select("doc_id", "quality.*")
 
 

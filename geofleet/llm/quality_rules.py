@@ -21,6 +21,12 @@ STOP_WORDS = (
     "al como con del el ella en era es esta los las lo más muy no o para pero por se ser sin su sus una y"
 ).split()
 
+#: How the languages of those words are named in a column ``lang``, and what stands there for an unknown one.
+LISTED = "en eng english fr fra fre french de deu ger german es spa spanish".split()
+UNKNOWN = ["", "und", "unk", "unknown", "mul", "zxx", "xx"]
+#: What isn't a letter, and the letters that those languages use.
+_LISTED_LETTERS = r"[\P{L}A-Za-zªºÀÂÄÆÇÈÉÊËÎÏÔŒÖÙÛÜŸẞÑÁÍÓÚàâäæçèéêëîïôœöùûüÿßñáíóú]+"
+
 #: Characters that mark code, markup and table debris.
 SYMBOLS = "#*$%&|<>"
 _BLANKS = r"[\x20\x09-\x0D]+"
@@ -87,6 +93,16 @@ def measures(text: Column) -> Column:
     return bind(F.array_remove(F.split(text, _BLANKS), ""), of_words)
 
 
+def _other_language(text: Column, word_chars: Column, lang: Column | None) -> Column:
+    """True if the text's language has no stop words here, by its name or by one letter in a hundred."""
+    letters = F.length(F.regexp_replace(text, _LISTED_LETTERS, ""))
+    other = F.coalesce(100 * letters >= F.greatest(word_chars, F.lit(1)), F.lit(False))
+    if lang is None:
+        return other
+    name = F.lower(F.trim(F.regexp_extract(F.coalesce(lang.cast("string"), F.lit("")), r"^[^-_]*", 0)))
+    return ~name.isin(LISTED + UNKNOWN) | other
+
+
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """``docs`` with the struct ``quality``: the counts, ``base_failed``, and ``kept``.
 
@@ -94,8 +110,15 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int
     more than ``max_repeat_percent`` of their words in repeated windows; the rest
     is kept if it is within every rule. All rows and columns stay; a column
     named ``quality`` is replaced. Null and empty texts fail.
+
+    The stop-word rule holds only for texts in a language with stop words in the list.
+    A column ``lang`` tells the language, as a code or an English name; letters that
+    the listed languages don't use tell it too. Without ``lang``, other languages
+    in the same letters, such as Finnish, can't be told from text without sense.
     """
 
+    lang = F.col("lang") if "lang" in docs.columns else None
+
     def judge(q: Column) -> Column:
         words, lines = F.greatest(q["n_words"], F.lit(1)), F.greatest(q["n_lines"], F.lit(1))
         value = {
@@ -107,10 +130,14 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int
         failed = (q["n_words"] < min_words) | (100 * q["n_repeat_words"] > max_repeat_percent * q["n_words"])
         within = F.lit(True)
         for rule in rules:
+            held = F.lit(True)
             if rule.low is not None:
-                within &= value[rule.measure] >= rule.low
+                held &= value[rule.measure] >= rule.low
             if rule.high is not None:
-                within &= value[rule.measure] <= rule.high
+                held &= value[rule.measure] <= rule.high
+            if rule.measure == "stop_word_ratio":
+                held |= _other_language(F.col("text"), q["word_chars"], lang)
+            within &= held
         return q.withField("base_failed", failed).withField("kept", ~failed & within)
 
     # Bound, so that a filter on the verdict doesn't count everything once for each rule.

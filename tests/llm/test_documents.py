@@ -29,6 +29,21 @@ def test_rule_counts_against_plain_python(spark):
     assert not quality_rules.apply_rules(junk).first()["quality"]["kept"]
 
 
+def test_stop_words_are_asked_of_listed_languages_only(spark):
+    """Made-up texts of words in no order."""
+
+    def text(words: str) -> str:
+        return " ".join(f"{word}{i}" for i in range(12) for word in words.split())
+
+    russian, greek, finnish = text("река и свет под старым мостом"), text("το ποτάμι και φως κάτω από"), text("joki valo vanha silta talvi metsä")
+    rows = [(1, russian, None), (2, greek, "el"), (3, finnish, "fi-FI"), (4, finnish, "en"), (5, finnish, None), (6, russian, "en")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    kept = quality_rules.apply_rules(docs).where("quality.kept").select("doc_id").collect()
+    assert {r.doc_id for r in kept} == {1, 2, 3, 6}
+    kept = quality_rules.apply_rules(docs.drop("lang")).where("quality.kept").select("doc_id").collect()
+    assert {r.doc_id for r in kept} == {1, 2, 6}
+
+
 @pytest.mark.parametrize("batches", [1, 5])
 def test_shared_lines(spark, batches):
     def key(line):
