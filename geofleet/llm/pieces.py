@@ -66,7 +66,7 @@ def _encode(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.Re
 
 def _decode(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
     model = _model(content)
-    for batch in batches:
+    for batch in slices(batches, "ids"):
         texts = model.decode([np.frombuffer(x or b"", "<u4").tolist() for x in batch.column("ids").to_pylist()], num_threads=1)
         rest = batch.drop_columns(["ids"])
         yield rest.append_column("text", pa.array(texts, pa.string()))
