@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofleet.llm import jaccard_join, license_scan, line_runs, main_text, packing, passage_classifier, pieces, quality_rules, training_order, vector_join
+from geofleet.llm import (
+    importance, jaccard_join, license_scan, line_runs, main_text, packing, passage_classifier, pieces, quality_rules, sharded_kmeans,
+    training_order, vector_join, word_languages,
+)
 from geofleet.sources.tables import read_table
 
 
@@ -49,9 +52,9 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """True for the quarter of documents that no model learns from."""
-    return F.crc32(F.encode(F.col(doc_id).cast("string"), "UTF-8")) % 4 == 2
+def held_out(parts: int = 4, part: int = 2) -> Column:
+    """True for the part of the documents that no model learns from."""
+    return F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8")) % parts == part
 
 
 def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +100,22 @@ def training_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as shards in training order and list every sequence's place in them."""
     docs = read_table(spark, tables_dir, "documents")
     return training_order.write_training_order(spark, docs, tokenizer_file("byte_bpe_50k.json"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every 64-part vector's cluster after ten exact k-means rounds, with its distance and the cluster's."""
+    return sharded_kmeans.cluster_vectors(spark, read_table(spark, tables_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learnt from two thirds of the labelled texts; the rest is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    out = held_out(3, 1)
+    model = word_languages.fit(*word_languages.training_sample(docs.where(~out)))
+    return word_languages.label_languages(spark, docs, model).select("doc_id", out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the twentieth that is drawn by it."""
+    weighted = importance.importance_weights(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return importance.draw_documents(spark, weighted).select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long"))
