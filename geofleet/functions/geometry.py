@@ -61,73 +61,19 @@ def _crosses_ray(e: Column, x: Column, y: Column) -> Column:
     )
 
 
-def in_box(x: Column, y: Column, fence: Column) -> Column:
-    """Strict bounding-box test. Points on the box edge cannot be strictly inside.
+def odd_crossings(edges: Column, x: Column, y: Column, beyond: Column) -> Column:
+    """True when an eastward ray from (x, y) crosses an odd number of edges and the point is on none.
 
-    Both sides of each axis are compared, so NaN (which Spark orders above
-    every number) fails the test.
+    ``beyond`` counts crossings known without a test. Each edge is visited once, with a
+    counter that turns negative as soon as the point lies on an edge.
     """
-    return (
-        (x > fence["min_lon"])
-        & (x < fence["max_lon"])
-        & (y > fence["min_lat"])
-        & (y < fence["max_lat"])
-    )
-
-
-def band_count(edges: Column) -> Column:
-    """Horizontal bands of a ring's edge index: about eight edges per band, 1 to 128 bands."""
-    return F.least(F.lit(128), F.greatest(F.lit(1), (edges / 8).cast("int")))
-
-
-def edge_bands(edge_list: Column, min_lat: Column, max_lat: Column, nbands: Column) -> Column:
-    """The ring's edges split into ``nbands`` horizontal bands of its bounding box.
-
-    Band b covers latitudes [min_lat + b*h, min_lat + (b+1)*h]; an edge is kept
-    in every band its latitude range overlaps, with a small margin so rounding
-    in the point's band index can never drop an edge the point needs. Extra
-    edges in a band do not change the result, since every edge test is exact.
-    """
-    h = band_height(min_lat, max_lat, nbands)
-    margin = h * F.lit(1e-9)
-    return F.transform(
-        F.sequence(F.lit(0), nbands - 1),
-        lambda b: F.filter(
-            edge_list,
-            lambda e: (F.least(e["y1"], e["y2"]) <= min_lat + (b + 1) * h + margin)
-            & (F.greatest(e["y1"], e["y2"]) >= min_lat + b * h - margin),
-        ),
-    )
-
-
-def band_height(min_lat: Column, max_lat: Column, nbands: Column) -> Column:
-    span = max_lat - min_lat
-    return F.when(span > 0, span / nbands).otherwise(F.lit(1.0))
-
-
-def _band_of(y: Column, fence: Column) -> Column:
-    b = F.floor((y - fence["min_lat"]) / fence["band_h"]).cast("int")
-    return F.least(fence["nbands"] - 1, F.greatest(F.lit(0), b)) + 1
-
-
-def strictly_inside(x: Column, y: Column, fence: Column) -> Column:
-    """True when point (x, y) lies strictly inside the prepared fence.
-
-    ``fence`` is a struct with the bounding box and the banded edge index (see
-    ``geofleet.operators.geofence.prepare_fences``). The box test runs first;
-    then only the edges of the point's latitude band are visited, once, with a
-    counter that turns negative as soon as the point lies on an edge. A null
-    coordinate gives false.
-    """
-    edges = F.element_at(fence["bands"], _band_of(y, fence))
     count = F.aggregate(
         edges,
-        F.lit(0),
+        beyond,
         lambda acc, e: F.when(acc < 0, acc)
         .when(_on_edge(e, x, y), F.lit(-1))
         .when(_crosses_ray(e, x, y), acc + 1)
         .otherwise(acc),
     )
-    # An on-edge point leaves -1, and -1 % 2 is -1, so one test covers both cases
-    # and the edge scan is evaluated once.
-    return F.when(in_box(x, y, fence), count % 2 == 1).otherwise(F.lit(False))
+    # An on-edge point leaves -1, and -1 % 2 is -1, so one test covers both cases.
+    return count % 2 == 1

@@ -92,13 +92,20 @@ def parse_json_array(text: Column, schema: T.ArrayType) -> Column:
     An element that isn't an object is null and keeps its place.
     """
     whole = F.startswith(_trimmed(text), F.lit("[")) & _is_array_text(text)
-    each = F.transform(
+    # Reached only when some element isn't an object. A text that looks like one is a text.
+    each = F.zip_with(
         F.from_json(text, "array<string>", _STRICT),
-        lambda e: F.when(F.startswith(_trimmed(e), F.lit("{")), F.from_json(e, schema.elementType, _STRICT)),
+        json_elements(text),
+        lambda e, v: F.when(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.from_json(e, schema.elementType, _STRICT)),
     )
     return F.when(whole, F.coalesce(F.from_json(text, schema, _STRICT), each))
 
 
+def json_elements(text: Column) -> Column:
+    """The elements of a JSON array with the type each one has in the text; a bare NaN is a number."""
+    return F.from_json(text, "array<variant>", _STRICT)
+
+
 def _is_array_text(text: Column) -> Column:
     """True when nothing but white space follows the array that the text begins with."""
     boxed = F.from_json(

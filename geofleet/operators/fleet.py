@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geofleet.functions import geometry as G
 from geofleet.functions.times import utc_date, utc_hour
+from geofleet.operators.cover import with_fences
+from geofleet.operators.geofence import CatalogSnapshot
 
 STATE_FIELDS = ("latitude", "longitude", "speed", "bearing", "timestamp")
 
@@ -102,9 +103,6 @@ def track_lines(located_reports: DataFrame) -> DataFrame:
     )
 
 
-def zones_of(lat: Column, lon: Column, snapshot) -> Column:
-    """Ascending fence_ords whose rings strictly contain the point; empty for a null point."""
-    ords = F.transform(
-        F.filter(snapshot.fences, lambda f: G.strictly_inside(lon, lat, f)), lambda f: f["fence_ord"]
-    )
-    return F.coalesce(F.array_sort(ords), F.array().cast("array<int>"))
+def with_current_zones(state: DataFrame, catalog: CatalogSnapshot) -> DataFrame:
+    """Add ``zones``: the ascending fence_ords whose rings strictly contain the position; empty for a null one."""
+    return with_fences(state, catalog.cover, name="_inside").withColumn("zones", F.col("_inside.fence_ord")).drop("_inside")

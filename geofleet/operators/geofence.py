@@ -1,17 +1,15 @@
 """Fences: prepare the catalog, test positions against it, encode the results.
 
-Two shapes of output exist:
+Positions find their fences through the catalog's cover (``geofleet.operators.cover``), by
+one path for catalogs of any size. Two shapes of output follow from that:
 
 * dense, one result per position and fence (``annotate``, ``membership``), as the
-  processor publishes it. Its size is positions times fences by definition, so
-  it is only offered for catalogs under a checked bound. The catalog is read
-  once when the query is built and carried in the plan as a constant array;
-  positions are never shuffled or joined, which also makes the catalog a fixed
-  snapshot for the life of a streaming query.
-* sparse, only the (position, fence) pairs where the position is inside
-  (``inside_pairs``). Small catalogs are broadcast after a size check; large
-  ones go through an equi-join on grid cells, so no position is tested against
-  fences far away from it.
+  processor publishes it;
+* sparse, only the (position, fence) pairs where the position is inside (``inside_pairs``).
+
+Every dense result repeats the ids and names of all fences, so these are carried in the
+plan as constant arrays. A catalog is captured once, before a query starts, and stays as it
+was for the life of a streaming query.
 """
 
 from __future__ import annotations
@@ -19,65 +17,59 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geofleet import schemas
 from geofleet.functions import geometry as G
-
-# Largest catalog carried inside a plan as a constant, by fences and by ring points.
-MAX_SNAPSHOT_FENCES = 20_000
-MAX_SNAPSHOT_POINTS = 400_000
-# Largest catalog broadcast to every task for the sparse join.
-MAX_BROADCAST_FENCES = 100_000
-# Catalogs up to this many fences test each point against every bounding box;
-# larger ones use the grid join.
-MAX_BOX_SCAN_FENCES = 256
+from geofleet.operators.cover import FenceCover, cover_fences, with_fences
 
 _RESULT_ARRAY = T.ArrayType(schemas.RESULT_ELEMENT)
+_FENCE_NAMES = T.ArrayType(
+    T.StructType([T.StructField("fence_ord", T.IntegerType()), T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
+)
 
 
 class CatalogError(ValueError):
     """A fence catalog that cannot be used: missing ids or names, or degenerate rings."""
 
 
-class CatalogTooLarge(CatalogError):
-    """A catalog above the bound for carrying it inside a plan; use the grid join."""
+def _is_bad(coords: Column) -> Column:
+    """True for a fence without an id, a name or three distinct points."""
+    return (
+        F.col("id").isNull()
+        | F.col("name").isNull()
+        | coords.isNull()
+        | (F.size(F.array_distinct(coords)) < 3)
+        | F.exists(coords, lambda p: (F.size(p) != 2) | p[0].isNull() | p[1].isNull())
+    )
+
+
+def _place_column(fences: DataFrame) -> str:
+    return "fence_ord" if "fence_ord" in fences.columns else "file_pos"
 
 
 def prepare_fences(fences: DataFrame, validate: bool = True) -> DataFrame:
-    """Catalog rows -> fences ready for containment tests.
+    """Catalog rows -> closed rings with their edges and bounding boxes.
 
     Input columns: file_pos (or fence_ord), id, name, coordinates. Output:
-    fence_ord, id, name, ring (closed), edges (edge count), edge_list, the
-    bounding box min_lon, max_lon, min_lat, max_lat, and the edge index by
-    latitude band (nbands, band_h, bands). With ``validate`` the job
-    fails on a ring with fewer than three distinct points or a missing id or
-    name; the check runs on the executors as part of the plan.
+    fence_ord, id, name, ring (closed), the bounding box min_lon, max_lon, min_lat,
+    max_lat, edges (edge count) and edge_list. With ``validate`` the job fails on a
+    ring with fewer than three distinct points or a missing id or name; the check
+    runs on the executors as part of the plan.
     """
-    ord_col = "fence_ord" if "fence_ord" in fences.columns else "file_pos"
+    place = _place_column(fences)
     coords = F.col("coordinates")
     ring = G.close_ring(coords)
     if validate:
-        bad = (
-            F.col("id").isNull()
-            | F.col("name").isNull()
-            | coords.isNull()
-            | (F.size(F.array_distinct(coords)) < 3)
-            | F.exists(coords, lambda p: (F.size(p) != 2) | p[0].isNull() | p[1].isNull())
-        )
-        ring = F.when(
-            bad,
-            F.raise_error(
-                F.concat(F.lit("invalid fence at position "), F.col(ord_col).cast("string"))
-            ).cast(schemas.RING),
-        ).otherwise(ring)
+        message = F.concat(F.lit("invalid fence at position "), F.col(place).cast("string"))
+        ring = F.when(_is_bad(coords), F.raise_error(message).cast(schemas.RING)).otherwise(ring)
     xs = F.transform(coords, lambda p: p[0])
     ys = F.transform(coords, lambda p: p[1])
     return (
         fences.select(
-            F.col(ord_col).cast("int").alias("fence_ord"),
+            F.col(place).cast("int").alias("fence_ord"),
             "id",
             "name",
             ring.alias("ring"),
@@ -88,12 +80,6 @@ def prepare_fences(fences: DataFrame, validate: bool = True) -> DataFrame:
         )
         .withColumn("edges", (F.size("ring") - 1).cast("int"))
         .withColumn("edge_list", G.ring_edges(F.col("ring")))
-        .withColumn("nbands", G.band_count(F.col("edges")))
-        .withColumn("band_h", G.band_height(F.col("min_lat"), F.col("max_lat"), F.col("nbands")))
-        .withColumn(
-            "bands",
-            G.edge_bands(F.col("edge_list"), F.col("min_lat"), F.col("max_lat"), F.col("nbands")),
-        )
     )
 
 
@@ -103,177 +89,94 @@ def geofence_prepare(fences: DataFrame) -> DataFrame:
     )
 
 
-def fence_struct(prefix: str = "") -> Column:
-    """The prepared-fence struct used by the containment expression."""
-    def c(name: str) -> Column:
-        return F.col(prefix + name)
-
-    return F.struct(
-        c("fence_ord").alias("fence_ord"),
-        c("id").alias("id"),
-        c("name").alias("name"),
-        c("min_lon").alias("min_lon"),
-        c("max_lon").alias("max_lon"),
-        c("min_lat").alias("min_lat"),
-        c("max_lat").alias("max_lat"),
-        c("nbands").alias("nbands"),
-        c("band_h").alias("band_h"),
-        c("bands").alias("bands"),
-    )
-
-
 @dataclass(frozen=True)
 class CatalogSnapshot:
-    """A bounded catalog captured when a query is built.
+    """A catalog as it was when a query was built: its cover, and (fence_ord, id, name) in catalog order."""
 
-    ``fences`` is a constant array column of prepared fences in catalog order;
-    ``count`` is the number of fences and ``names`` their (fence_ord, id, name).
-    """
-
-    fences: Column
-    count: int
+    cover: FenceCover
     names: tuple
 
-    def frame(self, spark) -> DataFrame:
+    @property
+    def count(self) -> int:
+        return len(self.names)
+
+    def listing(self) -> Column:
+        """The fences' (fence_ord, id, name) as a constant array."""
+        # Parsing a literal is folded into a constant by the optimizer.
+        rows = [{"fence_ord": place, "id": fence_id, "name": name} for place, fence_id, name in self.names]
+        return F.from_json(F.lit(json.dumps(rows)), _FENCE_NAMES)
+
+    def frame(self, spark: SparkSession) -> DataFrame:
         """The snapshot as a small local DataFrame (fence_ord, geofence_id, geofence_name)."""
         schema = "fence_ord int, geofence_id string, geofence_name string"
         return spark.createDataFrame(list(self.names), schema)
 
 
 def snapshot_catalog(fences: DataFrame, on_error: str = "raise") -> CatalogSnapshot:
-    """Validate and capture a catalog for the dense operators.
+    """Validate and capture a catalog.
 
-    At most MAX_SNAPSHOT_FENCES + 1 rows are fetched, so an oversized catalog is
-    detected without reading it whole; such catalogs must use ``inside_pairs``.
     Raises CatalogError on missing ids or names or on degenerate rings; with
     ``on_error="empty"`` a bad catalog is replaced by an empty one instead, so
-    every position gets an empty result array.
+    every position gets an empty result array. Only ids and names reach the
+    driver; rings go into the stored cover.
     """
     if on_error not in ("raise", "empty"):
         raise ValueError("on_error must be 'raise' or 'empty'")
-    try:
-        return _snapshot(fences)
-    except CatalogTooLarge:
-        raise
-    except CatalogError:
-        if on_error == "raise":
-            raise
-        empty = F.from_json(F.lit("[]"), T.ArrayType(schemas.PREPARED_FENCE))
-        return CatalogSnapshot(fences=empty, count=0, names=())
-
-
-def _snapshot(fences: DataFrame) -> CatalogSnapshot:
-    prepared = prepare_fences(fences, validate=False)
-    rows = (
-        prepared.select(
-            "fence_ord", "id", "name", "ring", "min_lon", "max_lon", "min_lat", "max_lat",
-            "nbands", "band_h", "bands",
-        )
-        .limit(MAX_SNAPSHOT_FENCES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_SNAPSHOT_FENCES:
-        raise CatalogTooLarge(
-            f"catalog has more than {MAX_SNAPSHOT_FENCES} fences; use the sparse inside_pairs join"
-        )
-    rows = sorted(rows, key=lambda r: r["fence_ord"])
-    points = 0
-    items = []
-    for r in rows:
-        ring = r["ring"]
-        if r["id"] is None or r["name"] is None:
-            raise CatalogError(f"fence at position {r['fence_ord']} lacks an id or a name")
-        if ring is None or any(
-            p is None or len(p) != 2 or p[0] is None or p[1] is None for p in ring
-        ) or len({tuple(p) for p in ring}) < 3:
-            raise CatalogError(f"fence {r['id']!r} needs at least three distinct points")
-        points += sum(len(b) for b in r["bands"])
-        item = r.asDict(recursive=True)
-        del item["ring"]
-        items.append(item)
-    if points > MAX_SNAPSHOT_POINTS:
-        raise CatalogTooLarge(
-            f"catalog has more than {MAX_SNAPSHOT_POINTS} indexed edges; use the sparse inside_pairs join"
-        )
-    # Parsing a literal is folded into a constant by the optimizer: the catalog
-    # travels with the plan and is not re-read per row or per micro-batch.
-    text = json.dumps(items, allow_nan=True)
-    fences_col = F.from_json(F.lit(text), T.ArrayType(schemas.PREPARED_FENCE))
-    names = tuple((r["fence_ord"], r["id"], r["name"]) for r in rows)
-    return CatalogSnapshot(fences=fences_col, count=len(rows), names=names)
-
-
-def result_array(snapshot: CatalogSnapshot, vehicle_id: Column, lat: Column, lon: Column) -> Column:
+    place = _place_column(fences)
+    bad = F.coalesce(_is_bad(F.col("coordinates")), F.lit(True))
+    rows = fences.select(F.col(place).cast("int").alias("fence_ord"), "id", "name", bad.alias("bad")).orderBy("fence_ord").collect()
+    wrong = [row["fence_ord"] for row in rows if row["bad"]]
+    if wrong and on_error == "raise":
+        raise CatalogError(f"fence at position {wrong[0]} needs an id, a name and at least three distinct points")
+    if wrong:
+        fences, rows = fences.limit(0), []
+    cover = cover_fences(prepare_fences(fences, validate=False).select("fence_ord", "id", "name", "ring"))
+    return CatalogSnapshot(cover=cover, names=tuple((r["fence_ord"], r["id"], r["name"]) for r in rows))
+
+
+def result_array(listing: Column, inside: Column, vehicle_id: Column, lat: Column, lon: Column) -> Column:
     """Per-fence results of one position, in catalog order; empty when a coordinate is null.
 
-    Only the inside flags need a per-fence lambda; the ids and names are
-    constant arrays and the position's own fields are repeated, and the
-    elements are assembled with ``arrays_zip``, which is compiled code.
+    ``listing`` is the catalog's (fence_ord, id, name) array, ``inside`` the fences that
+    contain the position. The position's own fields are repeated, and the elements are
+    assembled with ``arrays_zip``, which is compiled code.
     """
-    located = lat.isNotNull() & lon.isNotNull()
-    n = snapshot.count
-    flags = F.transform(snapshot.fences, lambda f: G.strictly_inside(lon, lat, f))
-    ids = F.array(*[F.lit(fid) for _, fid, _ in snapshot.names]).cast("array<string>")
-    names = F.array(*[F.lit(name) for _, _, name in snapshot.names]).cast("array<string>")
+    ords = inside["fence_ord"]
     zipped = F.arrays_zip(
-        ids,
-        names,
-        F.array_repeat(vehicle_id.cast("string"), n),
-        F.array_repeat(lat.cast("double"), n),
-        F.array_repeat(lon.cast("double"), n),
-        flags,
+        listing["id"],
+        listing["name"],
+        F.array_repeat(vehicle_id.cast("string"), F.size(listing)),
+        F.array_repeat(lat.cast("double"), F.size(listing)),
+        F.array_repeat(lon.cast("double"), F.size(listing)),
+        F.transform(listing["fence_ord"], lambda place: F.array_contains(ords, place)),
     ).cast(_RESULT_ARRAY)
-    return F.when(located, zipped).otherwise(F.array().cast(_RESULT_ARRAY))
-
-
-def inside_ords(snapshot: CatalogSnapshot, lat: Column, lon: Column) -> Column:
-    """Ascending fence_ords of the snapshot's fences strictly containing the point."""
-    return F.transform(
-        F.filter(snapshot.fences, lambda f: G.strictly_inside(lon, lat, f)), lambda f: f["fence_ord"]
-    )
+    return F.when(lat.isNotNull() & lon.isNotNull(), zipped).otherwise(F.array().cast(_RESULT_ARRAY))
 
 
 def annotate(flat: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     """Flat positions -> the same rows plus ``geofence_results`` in catalog order."""
-    return flat.withColumn(
-        "geofence_results",
-        result_array(snapshot, F.col("vehicle_id"), F.col("latitude"), F.col("longitude")),
-    )
+    results = result_array(snapshot.listing(), F.col("_inside"), F.col("vehicle_id"), F.col("latitude"), F.col("longitude"))
+    return with_fences(flat, snapshot.cover, name="_inside").withColumn("geofence_results", results).drop("_inside")
 
 
 def membership(flat: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
-    """One row per located position and fence with the six result fields.
-
-    The per-fence inside flags are exploded with their position; fence_ord,
-    id and name come from constant arrays indexed by that position.
-    """
+    """One row per located position and fence with the six result fields."""
     located = flat.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    lat, lon = F.col("latitude"), F.col("longitude")
-    flags = F.transform(snapshot.fences, lambda f: G.strictly_inside(lon, lat, f))
-    ords = F.array(*[F.lit(o) for o, _, _ in snapshot.names]).cast("array<int>")
-    ids = F.array(*[F.lit(fid) for _, fid, _ in snapshot.names]).cast("array<string>")
-    names = F.array(*[F.lit(name) for _, _, name in snapshot.names]).cast("array<string>")
-    exploded = located.select(
-        "partition",
-        "offset",
-        "processing_timestamp",
-        "vehicle_id",
-        "latitude",
-        "longitude",
-        F.posexplode(flags).alias("_i", "is_inside"),
+    each = with_fences(located, snapshot.cover, name="_inside").select(
+        "partition", "offset", "processing_timestamp", "vehicle_id", "latitude", "longitude",
+        F.col("_inside.fence_ord").alias("_ords"), F.explode(snapshot.listing()).alias("_fence"),
     )
-    at = F.col("_i") + 1
-    return exploded.select(
+    return each.select(
         "partition",
         "offset",
-        F.element_at(ords, at).alias("fence_ord"),
+        F.col("_fence.fence_ord").alias("fence_ord"),
         "processing_timestamp",
-        F.element_at(ids, at).alias("geofence_id"),
-        F.element_at(names, at).alias("geofence_name"),
+        F.col("_fence.id").alias("geofence_id"),
+        F.col("_fence.name").alias("geofence_name"),
         "vehicle_id",
         "latitude",
         "longitude",
-        "is_inside",
+        F.array_contains("_ords", F.col("_fence.fence_ord")).alias("is_inside"),
     )
 
 
@@ -306,128 +209,20 @@ def result_records(encoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------------------
-# Sparse pairs
-
-
-def _box_scan_pairs(points: DataFrame, prepared: DataFrame, x: str, y: str) -> DataFrame:
-    fences = prepared.select(fence_struct().alias("_f"))
-    cond = G.in_box(F.col(x), F.col(y), F.col("_f")) & G.strictly_inside(
-        F.col(x), F.col(y), F.col("_f")
-    )
-    return points.join(F.broadcast(fences), cond, "inner")
-
-
-def _grid_level(span: Column) -> Column:
-    # Smallest power-of-two cell size (degrees) at least as large as the span,
-    # so a fence box covers at most 2 x 2 cells at its level.
-    return F.greatest(F.lit(-30), F.ceil(F.log2(F.greatest(span, F.lit(2.0**-30))))).cast("int")
-
-
-def _grid_pairs(points: DataFrame, prepared: DataFrame, x: str, y: str, broadcast: bool) -> DataFrame:
-    fences = prepared.select(
-        fence_struct().alias("_f"),
-        _grid_level(
-            F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
-        ).alias("_level"),
-    )
-    size = F.pow(F.lit(2.0), F.col("_level"))
-    cells = fences.select(
-        "_f",
-        "_level",
-        F.explode(
-            F.sequence(F.floor(F.col("_f.min_lon") / size), F.floor(F.col("_f.max_lon") / size))
-        ).alias("_cx"),
-        F.sequence(F.floor(F.col("_f.min_lat") / size), F.floor(F.col("_f.max_lat") / size)).alias(
-            "_cys"
-        ),
-    ).select("_f", "_level", "_cx", F.explode("_cys").alias("_cy"))
-    # The distinct levels are few (one per power of two of fence size), so each
-    # point is looked up once per level that actually occurs.
-    levels = sorted(r[0] for r in fences.select("_level").distinct().collect())
-    # Cell numbers are longs; beyond a billion degrees a point is inside no
-    # fence anyway, and skipping it keeps the division from overflowing.
-    finite = (
-        F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(x) & ~F.isnan(y)
-        & (F.abs(x) <= F.lit(1e9)) & (F.abs(y) <= F.lit(1e9))
-    )
-    level_arr = F.array(*[F.lit(v) for v in levels]) if levels else F.array().cast("array<int>")
-    keyed = (
-        points.where(finite)
-        .withColumn("_level", F.explode(level_arr))
-        .withColumn("_cx", F.floor(F.col(x) / F.pow(F.lit(2.0), F.col("_level"))))
-        .withColumn("_cy", F.floor(F.col(y) / F.pow(F.lit(2.0), F.col("_level"))))
-    )
-    right = F.broadcast(cells) if broadcast else cells
-    joined = keyed.join(right, ["_level", "_cx", "_cy"], "inner")
-    return joined.where(G.strictly_inside(F.col(x), F.col(y), F.col("_f"))).drop(
-        "_level", "_cx", "_cy"
-    )
-
-
-def inside_pairs(
-    points: DataFrame,
-    fences: DataFrame,
-    x: str = "longitude",
-    y: str = "latitude",
-    strategy: str = "auto",
-) -> DataFrame:
+def inside_pairs(points: DataFrame, catalog: CatalogSnapshot, x: str = "longitude", y: str = "latitude") -> DataFrame:
     """Spatial join: the points with every fence that strictly contains them.
 
-    Returns the point columns plus ``fence_ord``, ``geofence_id`` and
-    ``geofence_name``. ``strategy`` is ``box`` (broadcast the catalog and test
-    each point against every bounding box), ``grid`` (equi-join on grid cells;
-    the cell table is broadcast when the catalog is under a checked bound and
-    shuffled otherwise, with AQE splitting hot cells) or ``auto``, which picks by
-    catalog size.
+    Returns the point columns plus ``fence_ord``, ``geofence_id`` and ``geofence_name``.
     """
-    prepared = prepare_fences(fences)
-    if strategy == "auto":
-        n = prepared.limit(MAX_BROADCAST_FENCES + 1).count()
-        strategy = "box" if n <= MAX_BOX_SCAN_FENCES else "grid"
-        broadcast = n <= MAX_BROADCAST_FENCES
-    elif strategy == "grid":
-        broadcast = prepared.limit(MAX_BROADCAST_FENCES + 1).count() <= MAX_BROADCAST_FENCES
-    elif strategy == "box":
-        if prepared.limit(MAX_BROADCAST_FENCES + 1).count() > MAX_BROADCAST_FENCES:
-            raise CatalogError("catalog too large to broadcast; use strategy='grid'")
-        broadcast = True
-    else:
-        raise ValueError(f"unknown strategy {strategy!r}")
-    if strategy == "box":
-        joined = _box_scan_pairs(points, prepared, x, y)
-    else:
-        joined = _grid_pairs(points, prepared, x, y, broadcast)
-    return joined.withColumn("fence_ord", F.col("_f.fence_ord")).withColumn(
-        "geofence_id", F.col("_f.id")
-    ).withColumn("geofence_name", F.col("_f.name")).drop("_f")
-
-
-def snapshot_pairs(points: DataFrame, snapshot: CatalogSnapshot, x: str = "longitude",
-                   y: str = "latitude") -> DataFrame:
-    """Inside pairs against a captured catalog, without any join; works on streams."""
-    inside = F.filter(snapshot.fences, lambda f: G.strictly_inside(F.col(x), F.col(y), f))
-    return (
-        points.withColumn("_f", F.explode(inside))
-        .withColumn("fence_ord", F.col("_f.fence_ord"))
-        .withColumn("geofence_id", F.col("_f.id"))
-        .withColumn("geofence_name", F.col("_f.name"))
-        .drop("_f")
+    pairs = with_fences(points, catalog.cover, x, y, "_inside").select(*points.columns, F.explode("_inside").alias("_fence"))
+    return pairs.select(
+        *points.columns,
+        F.col("_fence.fence_ord").alias("fence_ord"),
+        F.col("_fence.id").alias("geofence_id"),
+        F.col("_fence.name").alias("geofence_name"),
     )
 
 
-
-def pairs_against(points: DataFrame, catalog, x: str = "longitude", y: str = "latitude") -> DataFrame:
-    """Inside pairs against a captured catalog, or against a fence table of any size.
-
-    ``catalog`` is a CatalogSnapshot (joined as a plan constant) or a fence
-    DataFrame (joined with ``inside_pairs``, which picks the strategy by size).
-    """
-    if isinstance(catalog, CatalogSnapshot):
-        return snapshot_pairs(points, catalog, x, y)
-    return inside_pairs(points, catalog, x, y)
-
-
 def geometry_report(fences: DataFrame) -> DataFrame:
     """Per fence: point count, whether the ring was closed as written, orientation,
     planar area (square degrees, shoelace formula) and bounding box.

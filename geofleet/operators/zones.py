@@ -15,45 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geofleet.functions import geometry as G
 from geofleet.functions.times import utc_date
 from geofleet.operators import fleet, sequence
-from geofleet.operators.geofence import CatalogSnapshot, pairs_against
+from geofleet.operators.cover import with_fences
+from geofleet.operators.geofence import CatalogSnapshot, inside_pairs
 
 ORDER = ["timestamp", "partition", "offset"]
 _ZONE = T.ArrayType(T.StructType([T.StructField("fence_ord", T.IntegerType()),
                                   T.StructField("geofence_id", T.StringType())]))
 
 
-def with_zone_set(reports: DataFrame, catalog) -> DataFrame:
-    """Add ``zones``: the (fence_ord, geofence_id) of every fence containing the report, ascending.
-
-    With a CatalogSnapshot the set is one expression per row. With a fence
-    table (a catalog too large to capture) the reports are joined to the
-    fences on grid cells and the pairs are regrouped per record (partition,
-    offset); copies of a record share its set.
-    """
-    lat, lon = F.col("latitude"), F.col("longitude")
-    if isinstance(catalog, CatalogSnapshot):
-        zones = F.transform(
-            F.filter(catalog.fences, lambda f: G.strictly_inside(lon, lat, f)),
-            lambda f: F.struct(f["fence_ord"].alias("fence_ord"), f["id"].alias("geofence_id")),
-        )
-        return reports.withColumn("zones", zones)
-    points = reports.select("partition", "offset", "latitude", "longitude")
-    sets = (
-        pairs_against(points, catalog)
-        .groupBy("partition", "offset")
-        .agg(
-            F.array_sort(
-                F.collect_set(F.struct(F.col("fence_ord").alias("fence_ord"),
-                                       F.col("geofence_id").alias("geofence_id")))
-            ).alias("_zones")
-        )
-    )
-    return reports.join(sets, ["partition", "offset"], "left").withColumn(
-        "zones", F.coalesce(F.col("_zones"), F.array().cast(_ZONE))
-    ).drop("_zones")
+def with_zone_set(reports: DataFrame, catalog: CatalogSnapshot) -> DataFrame:
+    """Add ``zones``: the (fence_ord, geofence_id) of every fence containing the report, ascending."""
+    zones = F.transform("_inside", lambda f: F.struct(f["fence_ord"].alias("fence_ord"), f["id"].alias("geofence_id")))
+    return with_fences(reports, catalog.cover, name="_inside").withColumn("zones", zones).drop("_inside")
 
 
 def transitions(
@@ -150,7 +125,7 @@ def entry_counts_daily(trans: DataFrame) -> DataFrame:
 
 def occupancy_windows(reports: DataFrame, snapshot: CatalogSnapshot, minutes: int = 5) -> DataFrame:
     """Per tumbling window and fence: distinct vehicles and reports inside (batch)."""
-    pairs = pairs_against(reports, snapshot)
+    pairs = inside_pairs(reports, snapshot)
     w = F.window("timestamp", f"{minutes} minutes")
     per_vehicle = pairs.groupBy(w.alias("w"), "fence_ord", "geofence_id", "id").agg(
         F.count(F.lit(1)).alias("_n")
@@ -173,7 +148,7 @@ def approx_distinct(col: str, lg_k: int = 14):
 
 
 def approx_vehicles_per_zone_daily(reports: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
-    pairs = pairs_against(reports, snapshot)
+    pairs = inside_pairs(reports, snapshot)
     return pairs.groupBy(
         utc_date(F.col("timestamp")).alias("day"), "fence_ord", "geofence_id"
     ).agg(approx_distinct("id").alias("vehicles"))
@@ -181,7 +156,7 @@ def approx_vehicles_per_zone_daily(reports: DataFrame, snapshot: CatalogSnapshot
 
 def approx_speed_quantiles(reports: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
     speeds = reports.where(F.col("speed").isNotNull() & ~F.isnan("speed"))
-    pairs = pairs_against(speeds, snapshot)
+    pairs = inside_pairs(speeds, snapshot)
     q = F.percentile_approx("speed", [0.5, 0.9], 10000)
     return pairs.groupBy("fence_ord", "geofence_id").agg(
         F.count(F.lit(1)).alias("reports"), q.alias("_q")

@@ -169,13 +169,13 @@ def current_zone_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles per fence by each vehicle's latest position; fences without any give 0."""
     snap = catalog(spark, tables_dir)
     state = latest_state(positions(spark, tables_dir))
-    zones = FL.zones_of(F.col("latitude"), F.col("longitude"), snap)
     per_fence = (
-        state.select(F.explode(zones).alias("fence_ord"))
+        FL.with_current_zones(state, snap)
+        .select(F.explode("zones").alias("fence_ord"))
         .groupBy("fence_ord")
         .agg(F.count(F.lit(1)).alias("vehicles"))
     )
-    return F.broadcast(snap.frame(spark)).join(per_fence, "fence_ord", "left").select(
+    return snap.frame(spark).join(per_fence, "fence_ord", "left").select(
         "fence_ord", "geofence_id", "geofence_name",
         F.coalesce("vehicles", F.lit(0)).cast("bigint").alias("vehicles"),
     )
@@ -185,9 +185,7 @@ def vehicle_current_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each vehicle, the fences its latest position lies in."""
     snap = catalog(spark, tables_dir)
     state = latest_state(positions(spark, tables_dir))
-    return state.select(
-        "id", "latitude", "longitude", FL.zones_of(F.col("latitude"), F.col("longitude"), snap).alias("zones")
-    )
+    return FL.with_current_zones(state, snap).select("id", "latitude", "longitude", "zones")
 
 
 def vehicle_track_layer(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geofleet.operators import geofence as GF
 from geofleet.operators import positions as P
+from geofleet.operators.cover import with_fences
 from geofleet.plans.common import catalog, fences, positions
 from geofleet.sources import catalog as C
 from geofleet.sources.tables import new_work_dir, read_table
@@ -54,10 +55,10 @@ def _located(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.located_filter(positions(spark, tables_dir))
 
 
-def point_in_polygon(spark: SparkSession, tables_dir: str, strategy: str = "auto") -> DataFrame:
+def point_in_polygon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Located positions paired with every fence that strictly contains them."""
     pts = _located(spark, tables_dir).select("partition", "offset", "latitude", "longitude")
-    pairs = GF.inside_pairs(pts, fences(spark, tables_dir), strategy=strategy)
+    pairs = GF.inside_pairs(pts, catalog(spark, tables_dir))
     return pairs.select("partition", "offset", "fence_ord", "geofence_id")
 
 
@@ -90,17 +91,11 @@ def result_publish(
 def fence_inside_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fence, the located reports strictly inside it; fences without any give 0."""
     pts = _located(spark, tables_dir).select("latitude", "longitude")
-    cat = fences(spark, tables_dir)
+    cat = catalog(spark, tables_dir)
     counts = GF.inside_pairs(pts, cat).groupBy("fence_ord").agg(
         F.count(F.lit(1)).alias("inside_reports")
     )
-    names = cat.select(
-        F.col("file_pos").cast("int").alias("fence_ord"),
-        F.col("id").alias("geofence_id"),
-        F.col("name").alias("geofence_name"),
-    )
-    # One count row per fence at most: the catalog's size, already checked.
-    return names.join(F.broadcast(counts), "fence_ord", "left").select(
+    return cat.frame(spark).join(counts, "fence_ord", "left").select(
         "fence_ord",
         "geofence_id",
         "geofence_name",
@@ -110,15 +105,8 @@ def fence_inside_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unfenced_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Located reports that fall inside no fence."""
-    snap = catalog(spark, tables_dir)
-    located = _located(spark, tables_dir)
-    inside_any = F.exists(
-        snap.fences,
-        lambda f: GF.G.strictly_inside(F.col("longitude"), F.col("latitude"), f),
-    )
-    return located.where(~inside_any).select("partition", "offset", "vehicle_id", "latitude", "longitude")
-
-
+    zoned = with_fences(_located(spark, tables_dir), catalog(spark, tables_dir).cover, name="_inside")
+    return zoned.where(F.size("_inside") == 0).select("partition", "offset", "vehicle_id", "latitude", "longitude")
 
 
 def fence_geometry_report(spark: SparkSession, tables_dir: str) -> DataFrame:

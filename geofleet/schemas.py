@@ -74,28 +74,3 @@ GEOFENCE = T.StructType(
         T.StructField("coordinates", RING),
     ]
 )
-
-EDGE = T.StructType(
-    [
-        T.StructField("x1", T.DoubleType()),
-        T.StructField("y1", T.DoubleType()),
-        T.StructField("x2", T.DoubleType()),
-        T.StructField("y2", T.DoubleType()),
-    ]
-)
-
-# A fence ready for containment tests, as carried inside a query plan.
-PREPARED_FENCE = T.StructType(
-    [
-        T.StructField("fence_ord", T.IntegerType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("min_lon", T.DoubleType()),
-        T.StructField("max_lon", T.DoubleType()),
-        T.StructField("min_lat", T.DoubleType()),
-        T.StructField("max_lat", T.DoubleType()),
-        T.StructField("nbands", T.IntegerType()),
-        T.StructField("band_h", T.DoubleType()),
-        T.StructField("bands", T.ArrayType(T.ArrayType(EDGE))),
-    ]
-)

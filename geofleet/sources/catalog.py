@@ -32,13 +32,6 @@ def _parsed(body: Column) -> Column:
     return M.parse_json_array(body, _FENCE_ARRAY)
 
 
-def _variant_elements(body: Column) -> Column:
-    # The same document read as VARIANT keeps each value's JSON type, which the
-    # typed reader above does not (it turns a number into text for a string
-    # field). Null when the text is not strict JSON, for example with NaN.
-    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
-
-
 def _json_type(element: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(element, f"$.{field}", "variant"))
 
@@ -57,7 +50,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     exploded = docs.select(
-        "path", _variant_elements(body).alias("_vs"), F.posexplode(_parsed(body))
+        "path", M.json_elements(body).alias("_vs"), F.posexplode(_parsed(body))
     ).withColumn("_v", F.try_element_at(F.col("_vs"), F.col("pos") + 1))
     return exploded.select(
         "path",
@@ -103,7 +96,7 @@ def validate_documents(docs: DataFrame) -> DataFrame:
     )
     not_strings = F.coalesce(
         F.exists(
-            _variant_elements(body),
+            M.json_elements(body),
             lambda e: (_json_type(e, "id") != "STRING") | (_json_type(e, "name") != "STRING"),
         ),
         F.lit(False),
@@ -111,6 +104,7 @@ def validate_documents(docs: DataFrame) -> DataFrame:
     reason = (
         F.when(body.isNull(), F.lit("empty document"))
         .when(parsed.isNull(), F.lit("not a JSON array of fence objects"))
+        .when(F.try_parse_json(body).isNull(), F.lit("not strict JSON, or a field repeats"))
         .when(not_strings, F.lit("every fence needs a string id and a string name"))
         .otherwise(F.try_element_at(first_bad, F.lit(1)))
     )
@@ -145,21 +139,6 @@ def geojson_layer(fences: DataFrame) -> DataFrame:
     )
 
 
-MAX_DIFF_CATALOG_FENCES = 20_000
-
-_CURRENT = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("id", T.StringType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("name", T.StringType()),
-            T.StructField("description", T.StringType()),
-            T.StructField("ring", schemas.RING),
-        ]
-    )
-)
-
-
 def diff_catalogs(current: DataFrame, candidates: DataFrame) -> DataFrame:
     """Compare the current catalog with each valid candidate document.
 
@@ -167,42 +146,18 @@ def diff_catalogs(current: DataFrame, candidates: DataFrame) -> DataFrame:
     status ``added``, ``removed``, ``same`` (equal name, description and closed
     ring), ``changed`` or ``ambiguous`` (the id repeats on either side).
 
-    The current catalog is the bounded catalog the processor snapshots: it is
-    read once (at most MAX_DIFF_CATALOG_FENCES fences), carried in the plan as
-    a constant, and spread over each valid document with a generator, so the
-    comparison is one join of documents against it on (path, id).
+    The result has a row for every fence id of the current catalog and every valid
+    document, so these two are paired as they are.
     """
-    import json
-
-    rows = (
-        current.select("id", "name", "description", G.close_ring(F.col("coordinates")).alias("ring"))
-        .limit(MAX_DIFF_CATALOG_FENCES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_DIFF_CATALOG_FENCES:
-        raise ValueError(f"current catalog has more than {MAX_DIFF_CATALOG_FENCES} fences")
-    by_id: dict = {}
-    for r in rows:
-        entry = by_id.setdefault(r["id"], {"id": r["id"], "n": 0, "name": r["name"],
-                                           "description": r["description"], "ring": r["ring"]})
-        entry["n"] += 1
-    current_col = F.from_json(F.lit(json.dumps(list(by_id.values()), allow_nan=True)), _CURRENT)
-
+    version = F.struct("name", "description", G.close_ring(F.col("coordinates")).alias("ring"))
+    now = current.groupBy("id").agg(F.count(F.lit(1)).alias("cur_n"), F.first(version).alias("cur_v"))
     valid_fences, _ = load_documents(candidates)
     valid_paths = validate_documents(candidates).where("valid").select("path")
     doc = valid_fences.groupBy("path", "id").agg(
         F.count(F.lit(1)).alias("doc_n"),
-        F.first(
-            F.struct("name", "description", G.close_ring(F.col("coordinates")).alias("ring"))
-        ).alias("doc_v"),
-    )
-    cur = valid_paths.select("path", F.explode(current_col).alias("_c")).select(
-        "path",
-        F.col("_c.id").alias("id"),
-        F.col("_c.n").alias("cur_n"),
-        F.struct(F.col("_c.name").alias("name"), F.col("_c.description").alias("description"),
-                 F.col("_c.ring").alias("ring")).alias("cur_v"),
+        F.first(version).alias("doc_v"),
     )
+    cur = valid_paths.crossJoin(now)
     both = doc.join(cur, ["path", "id"], "full_outer")
     status = (
         F.when((F.coalesce("doc_n", F.lit(0)) > 1) | (F.coalesce("cur_n", F.lit(0)) > 1), "ambiguous")

@@ -104,7 +104,7 @@ def start_inside_pairs(
 ) -> StreamingQuery:
     """Append (partition, offset, fence_ord, geofence_id) for each report inside a fence."""
     pts = P.located_filter(records).select("partition", "offset", "latitude", "longitude")
-    pairs = GF.snapshot_pairs(pts, snapshot).select("partition", "offset", "fence_ord", "geofence_id")
+    pairs = GF.inside_pairs(pts, snapshot).select("partition", "offset", "fence_ord", "geofence_id")
     writer = (
         pairs.writeStream.format("parquet")
         .option("path", output_path)
@@ -312,7 +312,7 @@ def start_zone_occupancy_windows(
     """Per window and fence, vehicles and reports inside; each window is emitted once, when closed."""
     # The watermark follows every record, also those without a position.
     reps = P.reports(records.withWatermark("timestamp", delay))
-    pairs = GF.snapshot_pairs(reps, snapshot)
+    pairs = GF.inside_pairs(reps, snapshot)
     agg = pairs.groupBy(F.window("timestamp", f"{minutes} minutes").alias("w"), "fence_ord", "geofence_id").agg(
         F.size(F.collect_set("id")).cast("bigint").alias("vehicles"),
         F.count(F.lit(1)).alias("reports"),

@@ -15,6 +15,8 @@ DOCS = [
     ("object.json", json.dumps({"id": "x", "coordinates": SQUARE})),
     ("truncated.json", json.dumps([{"id": "a", "name": "A", "coordinates": SQUARE}])[:30]),
     ("nan.json", '[{"id": "a", "name": "A", "coordinates": [[NaN, 1], [2, 2], [3, 1]]}]'),
+    ("text.json", json.dumps([json.dumps({"id": "a", "name": "A", "coordinates": SQUARE})])),
+    ("nan_and_number.json", '[{"id": 7, "name": "A", "description": NaN, "coordinates": [[1, 1], [2, 2], [3, 1]]}]'),
     ("numeric_id.json", json.dumps([{"id": 7, "name": "Seven", "description": 3, "coordinates": SQUARE}])),
 ]
 
@@ -26,7 +28,9 @@ def _docs(spark):
 
 def test_scan_reads_arrays_only(spark):
     got = C.scan_documents(_docs(spark)).collect()
-    assert {r.path for r in got} == {"good.json", "two_points.json", "nameless.json", "nan.json", "numeric_id.json"}
+    assert {r.path for r in got} == {"good.json", "two_points.json", "nameless.json", "nan.json", "numeric_id.json", "text.json", "nan_and_number.json"}
+    assert all((r.id, r.name, r.coordinates) == (None, None, None) for r in got if r.path == "text.json")
+    assert [r.id for r in got if r.path == "nan_and_number.json"] == [None]
     nameless = [r for r in got if r.path == "nameless.json"][0]
     assert nameless.name is None and nameless.fence_ord == 0
     numeric = [r for r in got if r.path == "numeric_id.json"][0]
@@ -40,7 +44,7 @@ def test_load_rejects_documents_whole(spark):
     ]
     reasons = {r.path: r.reason for r in rejected.collect()}
     assert set(reasons) == {"two_points.json", "nameless.json", "object.json", "truncated.json", "nan.json",
-                            "numeric_id.json"}
+                            "numeric_id.json", "text.json", "nan_and_number.json"}
     assert all(reasons.values())
 
 

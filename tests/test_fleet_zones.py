@@ -204,16 +204,14 @@ def test_dwell_daily_sums_closed_visits(spark):
     assert got[("2026-03-03", 1)].dwell_seconds == 30
 
 
-def test_zone_jobs_accept_a_fence_table(spark):
-    # The path used for catalogs too large to capture: grid join, then sets per record.
+def test_zone_jobs_do_not_depend_on_catalog_size(spark):
     rows, reports = _random_reports(13, 400)
-    cat = fences_df(spark, GRID_FENCES)
-    snap = GF.snapshot_catalog(cat)
+    far = [(f"far{i}", "Far", [[20 + i / 100, 10.0], [20.005 + i / 100, 10.0], [20.0 + i / 100, 10.01]]) for i in range(25_000)]
+    few = GF.snapshot_catalog(fences_df(spark, GRID_FENCES))
+    many = GF.snapshot_catalog(fences_df(spark, GRID_FENCES + far))
     reps = P.reports(records_df(spark, rows))
     cols = ["id", "fence_ord", "geofence_id", "partition", "offset", "transition"]
-    by_snapshot = sorted(map(tuple, Z.transitions(reps, snap).select(*cols).collect()))
-    by_table = sorted(map(tuple, Z.transitions(reps, cat).select(*cols).collect()))
-    assert by_snapshot == by_table and by_table
-    w_snap = sorted(map(tuple, Z.occupancy_windows(reps, snap).collect()))
-    w_table = sorted(map(tuple, Z.occupancy_windows(reps, cat).collect()))
-    assert w_snap == w_table
+    found = [sorted(map(tuple, Z.transitions(reps, catalog).select(*cols).collect())) for catalog in (few, many)]
+    assert found[0] == found[1] and found[0]
+    windows = [sorted(map(tuple, Z.occupancy_windows(reps, catalog).collect())) for catalog in (few, many)]
+    assert windows[0] == windows[1]

@@ -1,10 +1,13 @@
 import math
+import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from geofleet.operators import cover
 from geofleet.operators import geofence as GF
 from tests.helpers import GRID_FENCES, fences_df, grid, inside
 
@@ -30,15 +33,14 @@ def _points(spark, pts):
     return spark.createDataFrame(rows, "pid int, longitude double, latitude double")
 
 
-@pytest.mark.parametrize("strategy", ["box", "grid"])
-def test_hand_cases_sparse(spark, strategy):
+def _pairs(spark, pts, fences):
+    found = GF.inside_pairs(_points(spark, pts), GF.snapshot_catalog(fences_df(spark, fences)))
+    return {(r.pid, r.geofence_id) for r in found.collect()}
+
+
+def test_hand_cases_sparse(spark):
     pts = [grid([p])[0] for p, _ in HAND_CASES]
-    got = GF.inside_pairs(_points(spark, pts), fences_df(spark, GRID_FENCES), strategy=strategy)
-    by_point = {}
-    for r in got.collect():
-        by_point.setdefault(r.pid, set()).add(r.geofence_id)
-    for i, (_, expected) in enumerate(HAND_CASES):
-        assert by_point.get(i, set()) == expected, HAND_CASES[i]
+    assert _pairs(spark, pts, GRID_FENCES) == {(i, fence) for i, (_, expected) in enumerate(HAND_CASES) for fence in expected}
 
 
 def test_hand_cases_dense(spark):
@@ -71,38 +73,48 @@ def _circle(cx, cy, r, n):
 
 
 def test_large_ring_matches_plain_python(spark):
-    # A 400-point ring exercises the latitude-band edge index.
     ring = _circle(8.5, 47.4, 0.1, 400)
     fences = [("big", "Big", ring), ("sq", "Square", [[8.45, 47.35], [8.55, 47.35], [8.55, 47.45], [8.45, 47.45]])]
     pts = [(8.4 + 0.2 * i / 97, 47.3 + 0.2 * j / 89) for i in range(98) for j in range(90)]
     pts += [tuple(p) for p in ring[:40]]
-    got = GF.inside_pairs(_points(spark, pts), fences_df(spark, fences), strategy="box")
-    pairs = {(r.pid, r.geofence_id) for r in got.collect()}
     expected = {(i, fid) for i, (x, y) in enumerate(pts) for fid, _, rg in fences if inside(x, y, rg)}
-    assert pairs == expected
+    assert _pairs(spark, pts, fences) == expected
+
+
+def test_ring_order_and_closing_do_not_matter(spark):
+    rng = random.Random(5)
+    fences, bases = [], []
+    for n in range(60):
+        corners = rng.sample([[x, y] for x in range(0, 65, 4) for y in range(0, 65, 4)], rng.randrange(3, 12))
+        base, shift = grid(corners), rng.randrange(len(corners))
+        bases.append(base)
+        variants = [base, base[::-1], base[shift:] + base[:shift], base + [base[0]]]
+        fences += [(f"{n}-{i}", f"F{i}", v) for i, v in enumerate(variants)]
+    # Many of these points lie on edges and corners.
+    pts = grid([[x, y] for x in range(-2, 67, 2) for y in range(-2, 67, 2)])
+    expected = {(i, f"{n}-{v}") for i, (x, y) in enumerate(pts) for n, base in enumerate(bases) if inside(x, y, base) for v in range(4)}
+    assert _pairs(spark, pts, fences) == expected
 
 
 coord = st.integers(min_value=0, max_value=64)
 
 
-@settings(max_examples=25, deadline=None)
-@given(
-    ring=st.lists(st.tuples(coord, coord), min_size=3, max_size=9, unique=True),
-    shift=st.integers(min_value=0, max_value=8),
-    px=coord,
-    py=coord,
-)
-def test_ring_order_and_closing_do_not_matter(spark, ring, shift, px, py):
-    base = grid([list(p) for p in ring])
-    rotated = base[shift % len(base):] + base[: shift % len(base)]
-    variants = [base, base[::-1], rotated, base + [base[0]]]
-    fences = [(f"f{i}", f"F{i}", v) for i, v in enumerate(variants)]
-    snap = GF.snapshot_catalog(fences_df(spark, fences))
-    x, y = grid([[px, py]])[0]
-    df = spark.createDataFrame([(x, y, "v")], "longitude double, latitude double, vehicle_id string")
-    flags = [e.is_inside for e in GF.annotate(df, snap).first().geofence_results]
-    assert len(set(flags)) == 1
-    assert flags[0] == inside(x, y, base)
+@settings(max_examples=60, deadline=None)
+@given(ring=st.lists(st.tuples(coord, coord), min_size=3, max_size=12, unique=True), level=st.integers(-8, -3))
+def test_cells_agree_with_the_whole_ring(ring, level):
+    closed = np.array(grid([list(p) for p in ring + ring[:1]]))
+    size = 2.0**level
+    cells = {(column, row): cell for column, row, *cell in cover.ring_cells(closed, level)}
+    for x, y in grid([[x, y] for x in range(0, 65, 8) for y in range(0, 65, 7)]):
+        odd, turns, edges = cells.get((x // size, y // size), (False, np.zeros(0), []))
+        # A west-to-east ray over the cell's own edges, and what is known of the rest.
+        crossings = int(odd) + int((turns > y).sum())
+        on_edge = False
+        for x1, y1, x2, y2 in edges:
+            side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+            on_edge |= side == 0 and min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2)
+            crossings += ((y1 > y) != (y2 > y)) and ((side > 0) == (y2 > y1))
+        assert (crossings % 2 == 1 and not on_edge) == inside(x, y, closed.tolist())
 
 
 def test_prepare_closes_ring_and_fails_on_bad_fence(spark):
@@ -131,14 +143,20 @@ def test_bad_or_empty_catalog(spark):
                          .withColumn("processing_timestamp", F.lit(0)), empty_snap).count() == 0
 
 
-def test_grid_and_box_agree_on_thousands_of_fences(spark):
-    import random
+def test_far_points_and_coordinates(spark):
+    far = [[3e12, 1e300], [4e12, 1e300], [4e12, 3e300], [3e12, 3e300]]
+    wide = [[-1e15, -10.0], [1e15, -10.0], [1e15, 10.0], [-1e15, 10.0]]
+    pts = [(3.5e12, 2e300), (1e300, 5.0), (9e14, 5.0), (float("inf"), 0.0), (3.5e12, 1e300), (-9e14, float("nan"))]
+    assert _pairs(spark, pts, [("far", "Far", far), ("wide", "Wide", wide)]) == {(0, "far"), (2, "wide")}
+
 
+@pytest.mark.parametrize("count", [49, 25_000])
+def test_catalogs_of_any_size_equal_plain_python(spark, count):
     rng = random.Random(11)
     fences = []
-    for i in range(2000):
+    for i in range(count):
         cx, cy = rng.uniform(8.3, 8.8), rng.uniform(47.2, 47.6)
-        size = 10 ** rng.uniform(-4, -0.7)
+        size = 10 ** rng.uniform(-4, -0.7 if i < 500 else -2.5)
         if i % 3 == 0:
             ring = _circle(cx, cy, size, rng.randrange(3, 30))
         else:
@@ -146,11 +164,11 @@ def test_grid_and_box_agree_on_thousands_of_fences(spark):
         fences.append((f"f{i}", f"F{i}", ring))
     pts = [(rng.uniform(8.25, 8.85), rng.uniform(47.15, 47.65)) for _ in range(3000)]
     pts += [(f[2][0][0], f[2][0][1]) for f in fences[:200]]
-    cat = fences_df(spark, fences)
-    grid_pairs = {(r.pid, r.geofence_id) for r in GF.inside_pairs(_points(spark, pts), cat, strategy="grid").collect()}
-    box_pairs = {(r.pid, r.geofence_id) for r in GF.inside_pairs(_points(spark, pts), cat, strategy="box").collect()}
-    expected = {(i, fid) for i, (x, y) in enumerate(pts) for fid, _, ring in fences if inside(x, y, ring)}
-    assert grid_pairs == box_pairs == expected
+    expected = set()
+    for fid, _, ring in fences:
+        west, east = min(p[0] for p in ring), max(p[0] for p in ring)
+        expected |= {(i, fid) for i, (x, y) in enumerate(pts) if west < x < east and inside(x, y, ring)}
+    assert _pairs(spark, pts, fences) == expected
     assert len(expected) > 100
 
 

@@ -34,6 +34,7 @@ def test_only_whole_objects_are_messages(spark):
     [
         ('[{"id":"a"},5,{"id":"b"}]', ["a", None, "b"]), ("[1,2]", [None, None]), ("[]", []), ('[{"id":"a"}] junk', None),
         ('{"id":"a"}', None), ('[{"id":"a"}', None), ("['a']", None), (None, None), ('[{"id":"a"}][]', None),
+        (r'["{\"id\":\"a\"}", {"id":"b"}]', [None, "b"]),
     ],
 )
 def test_arrays_keep_every_element(spark, text, ids):

@@ -62,7 +62,7 @@ def test_geofence_and_pairs_streams(spark, tables, scratch):
     _run_three_times(land, start_both)
     assert _multiset(spark.read.parquet(f"{scratch}/geo")) == _multiset(processor.process(recs, snap))
     pts = P.located_filter(recs).select("partition", "offset", "latitude", "longitude")
-    batch_pairs = GF.snapshot_pairs(pts, snap).select("partition", "offset", "fence_ord", "geofence_id")
+    batch_pairs = GF.inside_pairs(pts, snap).select("partition", "offset", "fence_ord", "geofence_id")
     assert _multiset(spark.read.parquet(f"{scratch}/pairs")) == _multiset(batch_pairs)
 
 
