@@ -9,7 +9,9 @@ devices is reduced in every task before the one exchange on id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geofleet.functions.times import utc_date, utc_hour
@@ -106,3 +108,45 @@ def track_lines(located_reports: DataFrame) -> DataFrame:
 def with_current_zones(state: DataFrame, catalog: CatalogSnapshot) -> DataFrame:
     """Add ``zones``: the ascending fence_ords whose rings strictly contain the position; empty for a null one."""
     return with_fences(state, catalog.cover, name="_inside").withColumn("zones", F.col("_inside.fence_ord")).drop("_inside")
+
+
+def state_history(stored: DataFrame, normalized: DataFrame, hours: list[int]) -> DataFrame:
+    """Every id's last known state at the end of each of ``hours``, starting from the stored state.
+
+    ``hours`` are the hours since the epoch to report on, in order. ``stored`` has id, the
+    state fields and updated_at; ``normalized`` the rows of ``latest_state``. Arrivals are
+    reduced to the last one per id and hour before they are shuffled, so an id has one row
+    for each hour in which it changed, however many reports it sent; each such row then
+    stands until the id's next one.
+    """
+    fields = ["latitude", "longitude", "speed", "bearing", "timestamp"]
+
+    def arrivals(rows: DataFrame, time: str, kind: int, partition: Column, offset: Column) -> DataFrame:
+        order = F.struct(F.col(time).alias("time"), F.lit(kind).alias("kind"), partition.cast("int").alias("partition"), offset.cast("long").alias("offset"))
+        hour = F.floor(F.unix_seconds(time) / 3600)
+        return rows.select("id", hour.alias("hour"), order.alias("order"), F.struct(*fields, F.col(time).alias("updated_at")).alias("state"))
+
+    both = arrivals(stored, "updated_at", 0, F.lit(0), F.lit(0)).union(
+        arrivals(normalized, "record_time", 1, F.col("partition"), F.col("offset"))
+    )
+    if not hours:
+        hours = [0]
+        both = both.limit(0)
+    # For every hour from the first on, the place in the list of the first hour that isn't before it.
+    places, place = [], 0
+    for hour in range(hours[0], hours[-1] + 1):
+        place += hour > hours[place]
+        places.append(place)
+    last = F.max_by(F.struct("order", "state"), "order").alias("last")
+    hourly = both.groupBy("id", "hour").agg(last).select("id", "hour", "last.*")
+    at = F.get(_constant(places), (F.greatest("hour", F.lit(hours[0])) - hours[0]).cast("int"))
+    changes = hourly.withColumn("place", at).where(F.col("place").isNotNull()).groupBy("id", "place").agg(last)
+    until = F.coalesce(F.lead("place").over(Window.partitionBy("id").orderBy("place")), F.lit(len(hours))) - 1
+    filled = changes.withColumn("until", until).select("id", "last.state", F.explode(F.sequence("place", F.col("until").cast("bigint"))).alias("place"))
+    as_of = F.timestamp_seconds((F.get(_constant(hours), F.col("place").cast("int")) + 1) * 3600)
+    return filled.select(as_of.alias("as_of"), "id", "state.*")
+
+
+def _constant(numbers: list[int]) -> Column:
+    """A list as a constant array, which the optimizer folds."""
+    return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")

@@ -25,7 +25,7 @@ from geofleet import schemas
 from geofleet.functions import geometry as G
 from geofleet.operators.cover import FenceCover, cover_fences, with_fences
 
-_RESULT_ARRAY = T.ArrayType(schemas.RESULT_ELEMENT)
+RESULT_ARRAY = T.ArrayType(schemas.RESULT_ELEMENT)
 _FENCE_NAMES = T.ArrayType(
     T.StructType([T.StructField("fence_ord", T.IntegerType()), T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
 )
@@ -149,8 +149,8 @@ def result_array(listing: Column, inside: Column, vehicle_id: Column, lat: Colum
         F.array_repeat(lat.cast("double"), F.size(listing)),
         F.array_repeat(lon.cast("double"), F.size(listing)),
         F.transform(listing["fence_ord"], lambda place: F.array_contains(ords, place)),
-    ).cast(_RESULT_ARRAY)
-    return F.when(lat.isNotNull() & lon.isNotNull(), zipped).otherwise(F.array().cast(_RESULT_ARRAY))
+    ).cast(RESULT_ARRAY)
+    return F.when(lat.isNotNull() & lon.isNotNull(), zipped).otherwise(F.array().cast(RESULT_ARRAY))
 
 
 def annotate(flat: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:

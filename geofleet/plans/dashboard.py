@@ -188,6 +188,16 @@ def vehicle_current_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.with_current_zones(state, snap).select("id", "latitude", "longitude", "zones")
 
 
+def fleet_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle's last known state at the end of each hour with a record, for map playback."""
+    records = positions(spark, tables_dir)
+    hour = F.floor(F.unix_seconds("timestamp") / 3600)
+    # One number for each hour of the archive.
+    hours = sorted(row["hour"] for row in records.select(hour.alias("hour")).distinct().collect())
+    normalized = P.normalize_vehicles(records.withColumnRenamed("timestamp", "record_time"), keep=("partition", "offset", "record_time"))
+    return FL.state_history(read_table(spark, tables_dir, "fleet_state"), normalized, hours)
+
+
 def vehicle_track_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One GeoJSON line per vehicle and day from its located reports in arrival order."""
     reps = P.reports(positions(spark, tables_dir)).where(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geofleet.operators import geofence as GF
 from geofleet.operators import positions as P
+from geofleet.operators import versions as V
 from geofleet.operators.cover import with_fences
 from geofleet.plans.common import catalog, fences, positions
 from geofleet.sources import catalog as C
@@ -109,6 +110,23 @@ def unfenced_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zoned.where(F.size("_inside") == 0).select("partition", "offset", "vehicle_id", "latitude", "longitude")
 
 
+def geofence_replay_by_catalog(spark: SparkSession, tables_dir: str, output_path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Rebuild the results topic: each archived position against the catalog document in force at its time.
+
+    Stores the result records and the rejected documents; returns the records.
+    """
+    output_path = output_path or new_work_dir(spark, "geofence_replay_by_catalog")
+    results, rejected = V.replay(positions(spark, tables_dir), read_table(spark, tables_dir, "catalog_files"))
+    rejected.write.mode(mode).parquet(f"{output_path}/rejected")
+    results.write.mode(mode).option("compression", "zstd").parquet(f"{output_path}/records")
+    return spark.read.parquet(f"{output_path}/records")
+
+
+def catalog_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per candidate catalog and fence, how many archived reports it would gain or lose."""
+    return V.change_impact(positions(spark, tables_dir), fences(spark, tables_dir), read_table(spark, tables_dir, "catalog_files"))
+
+
 def fence_geometry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fence: points, closed as written, orientation, area and bounding box."""
     return GF.geometry_report(fences(spark, tables_dir))
