@@ -2,6 +2,7 @@
 
     spark-submit --py-files geofleet.zip geofleet/__main__.py JOB TABLES_DIR OUTPUT [--format parquet]
     python -m geofleet --list
+    python -m geofleet serve --source POSITIONS --sink RESULTS --catalog FILE --checkpoint FOLDER
 
 The session comes from the environment (spark-submit or the defaults);
 ``spark.checkpoint.dir`` should name a shared durable folder on a cluster.
@@ -11,9 +12,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from geofleet import plans, streaming
 from geofleet.plans import dashboard, feed, fences, processor, topic, zones
+from geofleet.streaming import service
 
 
 def jobs() -> dict:
@@ -30,6 +33,12 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["serve"]:
+        from pyspark.sql import SparkSession
+
+        service.serve(SparkSession.builder.appName("geofleet processor").getOrCreate(), argv[1:]).awaitTermination()
+        return
     parser = argparse.ArgumentParser(prog="geofleet", description=plans.__doc__)
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

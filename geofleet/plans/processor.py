@@ -18,11 +18,11 @@ from geofleet.plans.common import catalog, positions
 from geofleet.sources.tables import checkpoint_root, new_work_dir, newest_version, read_version, write_version
 
 
-def process(records: DataFrame, snapshot: CatalogSnapshot) -> DataFrame:
-    """Topic records -> (partition, offset, key, value) result records."""
-    flat = P.position_flatten(records)
-    encoded = GF.encode_results(GF.annotate(flat, snapshot))
-    return GF.result_records(encoded, keep=("partition", "offset"))
+def process(records: DataFrame, snapshot: CatalogSnapshot, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Topic records -> (key, value) result records, with the ``keep`` columns of each record."""
+    names = tuple("record_time" if c == "timestamp" else c for c in keep)
+    encoded = GF.encode_results(GF.annotate(P.flatten_positions(P.parse_positions(records, keep), names), snapshot))
+    return GF.result_records(encoded, keep=names).withColumnRenamed("record_time", "timestamp")
 
 
 def geofence_processor_batch(

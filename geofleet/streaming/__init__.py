@@ -6,6 +6,7 @@ until all available input is processed.
 """
 
 from geofleet.streaming.jobs import (
+    processor_service,
     stream_corrupt_quarantine,
     stream_dashboard_counters,
     stream_event_feed,
@@ -19,6 +20,7 @@ from geofleet.streaming.jobs import (
 )
 
 __all__ = [
+    "processor_service",
     "stream_corrupt_quarantine",
     "stream_dashboard_counters",
     "stream_event_feed",

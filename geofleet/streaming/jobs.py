@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from geofleet.operators import events as E
 from geofleet.plans.common import catalog, utc
-from geofleet.sources.tables import new_work_dir, read_table_stream
+from geofleet.sources.tables import new_work_dir, read_table, read_table_stream
+from geofleet.sources.topic_folder import read_folder
 from geofleet.streaming import queries as Q
+from geofleet.streaming.service import start_processor
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -147,3 +149,11 @@ def stream_zone_occupancy_windows(spark: SparkSession, tables_dir: str) -> DataF
                                         f"{work}/out", f"{work}/checkpoint",
                                         trigger=AVAILABLE_NOW))
     return spark.read.parquet(f"{work}/out")
+
+
+def processor_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standing processor over the positions archive and the newest valid catalog document."""
+    work = new_work_dir(spark, "processor_service")
+    documents = read_table(spark, tables_dir, "catalog_files")
+    _run(start_processor(_stream(spark, tables_dir, "position_records"), documents, f"{work}/results", f"{work}/checkpoint", AVAILABLE_NOW))
+    return read_folder(spark, f"{work}/results").select(F.col("key").cast("string"), F.col("value").cast("string"))
