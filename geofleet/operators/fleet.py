@@ -21,11 +21,11 @@ from geofleet.operators.geofence import CatalogSnapshot
 STATE_FIELDS = ("latitude", "longitude", "speed", "bearing", "timestamp")
 
 
-def _arrival(ts: str = "record_time") -> Column:
-    return F.struct(F.col(ts).alias("t"), F.col("partition").alias("p"), F.col("offset").alias("o"))
+#: Arrival order of records: their time, then their place in the topic.
+ARRIVAL = ("record_time", "partition", "offset")
 
 
-def latest_state(normalized: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def latest_state(normalized: DataFrame, extra: tuple[str, ...] = (), order: tuple[str, ...] = ARRIVAL) -> DataFrame:
     """One row per id from its last-arriving message, with first_seen.
 
     Input: normalized rows with partition, offset, record_time (the record's
@@ -33,7 +33,7 @@ def latest_state(normalized: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
     ``extra`` columns of the same row, last_partition, last_offset, first_seen.
     """
     fields = list(STATE_FIELDS) + list(extra) + ["partition", "offset"]
-    last = F.max_by(F.struct(*fields), _arrival())
+    last = F.max_by(F.struct(*fields), F.struct(*order))
     agg = normalized.groupBy("id").agg(last.alias("_l"), F.min("record_time").alias("first_seen"))
     return agg.select(
         "id",

@@ -23,6 +23,11 @@ def _path(spark: SparkSession, path: str):
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, found = _path(spark, path)
+    return files.exists(found)
+
+
 def batch_path(folder: str, batch_id: int) -> str:
     return f"{folder}/batch-{batch_id:012d}"
 
@@ -39,8 +44,7 @@ def append_batch(records: DataFrame, folder: str, batch_id: int, order: tuple[st
     after a failure changes nothing.
     """
     spark = records.sparkSession
-    files, final = _path(spark, batch_path(folder, batch_id))
-    if files.exists(final):
+    if path_exists(spark, batch_path(folder, batch_id)):
         return
     aside = f"{folder}/_aside/{uuid.uuid4().hex}"
     rows = records.orderBy(*order) if order else records
@@ -61,6 +65,7 @@ def append_batch(records: DataFrame, folder: str, batch_id: int, order: tuple[st
     numbered.write.parquet(f"{aside}/batch")
     # The end is known before the batch shows, so that the next one can always go on from it.
     spark.range(1).select(F.lit(end).cast("bigint").alias("end")).write.mode("overwrite").parquet(f"{folder}/_ends/batch-{batch_id:012d}")
+    files, final = _path(spark, batch_path(folder, batch_id))
     if not files.rename(_path(spark, f"{aside}/batch")[1], final):
         raise OSError(f"could not move a batch to {final}")
 
@@ -72,8 +77,10 @@ def start_folder_sink(records: DataFrame, folder: str, checkpoint: str, trigger:
 
 
 def read_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of topic records as a stream, from its first record on."""
-    reader = spark.readStream.schema(schemas.TOPIC_RECORD)
+    """A folder of topic records as a stream, from its first record on; the folder may still be empty."""
+    files, found = _path(spark, folder)
+    files.mkdirs(found)
+    reader = spark.readStream.schema(schemas.TOPIC_RECORD).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

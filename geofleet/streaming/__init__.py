@@ -11,6 +11,7 @@ from geofleet.streaming.jobs import (
     stream_dashboard_counters,
     stream_event_feed,
     stream_feed_ingest,
+    stream_feed_to_dashboard,
     stream_geofence,
     stream_inside_pairs,
     stream_position_archive,
@@ -25,6 +26,7 @@ __all__ = [
     "stream_dashboard_counters",
     "stream_event_feed",
     "stream_feed_ingest",
+    "stream_feed_to_dashboard",
     "stream_geofence",
     "stream_inside_pairs",
     "stream_position_archive",

@@ -17,6 +17,7 @@ from geofleet.operators import events as E
 from geofleet.plans.common import catalog, utc
 from geofleet.sources.tables import new_work_dir, read_table, read_table_stream
 from geofleet.sources.topic_folder import read_folder
+from geofleet.streaming import application
 from geofleet.streaming import queries as Q
 from geofleet.streaming.service import start_processor
 
@@ -157,3 +158,12 @@ def processor_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "catalog_files")
     _run(start_processor(_stream(spark, tables_dir, "position_records"), documents, f"{work}/results", f"{work}/checkpoint", AVAILABLE_NOW))
     return read_folder(spark, f"{work}/results").select(F.col("key").cast("string"), F.col("value").cast("string"))
+
+
+def stream_feed_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole application as chained streams, from landed snapshots to the vehicles on the dashboard."""
+    work = new_work_dir(spark, "stream_feed_to_dashboard")
+    snapshots = _stream(spark, tables_dir, "feed_snapshots")
+    for start in application.stages(spark, snapshots, catalog(spark, tables_dir), work, f"{work}/checkpoints", AVAILABLE_NOW).values():
+        _run(start())
+    return application.vehicle_board(latest_batch(spark, f"{work}/vehicles/state"), spark.read.parquet(f"{work}/events/log"))

@@ -15,7 +15,6 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +30,7 @@ from geofleet.operators import positions as P
 from geofleet.operators import zones as Z
 from geofleet.operators.geofence import CatalogSnapshot
 from geofleet.sources import feed as S
+from geofleet.sources.topic_folder import path_exists
 
 
 def _trigger(writer, trigger: dict | None):
@@ -195,24 +195,24 @@ def start_feed_ingest(
 # Stateful streams
 
 
-def state_rows(records: DataFrame) -> DataFrame:
-    """Normalized rows with the record time kept for arrival order."""
+def state_rows(records: DataFrame, keep: tuple[str, ...] = FL.ARRIVAL) -> DataFrame:
+    """Normalized rows with the columns kept that tell their arrival order."""
     return P.normalize_vehicles(
         records.withColumnRenamed("timestamp", "record_time"),
-        keep=("partition", "offset", "record_time"),
+        keep=keep,
     )
 
 
 def start_vehicle_state(
-    records: DataFrame, output_dir: str, checkpoint: str, trigger: dict | None = None
+    records: DataFrame, output_dir: str, checkpoint: str, trigger: dict | None = None, order: tuple[str, ...] = FL.ARRIVAL
 ) -> StreamingQuery:
-    """Keep the latest row per vehicle and the active vehicle count current.
+    """Keep the latest row per vehicle, by ``order``, and the active vehicle count current.
 
     The aggregation state holds one row per vehicle id (ids never expire). Each
     micro-batch rewrites ``state`` and ``count`` whole; both are bounded by the
     fleet size, not by the data.
     """
-    latest = FL.latest_state(state_rows(records))
+    latest = FL.latest_state(state_rows(records, tuple(dict.fromkeys((*FL.ARRIVAL, *order)))), order=order)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -231,16 +231,9 @@ def start_vehicle_state(
 
 
 def previous_batch_dir(spark, root: str, batch_id: int) -> str | None:
-    """The newest ``batch_id=N`` folder under root with N below ``batch_id``, if any."""
-    import re
-
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except AnalysisException:
-        return None
-    ids = {int(m.group(1)) for f in files for m in [re.search(r"batch_id=(\d+)", f)] if m}
-    earlier = [i for i in ids if i < batch_id]
-    return batch_dir(root, max(earlier)) if earlier else None
+    """The folder of the batch before, if any. Every batch writes one, so no listing is needed."""
+    before = batch_dir(root, batch_id - 1)
+    return before if batch_id and path_exists(spark, before) else None
 
 
 def start_event_feed(
