@@ -25,22 +25,26 @@ PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all r
 
 
 class Notice(NamedTuple):
-    """A short notice, found with up to ``edits`` letters added, lost or changed."""
+    """A short notice, found with up to ``edits`` letters added, lost or changed.
+
+    ``name`` is the word that tells the license from others; it has to stand as it is.
+    """
 
     label: str
     phrase: str
     edits: int
+    name: str = ""
 
 
 #: Notices found with errors. Words are in lower case with single spaces.
 NOTICES = (
-    Notice("apache", "licensed under the apache license", 3),
-    Notice("mit", "released under the mit license", 2),
+    Notice("apache", "licensed under the apache license", 3, "apache"),
+    Notice("mit", "released under the mit license", 2, "mit"),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
-    Notice("gpl", "gnu general public license", 2),
-    Notice("mpl", "mozilla public license", 2),
-    Notice("cc", "creative commons attribution", 2),
+    Notice("gpl", "gnu general public license", 2, "general"),
+    Notice("mpl", "mozilla public license", 2, "mozilla"),
+    Notice("cc", "creative commons attribution", 2, "creative"),
     Notice("reserved", "all rights reserved", 2),
     Notice("unlicense", "released into the public domain", 3),
 )
@@ -81,7 +85,7 @@ def seeds(notice: Notice) -> list[tuple[int, bytes]]:
 
 def _fuzzy(text: bytes, first: np.ndarray, notice: Notice) -> Iterator[tuple[int, int, int]]:
     """(start, end, errors) of the notice's matches that begin and end at words."""
-    pattern = regex.compile(rf"(?<![^ ])(?:{regex.escape(notice.phrase, literal_spaces=True)}){{e<={notice.edits}}}(?= )", regex.BESTMATCH)
+    pattern = regex.compile(rf"(?<![^ ])(?:{regex.escape(notice.phrase, literal_spaces=True)}){{e<={notice.edits}}}(?= )", regex.ENHANCEMATCH)
     k, size = notice.edits, len(notice.phrase.encode())
     windows: list[list[int]] = []
     for at in sorted({place - offset for offset, seed in seeds(notice) for place in _places(text, seed)}):
@@ -98,6 +102,8 @@ def _fuzzy(text: bytes, first: np.ndarray, notice: Notice) -> Iterator[tuple[int
             low, high = max(a, first[cut]), min(b, first[cut + 1])
             part = text[low:high]
             for match in pattern.finditer(part.decode("utf-8")):
+                if notice.name and notice.name not in match.group().split(" "):
+                    continue
                 start = len(match.string[: match.start()].encode())
                 yield low + start, low + start + len(match.group().encode()), sum(match.fuzzy_counts)
 

@@ -122,6 +122,8 @@ def test_notices(spark):
         7: ("by GNU General Public License", ["gpl"], 1, 2, 2),
         8: (None, [], 0, None, None),
         9: ("é" * 3000 + " " + "GENERAL public-license", ["gpl"], 1, 1, 1),
+        10: ("Released under the MPL license", [], 0, None, None),
+        11: ("released undr the MIT licence", ["mit"], 0, None, None),
     }
     docs = spark.createDataFrame([(i, c[0]) for i, c in cases.items()], "doc_id int, text string").coalesce(1)
     for row in license_scan.scan_notices(spark, docs).collect():
@@ -131,6 +133,14 @@ def test_notices(spark):
         assert row.n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text)))
 
 
+def test_every_misspelt_notice_is_found(spark):
+    """A made-up text that repeats a notice with and without its error, and a long one."""
+    texts = ["all rights reservd all rights reserved", "all rights reservd " * 20_000]
+    out = license_scan.scan_notices(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    spans = {r.doc_id: [(m.first_word, m.errors) for m in r.matches if not m.exact] for r in out.collect()}
+    assert spans == {0: [(0, 1), (3, 0)], 1: [(3 * i, 1) for i in range(20_000)]}
+
+
 def test_classifier_on_held_out_documents(spark):
     """Made-up junk: a passage of signs in some part of a good text."""
     rows = []
