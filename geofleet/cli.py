@@ -15,14 +15,14 @@ import inspect
 import sys
 
 from geofleet import plans, streaming
-from geofleet.plans import dashboard, feed, fences, processor, topic, zones
+from geofleet.plans import dashboard, feed, fences, processor, topic, traffic, zones
 from geofleet.streaming import service
 
 
 def jobs() -> dict:
     """Every job taking (spark, tables_dir), by name."""
     found = {}
-    for module in (feed, topic, fences, processor, dashboard, zones, streaming.jobs):
+    for module in (feed, topic, fences, processor, dashboard, traffic, zones, streaming.jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
