@@ -203,10 +203,16 @@ def training_sample(docs: DataFrame, per_language: int = 300, chars: int = 400)
     Documents are picked by a hash of their text, and the place in each by another. These
     two bounds hold for what a model learns from, and so for what the driver holds.
     """
+    counts = docs.where(F.col("lang").isNotNull()).groupBy(F.col("lang").cast("string").alias("lang")).count().collect()
+    if not counts:
+        return [], []
+    # Of a common language only about four times as many documents are looked at as are picked.
+    share = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], min(1.0, 4 * per_language / row["count"]))])
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(F.col("lang").cast("string"), F.col("text").cast("string"))
     spare = F.greatest(F.length("text") - chars, F.lit(0)) + 1
     piece = F.substring("text", (F.pmod(F.xxhash64("text", F.lit(1)), spare) + 1).cast("int"), F.lit(chars))
-    picked = known.select("lang", F.xxhash64("text").alias("hash"), piece.alias("piece"))
+    hashed = known.withColumn("hash", F.pmod(F.xxhash64("text"), F.lit(1 << 53)))
+    picked = hashed.where(F.col("hash") <= share[F.col("lang")] * (1 << 53)).select("lang", "hash", piece.alias("piece"))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "piece"))
     rows = picked.withColumn("nth", nth).where(F.col("nth") <= per_language).orderBy("lang", "nth").collect()
     return [row["piece"] for row in rows], [row["lang"] for row in rows]
