@@ -61,7 +61,8 @@ def test_processor_plan_is_native_and_unshuffled(spark, tables):
     out = processor.process(read_table(spark, tables, "position_records"), common.catalog(spark, tables))
     plan = _plan(out)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "CartesianProduct" not in plan and "Exchange" not in plan
+    # The stored cover is sent to the positions; these stay where they are.
+    assert "CartesianProduct" not in plan and "Exchange" not in plan.replace("BroadcastExchange", "")
 
 
 def test_scans_read_only_needed_columns(spark, tables):
