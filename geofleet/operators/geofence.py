@@ -141,14 +141,17 @@ def result_array(listing: Column, inside: Column, vehicle_id: Column, lat: Colum
     contain the position. The position's own fields are repeated, and the elements are
     assembled with ``arrays_zip``, which is compiled code.
     """
-    ords = inside["fence_ord"]
+    # Bound by an outer lambda, so that the list is taken once and not for every fence.
+    flags = F.transform(
+        F.array(inside["fence_ord"]), lambda ords: F.transform(listing["fence_ord"], lambda place: F.array_contains(ords, place))
+    )
     zipped = F.arrays_zip(
         listing["id"],
         listing["name"],
         F.array_repeat(vehicle_id.cast("string"), F.size(listing)),
         F.array_repeat(lat.cast("double"), F.size(listing)),
         F.array_repeat(lon.cast("double"), F.size(listing)),
-        F.transform(listing["fence_ord"], lambda place: F.array_contains(ords, place)),
+        F.get(flags, F.lit(0)),
     ).cast(RESULT_ARRAY)
     return F.when(lat.isNotNull() & lon.isNotNull(), zipped).otherwise(F.array().cast(RESULT_ARRAY))
 
