@@ -94,5 +94,45 @@ def test_pieces_equal_the_library_and_decode(spark):
     for row in pieces.decode_ids(spark, encoded, path).orderBy("doc_id", "chunk").collect():
         back[row.doc_id].append(row.text)
     assert ids == {i: model.encode(t or "") for i, t in texts().items()}
-    assert {i: " ".join(t) for i, t in back.items()} == {i: t or "" for i, t in texts().items()}
+    assert {i: "".join(t) for i, t in back.items()} == {i: t or "" for i, t in texts().items()}
     assert max(len(t) for t in back.values()) > 50
+
+
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_unigram_scan_equals_the_library(spark, scratch, byte_fallback):
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2
+
+    # A unigram model made up for the test: the pieces of a public file with invented scores.
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        spec = sentencepiece_model_pb2.ModelProto.FromString(f.read())
+    spec.trainer_spec.model_type = spec.trainer_spec.UNIGRAM
+    spec.trainer_spec.byte_fallback = byte_fallback
+    draw = np.random.default_rng(4)
+    for piece in spec.pieces:
+        if piece.type == piece.NORMAL:
+            piece.score = -8 - draw.random() * 4
+        elif piece.type == piece.BYTE and not byte_fallback:
+            piece.type = piece.UNUSED
+    path = f"{scratch}/unigram.model"
+    with open(path, "wb") as f:
+        f.write(spec.SerializeToString())
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    unknown = "\U00013000"
+    rows = {
+        1: "".join(draw.choice(list("etaoinshrdlu"), 1500)), 2: "Some words  and a word again. " * 40, 3: unknown * 230 + "end",
+        4: f"ab{unknown}{unknown}" * 90, 5: "short", 6: "", 7: None, 8: "a" * 101,
+    }
+    docs = spark.createDataFrame([*rows.items(), (8, rows[8])], "doc_id long, text string")
+    encoded = pieces.encode_texts(spark, docs, path, chunk_chars=50)
+    found = defaultdict(list)
+    for row in encoded.where("doc_id < 8").orderBy("doc_id", "chunk").collect():
+        found[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
+    assert found == {i: model.encode(t or "") for i, t in rows.items() if i < 8}
+    twice = encoded.where("doc_id = 8").collect()
+    assert sum(len(r.ids) // 4 for r in twice) == 2 * len(model.encode(rows[8]))
+    if byte_fallback:
+        back = defaultdict(str)
+        for row in pieces.decode_ids(spark, encoded.where("doc_id < 8"), path).orderBy("doc_id", "chunk").collect():
+            back[row.doc_id] += row.text
+        assert back == {i: t or "" for i, t in rows.items() if i < 8}
