@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,7 @@ INLINE = frozenset(
 #: Classes, ids and roles of readers' comments.
 COMMENT_NAMES = frozenset("comment comments comment-list comment-respond comments-area commentlist disqus disqus_thread replies reply respond".split())
 #: Classes, ids and roles of surroundings, as whole names: "has-sidebar" is a page's content.
+#: They say nothing of headings, paragraphs and parts of a line, whose ids often come from their words.
 AROUND_NAMES = COMMENT_NAMES | frozenset(
     "ad ads adbox advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies disclaimer "
     "footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related "
@@ -47,21 +48,30 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 #: Elements inside which an open one of those isn't ended.
 SCOPES = frozenset("article section main div ul ol dl table td th body blockquote".split())
 
+#: Characters that a site's own lines outside a marked article may have in all, however short the article.
+SITE_LINES = 200
+#: Links that a block outside marked articles needs to be taken for a list of links.
+LINK_LIST = 3
+
 #: Elements of headings, by rank.
 HEADINGS = {f"h{rank}": rank for rank in range(1, 7)}
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>])*)(?:>|$)", re.S)
-_NAME = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: A site's own line at the end of a page.
+_RIGHTS = re.compile(r"(?:copyright\s*)?(?:©|\(c\))|copyright\s+\d{4}\b", re.I)
+_NAME = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 class Node:
     """An element with the totals of its subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "rank", "articles", "mains", "plain", "comments", "out")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "rank", "articles", "mains", "plain", "comments", "out", "inside")
 
     def __init__(self, tag: str, parent: Node | None, names: frozenset[str] = frozenset()):
         self.tag, self.parent = tag, parent
-        self.out, self.comments = _surrounds(tag, names, parent), not names.isdisjoint(COMMENT_NAMES)
+        #: Whether it is, or lies in, an element that marks a page's own content.
+        self.inside = tag in ("article", "main") or parent is not None and parent.inside
+        self.out, self.comments = _surrounds(tag, names, self.inside), not names.isdisjoint(COMMENT_NAMES)
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -72,16 +82,52 @@ class Node:
         self.plain = 0
 
 
-def _surrounds(tag: str, names: frozenset[str], node: Node | None) -> bool:
+def _surrounds(tag: str, names: frozenset[str], inside: bool) -> bool:
     if tag in AROUND or tag in RAW:
         return True
     if tag == "header":
-        while node and node.tag not in ("article", "main"):
-            node = node.parent
-        return node is None
+        return not inside
     return tag not in ("html", "body", "main", "article") and not names.isdisjoint(AROUND_NAMES)
 
 
+def _names(tag: str, attributes: str, inside: bool) -> frozenset[str]:
+    """The names that tell an element's role. A section's id within an article comes from its title."""
+    if tag == "p" or tag in HEADINGS or tag in INLINE:
+        return frozenset()
+    names: set[str] = set()
+    for kind, a, b, c in _NAME.findall(attributes):
+        found = (a or b or c).lower().split()
+        names.update(COMMENT_NAMES.intersection(found) if inside and tag == "section" and kind.lower() == "id" else found)
+    return frozenset(names)
+
+
+class _Path:
+    """The open elements, with the places of each kind, so that none has to be searched for."""
+
+    def __init__(self, root: Node):
+        self.nodes = [root]
+        self.places: dict[str, list[int]] = {}
+        self.scopes = [0]
+
+    def open(self, node: Node) -> None:
+        self.places.setdefault(node.tag, []).append(len(self.nodes))
+        if node.tag in SCOPES:
+            self.scopes.append(len(self.nodes))
+        self.nodes.append(node)
+
+    def last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element of these kinds; 0 without any."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def close(self, place: int) -> None:
+        """End the element at a place and all in it."""
+        while len(self.nodes) > place:
+            tag = self.nodes.pop().tag
+            self.places[tag].pop()
+            if tag in SCOPES:
+                self.scopes.pop()
+
+
 def _release(root: Node) -> None:
     """Count every element's own text, and unmark surroundings that hold the page's.
 
@@ -114,39 +160,36 @@ def _release(root: Node) -> None:
 
 def parse(page: str) -> Node:
     """The page's elements, with those that surround an article marked."""
-    root = node = Node("body", None)
+    root = Node("body", None)
+    path = _Path(root)
     at = 0
     while match := _TAG.search(page, at):
         if match.start() > at:
-            node.parts.append(page[at : match.start()])
+            path.nodes[-1].parts.append(page[at : match.start()])
         at = match.end()
         if not match[2]:
             continue
         tag = match[2].lower()
         if match[1]:
-            up = node
-            while up is not root and up.tag != tag:
-                up = up.parent
-            node = up.parent if up is not root else node
+            if place := path.last([tag]):
+                path.close(place)
             continue
         if tag in ("html", "body", "head"):
             continue
         if tag not in INLINE:
             # A block ends an open paragraph, and an item ends the item before it.
-            ends, up = SIBLINGS.get(tag, set()) | {"p"}, node
-            while up is not root and up.tag not in ends and up.tag not in SCOPES:
-                up = up.parent
-            if up is not root and up.tag in ends:
-                node = up.parent
-        names = " ".join(a or b or c for a, b, c in _NAME.findall(match[3])).lower() if match[3] else ""
-        child = Node(tag, node, frozenset(names.split()))
+            place = path.last(SIBLINGS.get(tag, set()) | {"p"})
+            if place and place >= path.scopes[-1]:
+                path.close(place)
+        node = path.nodes[-1]
+        child = Node(tag, node, _names(tag, match[3], node.inside))
         node.parts.append(child)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not match[3].rstrip().endswith("/"):
-            node = child
-    node.parts.append(page[at:])
+            path.open(child)
+    path.nodes[-1].parts.append(page[at:])
     _release(root)
     return root
 
@@ -215,7 +258,10 @@ def article(root: Node) -> tuple[Node, float]:
         node.total = max(node.total, node.density)
         if node.parent:
             node.parent.total += node.total if node.tag in INLINE else node.density
-    best = max((n for n in nodes if n.tag not in INLINE), key=lambda n: n.total)
+    # A short article may weigh less than the site's own lines beside it.
+    own = sum(n.chars for n in nodes if n.inside and not (n.parent and n.parent.inside))
+    marked = own > 0 and root.chars - own <= max(own, SITE_LINES)
+    best = max((n for n in nodes if n.tag not in INLINE and (n.inside or not marked)), key=lambda n: n.total)
     least, up = best.density, best
     while up := up.parent:
         least = min(least, up.density)
@@ -235,11 +281,13 @@ def main_text(page: str) -> str:
             blocks[-1].append(part)
         elif part.tag == "br":
             blocks[-1].append(" ")
-        elif not part.out and (part is best or part.tag == "a" or 2 * part.link_chars <= part.chars or part.density >= least):
+        elif not part.out and (part is best or part.inside or part.link_tags < LINK_LIST or 2 * part.link_chars <= part.chars or part.density >= least):
             inline = part.tag in INLINE
             rest.extend([*([] if inline else [None]), *reversed(part.parts), *([] if inline else [None])])
-    lines = (" ".join(html.unescape("".join(block)).split()) for block in blocks)
-    return "\n\n".join(line for line in lines if line)
+    lines = [line for block in blocks if (line := " ".join(html.unescape("".join(block)).split()))]
+    while lines and not best.inside and len(lines[-1]) <= SITE_LINES and _RIGHTS.match(lines[-1]):
+        lines.pop()
+    return "\n\n".join(lines)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

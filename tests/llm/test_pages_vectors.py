@@ -30,6 +30,12 @@ PAGES = [
     (f'<div class="widget"><article>{PARAGRAPHS}</article></div><aside>{PARAGRAPHS * 2}</aside>', "\n\n".join([LONG] * 3)),
     (f'<div>{PARAGRAPHS}</div><ol class="comments"><li><article>{PARAGRAPHS * 2}</article></ol>', "\n\n".join([LONG] * 3)),
     (f'<div class="banner"><main>{PARAGRAPHS}</main></div><footer>{PARAGRAPHS * 2}</footer>', "\n\n".join([LONG] * 3)),
+    (f'<article><h1>T</h1>{PARAGRAPHS}<h2 id="cookies">Cookies</h2><p>Open the <span class="menu">File</span> menu.</p></article>', "\n\n".join(["T", *[LONG] * 3, "Cookies", "Open the File menu."])),
+    (f'<article><h1>T</h1><section id="social"><h2>Social</h2>{PARAGRAPHS}</section><section id="comments">{PARAGRAPHS}</section></article>', "\n\n".join(["T", "Social", *[LONG] * 3])),
+    (f'<article><p>By <a>A. Long Name</a></p>{PARAGRAPHS}<ul><li><a>Source 1</a><li><a>Source 2</a></ul></article>', "\n\n".join(["By A. Long Name", *[LONG] * 3, "Source 1", "Source 2"])),
+    ("<article><h1>T</h1><p>Short.</p></article><div>Copyright 2024 Made-up Site. All rights reserved everywhere.</div>", "T\n\nShort."),
+    ("<div><h1>T</h1><p>Short.</p></div><div>&copy; 2024 Made-up Site. All rights reserved everywhere.</div>", "T\n\nShort."),
+    (f"{'<div>' * 20000}deep{'</p>' * 100000}{'<b>' * 20000}{'<hr>' * 20000}", "deep"),
     ("just text", "just text"),
     ("<p>unclosed <a href='x>'", "unclosed"),
     ("", ""),
@@ -45,6 +51,12 @@ def test_main_text(spark):
     assert {r.page_id: r.text for r in out.collect()} == {i: text for i, (_, text) in enumerate(PAGES)}
 
 
+def test_main_text_of_repeated_rows_and_none(spark):
+    pages = spark.createDataFrame([(1, "u", "<p>text")] * 2 + [(None, None, None)], "page_id int, url string, html string")
+    assert sorted(map(tuple, main_text.extract_main_text(spark, pages).collect()), key=str) == [(1, "u", "text")] * 2 + [(None, None, "")]
+    assert main_text.extract_main_text(spark, pages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("block", [7, 1000])
 def test_similar_vectors_against_all_pairs(spark, block, monkeypatch):
     monkeypatch.setattr(vector_join, "BLOCK", block)
