@@ -124,8 +124,10 @@ def write_training_order(
     and empty texts are that id alone. Every sequence has ``size`` ids but the last, whose
     record is filled with zeros. Ids take two bytes if the vocabulary allows, else four.
     ``folder`` is a path or URI that all executors share, by default a new one below the
-    checkpoint folder. The same documents, key and sizes give the same files. The texts are
-    read twice, first to count each task's ids; only these counts reach the driver.
+    checkpoint folder. The documents follow each other in the order
+    in which Spark reads them, so the same files need the same splits too, or ``docs`` sorted
+    by a column without ties. Repeated rows are each written. The texts are read twice, first
+    to count each task's ids; only these counts reach the driver.
     """
     ship_package(spark)
     folder = folder or new_work_dir(spark, "training_order")

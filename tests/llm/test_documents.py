@@ -67,6 +67,26 @@ def test_shared_lines(spark, batches):
     assert line_runs.drop_shared_lines(spark, docs.limit(0)).count() == 0
 
 
+def test_texts_under_one_id_lose_their_own_lines_only(spark):
+    shared, other = "A line that many documents of the test share", "A line of one text only, long enough to count"
+    rows = [(i, f"{shared}\nend") for i in range(2, 8)] + [(1, f"{other}\n{other}"), (1, shared), (None, shared)]
+    out = line_runs.drop_shared_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(i, "end") for i in range(2, 7)] + [(7, f"{shared}\nend"), (1, f"{other}\n{other}"), (1, ""), (None, shared)]
+    assert sorted(((r.doc_id, r.text) for r in out.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_batches_lose_lines_of_earlier_ones(spark, scratch):
+    seen, index = set(), f"{scratch}/index"
+    draw = np.random.default_rng(2)
+    for batch in range(6):
+        rows = {10 * batch + i: [f"This is line number {n} of a made-up collection" for n in draw.integers(0, 60, 8)] + ["end"] for i in range(4)}
+        docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in rows.items()], "doc_id long, text string")
+        out = line_runs.drop_known_lines(spark, docs, index)
+        assert {r.doc_id: r.text for r in out.collect()} == {i: "\n".join(x for x in lines if x not in seen) for i, lines in rows.items()}
+        seen |= {line for lines in rows.values() for line in lines} - {"end"}
+    assert line_runs.LineRuns(spark, index).runs().count() == len(seen)
+
+
 def test_runs_are_merged_by_level(spark, scratch):
     runs = line_runs.LineRuns(spark, scratch, fan_out=2)
     for i in range(5):
