@@ -41,6 +41,10 @@ ENTITY = T.StructType(
     ]
 )
 
+# Payload bytes whose decoded rows a task holds at once. Rows take many times the room of
+# their payload, so a task's memory would otherwise follow the size of its Arrow batches.
+DECODE_BYTES = 1 << 18
+
 # Columns of Spark's binary file source, declared for streaming reads.
 BINARY_FILE = T.StructType(
     [
@@ -171,20 +175,24 @@ def _decode_batches(batches, descriptor_set):
     out_schema = to_arrow_schema(DECODED)
     feed_message = feed_message_class(descriptor_set)
     for batch in batches:
-        cols = batch.to_pydict()
         # Landing times as integer microseconds, free of any time zone.
-        micros = batch.column("fetched_at").cast(pa.int64()).to_pylist()
-        rows = []
+        micros = batch.column("fetched_at").cast(pa.int64())
+        rows, held = [], 0
         for path, fetched_at, us, content in zip(
-            cols["path"], cols["fetched_at"], micros, cols["content"]
+            batch.column("path"), batch.column("fetched_at"), micros, batch.column("content")
         ):
-            row = {"path": path, "fetched_at": fetched_at}
+            if held >= DECODE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema=out_schema)
+                rows, held = [], 0
+            us, content = us.as_py(), content.as_py() or b""
+            row = {"path": path.as_py(), "fetched_at": fetched_at.as_py()}
+            rows.append(row)
+            held += len(content)
             msg = feed_message()
             try:
-                msg.ParseFromString(content or b"")
+                msg.ParseFromString(content)
             except Exception as exc:
                 row["error"] = f"{type(exc).__name__}: {exc}"
-                rows.append(row)
                 continue
             seconds = None if us is None else us // 1_000_000
             if msg.HasField("header"):
@@ -192,7 +200,6 @@ def _decode_batches(batches, descriptor_set):
                 row["header_timestamp"] = _opt_long(msg.header, "timestamp")
             row["entity_count"] = len(msg.entity)
             row["entities"] = [_entity_row(e, seconds) for e in msg.entity]
-            rows.append(row)
         yield pa.RecordBatch.from_pylist(rows, schema=out_schema)
 
 

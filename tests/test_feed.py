@@ -1,6 +1,8 @@
 import json
 from datetime import datetime, timezone
 
+import pyarrow as pa
+
 from geofleet.functions.gtfs_realtime import feed_message_class
 from geofleet.operators import feed as FD
 from geofleet.sources import feed as S
@@ -130,3 +132,16 @@ def test_out_of_range_times_do_not_fail_the_batch(spark):
     dec = {r.path: r for r in S.decode_snapshots(snaps).collect()}
     assert dec["big.pb"].error is None and dec["big.pb"].header_timestamp is None
     assert dec["big.pb"].entities[0].timestamp is None and dec["ok.pb"].entities[0].timestamp == 5
+
+
+def test_decoded_rows_leave_a_task_before_it_has_decoded_its_whole_batch():
+    content = _snapshot([{"id": f"e{i}", "lat": 1.5, "lon": 2.5, "vid": f"v{i}"} for i in range(100)])
+    count = 4 * S.DECODE_BYTES // len(content)
+    paths = [f"{i}.pb" for i in range(count)]
+    batch = pa.RecordBatch.from_pydict({
+        "path": paths, "fetched_at": pa.array([FETCHED] * count, pa.timestamp("us", "UTC")), "content": [content] * count,
+    })
+    parts = list(S._decode_batches([batch], None))
+    assert [path for part in parts for path in part["path"].to_pylist()] == paths
+    assert max(part.num_rows for part in parts) * len(content) < S.DECODE_BYTES + len(content)
+    assert all(entities.is_valid and len(entities) == 100 for part in parts for entities in part["entities"])
