@@ -7,6 +7,10 @@ group is a signature: at least one is the same for both sets (Arasu et al., 2006
 Documents that share signatures form families, within which sets are compared in
 bounded blocks. Families never reach past two bands, so a passage that sets of all
 sizes share doesn't chain them together. No pair of documents is ever written out.
+
+Sets that have only a common passage in a part still chain families together, the more
+so the more documents there are. Large families are therefore split: there a shared
+signature only ties sets whose sketches leave room for a link.
 """
 
 from __future__ import annotations
@@ -28,6 +32,15 @@ from geofleet.sources.tables import new_work_dir
 #: Sets compared at once are at most twice this many.
 BLOCK = 400
 
+#: Families with more sets than this are split by sketches.
+WIDE = 1600
+
+#: Bits of a sketch.
+BITS = 1024
+
+#: Sets with one signature that a task holds at once, and those it compares with all others.
+HELD, PIVOTS = 1 << 16, 2000
+
 
 @lru_cache(maxsize=None)
 def band(number: int, percent: int) -> tuple[int, int]:
@@ -154,6 +167,131 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
+def _sign_all(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """(signature, node) of the texts' sets, every signature of each."""
+    for batch in slices(batches, "text"):
+        made, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for key, shingles in {_set_key(s): s for s in _sets(batch.column("text"), width)}.items():
+            own, tags = signatures(shingles, percent)
+            made.append(own)
+            nodes.append(key ^ tags << 48)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(made).astype(np.int64)), pa.array(np.concatenate(nodes))], ["signature", "node"])
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """(node, size, bits) of the texts' sets under both of their tags.
+
+    A bit tells whether an odd number of shingles fall on it, so two sketches differ in
+    no more bits than their sets differ in shingles.
+    """
+    for batch in slices(batches, "text"):
+        rows = []
+        for key, shingles in {_set_key(s): s for s in _sets(batch.column("text"), width) if len(s)}.items():
+            odd = np.bincount((mix(shingles) % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+            bits, number = np.packbits(odd.astype(np.uint8)).tobytes(), band_of(len(shingles), percent)
+            rows += [(key ^ tag << 48, len(shingles), bits) for tag in (number, number + 1)]
+        node, size, bits = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(bits, pa.binary())], ["node", "size", "bits"])
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct rows whose signature another node has too, of rows sorted by signature and node."""
+    sign, node, tied = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        sign = np.concatenate([sign, batch.column("signature").to_numpy()])
+        node = np.concatenate([node, batch.column("node").to_numpy()])
+        new = np.concatenate([[True], (sign[1:] != sign[:-1]) | (node[1:] != node[:-1])])
+        sign, node = sign[new], node[new]
+        like = sign[1:] == sign[:-1]
+        # Whether the last row's signature goes on is only known with the next batch.
+        live = np.concatenate([[tied], like]) | np.concatenate([like, [False]])
+        yield pa.RecordBatch.from_arrays([pa.array(sign[:-1][live[:-1]]), pa.array(node[:-1][live[:-1]])], ["signature", "node"])
+        sign, node, tied = sign[-1:], node[-1:], bool(live[-1])
+    if tied:
+        yield pa.RecordBatch.from_arrays([pa.array(sign), pa.array(node)], ["signature", "node"])
+
+
+def _near(sign: np.ndarray, node: np.ndarray, size: np.ndarray, bits: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """Pairs of nodes that connect all sets of one signature whose sketches leave room for a link.
+
+    The first set of each signature meets the others, then the next one left does. Where
+    many sets have the signature, those near the first leave with it. What they could link
+    with is at most twice as far from the first, and is tied to it as well.
+    """
+    count = np.unique(sign, return_inverse=True, return_counts=True)
+    many = count[2][count[1]] > 64
+    for turn in range(PIVOTS + 1):
+        if not len(sign):
+            return
+        first = np.concatenate([[True], sign[1:] != sign[:-1]])
+        hub = np.maximum.accumulate(np.where(first, np.arange(len(sign)), 0))
+        apart = np.bitwise_count(bits ^ bits[hub]).sum(axis=1, dtype=np.int64) * (100 + percent)
+        near = apart <= (100 - percent) * (size + size[hub])
+        reach = size + size[hub] + 2 * -(-100 * size // percent)
+        tied = np.where(many, apart <= (100 - percent) * reach, near) | (turn == PIVOTS)
+        tied &= ~first
+        yield np.column_stack([node[tied], node[hub[tied]]])
+        left = ~first & ~(many & near)
+        sign, node, size, bits, many = sign[left], node[left], size[left], bits[left], many[left]
+
+
+def _tie_near(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Tie sets that share a signature and may be alike, in rows sorted by signature."""
+    held, full = None, None
+
+    def out(rows: list[np.ndarray]) -> pa.RecordBatch:
+        # A signature with more sets than a task holds ties all of them.
+        whole = rows[0] == full if full is not None else np.zeros(len(rows[0]), bool)
+        pairs = [np.column_stack([rows[1][whole], np.repeat(rows[1][whole][:1], whole.sum())])]
+        pairs = np.concatenate([*pairs, *_near(*(r[~whole] for r in rows), percent)])
+        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = [batch.column(c).to_numpy() for c in ("signature", "node", "size")]
+        bits = np.frombuffer(b"".join(batch.column("bits").to_pylist()), np.uint64)
+        rows.append(bits.reshape(-1, BITS // 64))
+        held = rows if held is None else [np.concatenate(pair) for pair in zip(held, rows)]
+        last = np.searchsorted(held[0], held[0][-1])
+        if last:
+            yield out([r[:last] for r in held])
+            held = [r[last:] for r in held]
+        if len(held[0]) > HELD:
+            full = held[0][0]
+            yield out(held)
+            held = [r[:1] for r in held]
+    if held is not None:
+        yield out(held)
+
+
+def _split_wide(texts: DataFrame, members: DataFrame, work: str, width: int, percent: int) -> DataFrame:
+    """``members`` (doc_id, node, family) with large families split where sketches rule links out."""
+    read = texts.sparkSession.read
+    members.write.parquet(f"{work}/members")
+    members = read.parquet(f"{work}/members")
+    members.groupBy("family").count().where(F.col("count") > WIDE).select("family").write.parquet(f"{work}/wide")
+    wide = read.parquet(f"{work}/wide")
+    if wide.isEmpty():
+        return members
+    inside = members.join(wide, "family", "left_semi")
+    texts.join(inside.select("doc_id").distinct(), "doc_id", "left_semi").select("text").write.parquet(f"{work}/wide_texts")
+    texts = read.parquet(f"{work}/wide_texts")
+    rows = texts.mapInArrow(partial(_sign_all, width=width, percent=percent), "signature bigint, node bigint")
+    rows = rows.join(inside.select("node"), "node", "left_semi").select("signature", "node")
+    shared = rows.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_shared, "signature bigint, node bigint")
+    sketches = texts.mapInArrow(partial(_sketch, width=width, percent=percent), "node bigint, size bigint, bits binary")
+    sketched = shared.join(sketches.dropDuplicates(["node"]), "node").select("signature", "node", "size", "bits")
+    ties = sketched.repartition("signature").sortWithinPartitions("signature")
+    ties = ties.mapInArrow(partial(_tie_near, percent=percent), "a bigint, b bigint")
+    parts = connected_components(ties, f"{work}/parts").withColumnRenamed("root", "family")
+    split = inside.drop("family").join(parts, "node").select(*members.columns)
+    return members.join(wide, "family", "left_anti").select(*members.columns).union(split)
+
+
 def _compare(table: pa.Table, width: int, percent: int) -> pa.Table:
     """Links within one pair of blocks, as one edge from each linked document to the smallest it reaches."""
     table = table.sort_by("doc_id")
@@ -208,7 +346,8 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     kinds = summaries.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.min("band").alias("band"))
     tagged = kinds.select(F.col("first_id").alias("doc_id"), "set_key", F.explode(F.array("band", F.col("band") + 1)).alias("tag"))
     tagged = tagged.select("doc_id", F.col("set_key").bitwiseXOR(F.shiftleft("tag", 48)).alias("node"))
-    members = tagged.join(families, "node").select("doc_id", F.col("root").alias("family"))
+    members = tagged.join(families, "node").select("doc_id", "node", F.col("root").alias("family"))
+    members = _split_wide(texts, members, f"{work}/split", width, percent).select("doc_id", "family")
     dealt = deal_blocks(members, ["family"], "doc_id", BLOCK, f"{work}/blocks")
     # Texts travel, as they take half the room of their shingles. A repeated row only
     # adds a copy of its text to the block.

@@ -99,6 +99,7 @@ def test_runs_are_merged_by_level(spark, scratch):
 @pytest.mark.parametrize("width,percent", [(3, 90), (5, 80)])
 def test_similar_documents_against_all_pairs(spark, width, percent, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK", 5)  # several blocks in a family
+    monkeypatch.setattr(jaccard_join, "WIDE", 5)  # and families that are split
     sets = {}
     for i, text in texts().items():
         words = WORD.findall(lower(text))
@@ -119,6 +120,28 @@ def test_similar_documents_against_all_pairs(spark, width, percent, monkeypatch)
     assert jaccard_join.similar_documents(spark, table(spark).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("held", [1 << 16, 8])
+def test_a_common_passage_does_not_chain_families(spark, monkeypatch, held):
+    monkeypatch.setattr(jaccard_join, "WIDE", 10)
+    monkeypatch.setattr(jaccard_join, "HELD", held)
+    dealt = []
+    deal = jaccard_join.deal_blocks
+
+    def watch(members, *args):
+        dealt.append(max(r["count"] for r in members.groupBy("family").count().collect()))
+        return deal(members, *args)
+
+    monkeypatch.setattr(jaccard_join, "deal_blocks", watch)
+    passage = " ".join(f"shared{k}" for k in range(40))
+    rows = []
+    for i in range(0, 120, 2):
+        own = " ".join(f"w{i}x{k}" for k in range(70))
+        rows += [(i, f"{passage} {own}"), (i + 1, f"{passage} {own} end")]
+    out = jaccard_join.similar_documents(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in out} == {i: i - i % 2 for i in range(120)}
+    assert held == 8 or dealt == [2]
+
+
 @pytest.mark.parametrize("size", [10, 40, 300])
 def test_sets_at_the_threshold_share_a_signature(size):
     draw = np.random.default_rng(size)
