Read each result message once when its events are decoded

Symptom: stream_feed_to_dashboard spends most of its time in the stage that writes the event log.
Evidence: Spark puts a size check before an explode and moved it below the JSON parse, so every message was parsed again in a filter. That stage took 82 s of JVM CPU for 170,890 messages.
Fix: The parsed array passes through a one-element generator, as positions already do, so the check runs on the parsed array.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2266 -> 1525 s, shuffle 1.49 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 7.21 GB, longest task 68 -> 57 s, peak JVM execution memory of a task 539 -> 105 MB; at 6 GB of input CPU 12893 -> 7833 s, shuffle 8.92 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 50.30 -> 43.33 GB, longest task 151 -> 104 s, peak JVM execution memory of a task 438 -> 403 MB; with hot keys, at 1 GB of input CPU 2409 -> 1551 s, shuffle 1.49 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 7.21 GB, longest task 72 -> 64 s, peak JVM execution memory of a task 539 -> 105 MB.

@@ -25,7 +25,9 @@ def decode_events(records: DataFrame, keep: tuple[str, ...] = ("partition", "off
     give repeated events. Columns: ``keep``, fence_ord, the six element fields
     and ``event_time`` (the element's own timestamp text, usually absent).
     """
-    parsed = records.select(*keep, M.parse_results(M.value_text(F.col("value"))).alias("_a"))
+    # Wrapped in a one-element generator: the size check that Spark adds before an explode
+    # would otherwise move below the parse and read every message again.
+    parsed = records.select(*keep, F.explode(F.array(M.parse_results(M.value_text(F.col("value"))))).alias("_a"))
     return parsed.select(*keep, F.posexplode("_a").alias("fence_ord", "_e")).select(
         *keep,
         F.col("fence_ord").cast("int").alias("fence_ord"),

@@ -39,6 +39,12 @@ def test_decode_and_labels(spark):
     assert {r.vehicle_id for r in rows} == {"v1", None, ""}
 
 
+def test_decoding_reads_each_message_once(spark):
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    plan = E.decode_events(spark.createDataFrame(RESULTS, schema))._jdf.queryExecution().optimizedPlan().toString()
+    assert [line for line in plan.splitlines() if "from_json" in line and "Filter" in line] == []
+
+
 def test_counts_agree(spark):
     df = spark.createDataFrame(RESULTS, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
     assert E.event_count(E.decode_events(df)).first()[0] == 12
