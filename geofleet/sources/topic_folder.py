Order positions before making the results topic's records

Symptom: stream_feed_to_dashboard tests all positions against the fences twice and shuffles and stores the large result records before they reach the topic.
Evidence: Sorting samples its input first, so two stages of 16 and 13 s JVM CPU each made all 170,890 result records; the second shuffled 134 MB of them.
Fix: The positions are sorted and get their offsets first. Result records are then made once and written straight to the topic.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2266 -> 1525 s, shuffle 1.49 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 7.21 GB, longest task 68 -> 57 s, peak JVM execution memory of a task 539 -> 105 MB; at 6 GB of input CPU 12893 -> 7833 s, shuffle 8.92 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 50.30 -> 43.33 GB, longest task 151 -> 104 s, peak JVM execution memory of a task 438 -> 403 MB; with hot keys, at 1 GB of input CPU 2409 -> 1551 s, shuffle 1.49 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 7.21 GB, longest task 72 -> 64 s, peak JVM execution memory of a task 539 -> 105 MB.

@@ -9,6 +9,7 @@ gaps. Streams read the folder as they read a topic, and may be chained through i
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +38,17 @@ def _end_offset(spark: SparkSession, folder: str, batch_id: int) -> int:
     return spark.read.parquet(f"{folder}/_ends/batch-{batch_id:012d}").first()["end"]
 
 
-def append_batch(records: DataFrame, folder: str, batch_id: int, order: tuple[str, ...] = ()) -> None:
+def append_batch(
+    records: DataFrame, folder: str, batch_id: int, order: tuple[str, ...] = (), finish: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
     """Append one micro-batch of (key, value, timestamp) records, in ``order`` if any is given.
 
     Batches are numbered from 0 without gaps, as a stream numbers them. Repeating a batch
     after a failure changes nothing.
+
+    ``finish`` makes the records to store from the given ones, one from each, and keeps
+    ``offset`` and ``timestamp``. It runs once, after the records have their offsets, so costly
+    or large records are neither made for sorting nor moved by it.
     """
     spark = records.sparkSession
     if path_exists(spark, batch_path(folder, batch_id)):
@@ -59,10 +66,12 @@ def append_batch(records: DataFrame, folder: str, batch_id: int, order: tuple[st
     first = spark.createDataFrame(starts, "task bigint, start bigint")
     offset = F.col("start") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
     topic = folder.rstrip("/").rsplit("/", 1)[-1]
-    numbered = placed.join(F.broadcast(first), "task").select(
-        F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit(topic).alias("topic"), F.lit(0).alias("partition"), offset.alias("offset"), "timestamp"
+    numbered = placed.join(F.broadcast(first), "task").withColumn("offset", offset)
+    finished = finish(numbered) if finish else numbered
+    stored = finished.select(
+        F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit(topic).alias("topic"), F.lit(0).alias("partition"), "offset", "timestamp"
     )
-    numbered.write.parquet(f"{aside}/batch")
+    stored.write.parquet(f"{aside}/batch")
     # The end is known before the batch shows, so that the next one can always go on from it.
     spark.range(1).select(F.lit(end).cast("bigint").alias("end")).write.mode("overwrite").parquet(f"{folder}/_ends/batch-{batch_id:012d}")
     files, final = _path(spark, batch_path(folder, batch_id))
@@ -70,9 +79,16 @@ def append_batch(records: DataFrame, folder: str, batch_id: int, order: tuple[st
         raise OSError(f"could not move a batch to {final}")
 
 
-def start_folder_sink(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None, order: tuple[str, ...] = ()) -> StreamingQuery:
-    """Continuously append a stream's (key, value, timestamp) records to a topic folder."""
-    writer = records.writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, folder, batch_id, order))
+def start_folder_sink(
+    records: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    order: tuple[str, ...] = (),
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Continuously append a stream's (key, value, timestamp) records to a topic folder; see ``append_batch``."""
+    writer = records.writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, folder, batch_id, order, finish))
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "30 seconds"})).start()
 
 

@@ -57,8 +57,11 @@ def stages(
         return topic_folder.read_folder_stream(spark, f"{folder}/positions")
 
     def results() -> StreamingQuery:
-        found = process(positions(), catalog, keep=("partition", "offset", "timestamp"))
-        return topic_folder.start_folder_sink(found, f"{folder}/results", f"{checkpoints}/results", trigger, order=("partition", "offset"))
+        # Positions are put in order before they are tested: a result record lists every fence and is far larger.
+        return topic_folder.start_folder_sink(
+            positions(), f"{folder}/results", f"{checkpoints}/results", trigger, order=("partition", "offset"),
+            finish=lambda records: process(records, catalog, keep=("offset", "timestamp")),
+        )
 
     return {
         "ingest": lambda: start_ingest(snapshots, folder, f"{checkpoints}/ingest", trigger),

@@ -2,6 +2,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from geofleet import cli
 from geofleet.sources import topic_folder
@@ -45,6 +46,25 @@ def test_a_repeated_batch_is_kept_once(spark, scratch):
     assert [(r.offset, r.value.decode()) for r in got] == [(i, str(i % 9)) for i in range(27)]
 
 
+def test_finished_records_are_made_once_and_keep_the_order(spark, scratch):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def finished(value):
+        made.add(1)
+        return f"record {value}"
+
+    rows = spark.createDataFrame([(None, f"{i:02d}", record(i, "")[5]) for i in range(40)], "key string, value string, timestamp timestamp").repartition(5)
+    for batch in range(2):
+        topic_folder.append_batch(
+            rows, f"{scratch}/topic", batch, order=("value",),
+            finish=lambda placed: placed.select("key", finished("value").alias("value"), "offset", "timestamp"),
+        )
+    got = topic_folder.read_folder(spark, f"{scratch}/topic").orderBy("offset").collect()
+    assert [(r.offset, r.value.decode()) for r in got] == [(i, f"record {i % 40:02d}") for i in range(80)]
+    assert made.value == 80
+
+
 def test_command_needs_all_places(capsys):
     with pytest.raises(SystemExit):
         cli.main(["serve", "--source", os.devnull])
