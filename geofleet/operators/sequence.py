Shuffle each vehicle's reports once when visits are put together

Symptom: zone_dwell_sessions shuffles far more than it reads.
Evidence: Every vehicle was cut into days, and each of three ordered steps joined a summary of these days back to all rows. The plan had 36 exchanges, 12 of them reused, and wrote 308 MB of shuffle for 0.04 GB of input.
Fix: Only vehicles above 100,000 reports are cut into slices. What a slice must know of its neighbours enters its window as one more row, so nothing is joined back. All other vehicles need one shuffle for all three steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1541 -> 887 s, shuffle 3.08 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 386 -> 243 MB; at 6 GB of input CPU 7216 -> 3543 s, shuffle 18.52 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 62 -> 61 s, peak JVM execution memory of a task 739 -> 621 MB; with hot keys, at 1 GB of input CPU 1505 -> 848 s, shuffle 3.08 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 386 -> 243 MB.

@@ -3,15 +3,14 @@
 A window partitioned by key sends every row of a key to one task. The default
 vehicle id that unconfigured devices report can hold a large share of all
 records, so the window is instead partitioned by (key, bucket), where the
-bucket is a slice of the ordering's leading time column. Rows at a bucket
-boundary take their neighbour from a small per-(key, bucket) summary: the last
-value of the previous non-empty bucket, or the first value of the next one.
+bucket is a slice of the ordering's leading time column.
 
-Buckets adapt to the data (``time_buckets``): an ordinary key gets one bucket
-per UTC day, while a hot key, one with more rows than a target, has its time
-span cut into slices of about that many rows each. Hot keys are found with one
-partially aggregated count, and their list is size-checked before it is
-broadcast.
+Only hot keys, those with more rows than a target, are cut into slices of about
+that many rows each (``time_buckets``). They are found with one partially
+aggregated count. Any other key has a single bucket and needs nothing from
+elsewhere. What a slice must know of the ones before it is a small summary. It
+enters the window as one more row of the slice, so the rows themselves are
+shuffled once and joined with nothing.
 
 The ordering must start with a timestamp column that the bucket is monotone in.
 """
@@ -21,7 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_MICROS = 86_400_000_000
+# The bucket of a key that isn't split. Where no key is, the column's metadata says so.
+WHOLE = -(2**63)
+_NONE_SPLIT = "no_key_is_split"
 # Rows a bucket of a hot key should hold on average, and the most hot keys
 # whose bucket widths are broadcast; beyond that every key gets fine buckets.
 TARGET_BUCKET_ROWS = 100_000
@@ -38,7 +39,7 @@ def time_buckets(
 ) -> DataFrame:
     """Add ``_bucket`` (a long, monotone in ``ts`` within each key).
 
-    Keys with at most ``target_rows`` rows use the UTC day. A hotter key's
+    Keys with at most ``target_rows`` rows have one bucket, ``WHOLE``. A hotter key's
     span is divided into about rows/target_rows equal slices. When more than
     ``max_hot_keys`` keys are hot, every key uses one-second buckets instead.
     """
@@ -60,31 +61,24 @@ def time_buckets(
             ((F.col("_t1") - F.col("_t0") + 1) * F.lit(target_rows) / F.col("_n")).cast("long"),
         ).alias("_w"),
     )
-    if hot.limit(max_hot_keys + 1).count() > max_hot_keys:
+    found = hot.limit(max_hot_keys + 1).collect()
+    if not found:
+        return df.withColumn("_bucket", F.lit(WHOLE).alias("_bucket", metadata={_NONE_SPLIT: True}))
+    if len(found) > max_hot_keys:
         return df.withColumn("_bucket", F.floor(micros / F.lit(FINE_BUCKET_MICROS)).cast("long"))
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col("_h_" + k))
         cond = c if cond is None else cond & c
     # The hot-key list holds at most max_hot_keys rows (checked above).
-    joined = df.join(F.broadcast(hot), cond, "left")
+    joined = df.join(F.broadcast(df.sparkSession.createDataFrame(found, hot.schema)), cond, "left")
     bucket = F.when(
         F.col("_w").isNotNull(),
         F.floor((micros - F.col("_t0")) / F.col("_w")).cast("long"),
-    ).otherwise(F.floor(micros / F.lit(DAY_MICROS)).cast("long"))
+    ).otherwise(F.lit(WHOLE))
     return joined.withColumn("_bucket", bucket).drop(*["_h_" + k for k in keys], "_t0", "_w")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias("_r_" + k) for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col("_r_" + k))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "left").drop(*["_r_" + k for k in keys])
-
-
 def _bucketed(
     df: DataFrame, keys: list[str], bucket: Column | None, order: list[str], target_rows: int
 ) -> DataFrame:
@@ -93,6 +87,27 @@ def _bucketed(
     return df.withColumn("_bucket", bucket)
 
 
+def _any_split(rows: DataFrame) -> bool:
+    return not rows.schema["_bucket"].metadata.get(_NONE_SPLIT, False)
+
+
+def _slices(rows: DataFrame) -> DataFrame:
+    """The rows of split keys. A row without a time has a null bucket, which comes first."""
+    return rows.where(~F.col("_bucket").eqNullSafe(F.lit(WHOLE)))
+
+
+def _carried(rows: DataFrame, keys: list[str], order: list[str], forward: bool) -> DataFrame:
+    """For each slice, the last row of the slice before it (or the first of the one after it)."""
+    pick = F.max_by if forward else F.min_by
+    row = F.struct(*[c for c in rows.columns if c not in (*keys, "_bucket")])
+    ends = _slices(rows).groupBy(*keys, "_bucket").agg(pick(row, F.struct(*order)).alias("_end"))
+    by = F.col("_bucket").asc() if forward else F.col("_bucket").desc()
+    # In a struct, so that a null bucket differs from none.
+    target = F.lead(F.struct("_bucket")).over(Window.partitionBy(*keys).orderBy(by))
+    moved = ends.select(*keys, target.alias("_to"), "_end").where(F.col("_to").isNotNull())
+    return moved.select(*keys, "_to._bucket", "_end.*")
+
+
 def neighbour(
     df: DataFrame,
     keys: list[str],
@@ -107,26 +122,35 @@ def neighbour(
 
     Rows that tie on the whole ordering must be identical copies; any of them
     may be taken. The first (or last) row of a key gets null. The input is
-    shuffled once, by (key, bucket); the bucket summary and the final join
-    reuse that partitioning. ``bucket`` None picks buckets with ``time_buckets``.
+    shuffled once, by (key, bucket). ``bucket`` None picks buckets with ``time_buckets``.
     """
     forward = direction == "previous"
     sort = [F.col(c).asc() if forward else F.col(c).desc() for c in order]
+    own = _bucketed(df, keys, bucket, order, target_rows)
+    rows = own.withColumn("_carried", F.lit(False))
+    if _any_split(own):
+        rows = rows.unionByName(_carried(own, keys, order, forward).withColumn("_carried", F.lit(True)))
     w = Window.partitionBy(*keys, "_bucket").orderBy(*sort)
-    local = (
-        _bucketed(df, keys, bucket, order, target_rows)
-        .withColumn("_nb", F.lag(value).over(w))
-        .withColumn("_pos", F.row_number().over(w))
+    return rows.withColumn(out, F.lag(value).over(w)).where(~F.col("_carried")).drop("_carried", "_bucket")
+
+
+def _heads(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """For each slice, how many order values its key has ``_before`` it and in ``_all``.
+
+    A head has the place of its slice's first row, so it takes no rank of its own.
+    """
+    sizes = (
+        _slices(rows).select(*keys, "_bucket", *order).distinct()
+        .groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*order)).alias("_first"))
+    )
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select(
+        *keys,
+        "_bucket",
+        "_first.*",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("_all"),
     )
-    order_key = F.struct(*[F.col(c) for c in order])
-    pick = F.max_by if forward else F.min_by
-    ends = local.groupBy(*keys, "_bucket").agg(pick(F.col(value), order_key).alias("_end"))
-    wb = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc() if forward else F.col("_bucket").desc())
-    carry = ends.select(*keys, "_bucket", F.lag("_end").over(wb).alias("_carry"))
-    joined = _null_safe_join(local, carry, keys + ["_bucket"])
-    return joined.withColumn(
-        out, F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_nb"))
-    ).drop("_nb", "_pos", "_carry", "_bucket")
 
 
 def dense_position(
@@ -145,18 +169,15 @@ def dense_position(
     ranks a whole hot key. With ``total_out``, also add the key's number of
     distinct order values.
     """
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c) for c in order])
-    local = _bucketed(df, keys, bucket, order, target_rows).withColumn("_rk", F.dense_rank().over(w))
-    counts = local.groupBy(*keys, "_bucket").agg(F.max("_rk").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    base = counts.select(
-        *keys,
-        "_bucket",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias("_key_total"),
-    )
-    joined = _null_safe_join(local, base, keys + ["_bucket"])
-    result = joined.withColumn(out, (F.col("_rk") + F.col("_base")).cast("bigint"))
+    rows = _bucketed(df, keys, bucket, order, target_rows)
+    part = Window.partitionBy(*keys, "_bucket")
+    base, total, split = F.lit(0), F.max("_rk").over(part), _any_split(rows)
+    if split:
+        rows = rows.unionByName(_heads(rows, keys, order), allowMissingColumns=True)
+        base, total = F.coalesce(F.max("_before").over(part), base), F.coalesce(F.max("_all").over(part), total)
+    result = rows.withColumn("_rk", F.dense_rank().over(part.orderBy(*order))).withColumn(out, (F.col("_rk") + base).cast("bigint"))
     if total_out:
-        result = result.withColumn(total_out, F.col("_key_total").cast("bigint"))
-    return result.drop("_rk", "_base", "_bucket", "_key_total")
+        result = result.withColumn(total_out, total.cast("bigint"))
+    if split:
+        result = result.where(F.col("_before").isNull())
+    return result.drop("_rk", "_before", "_all", "_bucket")

@@ -95,7 +95,7 @@ def _random_reports(seed, n, hot_share=0.4):
 @pytest.mark.parametrize("target_rows", [100_000, 40])
 def test_transitions_and_visits_match_brute_force(spark, target_rows):
     # With a target of 40 rows the shared id "0" (about 240 rows) is split into
-    # fine time buckets; with the default every id keeps one bucket per day.
+    # fine time buckets; with the default every id keeps one bucket.
     rows, reports = _random_reports(7, 600)
     snap = GF.snapshot_catalog(fences_df(spark, GRID_FENCES))
     reps = P.reports(records_df(spark, rows))
@@ -110,6 +110,30 @@ def test_transitions_and_visits_match_brute_force(spark, target_rows):
     assert got_visits == visits
 
 
+def test_visits_shuffle_ordinary_reports_once(spark):
+    rows, _ = _random_reports(5, 200)
+    snap = GF.snapshot_catalog(fences_df(spark, GRID_FENCES))
+    plan = Z.dwell_sessions(P.reports(records_df(spark, rows)), snap)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("target_rows", [100_000, 20])
+def test_neighbour_and_rank_with_missing_keys_and_times(spark, target_rows):
+    # Rows without a time come before all others of their key, also where the key is split.
+    rows = [(key, None if i < 3 else i * 7, i) for key in ("a", None) for i in range(90)] + [("b", None, 1), ("c", 5, 1)]
+    df = spark.createDataFrame(rows + rows[:4], "key string, s int, n int").select("key", F.timestamp_seconds("s").alias("ts"), "n")
+    expected = {(key, n): (n - 1 if n and key not in ("b", "c") else None) for key, _, n in rows}
+    after = {(key, n): (n + 1 if n < 89 and key not in ("b", "c") else None) for key, _, n in rows}
+    for direction, wanted in (("previous", expected), ("next", after)):
+        got = sequence.neighbour(df.distinct(), ["key"], None, ["ts", "n"], "n", "found", direction, target_rows).collect()
+        assert len(got) == len(rows) and {(r.key, r.n): r.found for r in got} == wanted
+    ranked = sequence.dense_position(df, ["key"], None, ["ts", "n"], "rank", "total", target_rows).collect()
+    assert len(ranked) == len(rows) + 4
+    assert {(r.key, r.n): (r["rank"], r.total) for r in ranked} == {
+        (key, n): ((1, 1) if key in ("b", "c") else (n + 1, 90)) for key, _, n in rows
+    }
+
+
 def test_time_buckets_split_only_hot_keys(spark):
     rows = [("hot", i) for i in range(2000)] + [("cold", i * 50) for i in range(30)]
     df = spark.createDataFrame(rows, "key string, s int").withColumn(
