Test each report against the fences once when transitions are found

Symptom: zone_transitions uses far more CPU than its work needs.
Evidence: Reports were tested against the fences before their time slices were known. Counting the reports of each vehicle, summing up the slices and the transitions themselves each repeated the tests, in stages of about 21 s JVM CPU each for 909,019 records.
Fix: Slices and their ends come from the plain reports; the fence tests run once, on the way into the window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1513 -> 740 s, shuffle 0.67 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 8090 -> 3398 s, shuffle 4.04 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 62 -> 56 s, peak JVM execution memory of a task 437 -> 403 MB; with hot keys, at 1 GB of input CPU 1668 -> 738 s, shuffle 0.67 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -47,8 +47,11 @@ def transitions(
     ordering is split into finer time buckets; ``bucket`` passes buckets
     already computed for the same reports.
     """
-    zoned = with_zone_set(reports, snapshot)
-    prev = sequence.neighbour(zoned, ["id"], bucket, ORDER, "zones", "_prev", target_rows=target_rows)
+    rows = reports.select("id", *ORDER, "latitude", "longitude", *keep)
+    # Buckets come from the plain reports, so that each report is tested against the fences once.
+    prev = sequence.neighbour(
+        rows, ["id"], bucket, ORDER, "zones", "_prev", target_rows=target_rows, derive=lambda placed: with_zone_set(placed, snapshot)
+    )
     before = F.coalesce(F.col("_prev"), F.array().cast(_ZONE))
     changes = F.concat(
         F.transform(F.array_except("zones", before), lambda z: F.struct(z.alias("z"), F.lit("enter").alias("t"))),

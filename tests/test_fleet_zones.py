@@ -110,6 +110,21 @@ def test_transitions_and_visits_match_brute_force(spark, target_rows):
     assert got_visits == visits
 
 
+def test_reports_meet_the_fences_once(spark, monkeypatch):
+    tested, with_zone_set = spark.sparkContext.accumulator(0), Z.with_zone_set
+
+    @F.udf("int")
+    def counted(place):
+        tested.add(1)
+        return place
+
+    monkeypatch.setattr(Z, "with_zone_set", lambda rows, snap: with_zone_set(rows.withColumn("partition", counted("partition")), snap))
+    rows, _ = _random_reports(3, 200)
+    snap = GF.snapshot_catalog(fences_df(spark, GRID_FENCES))
+    assert Z.transitions(P.reports(records_df(spark, rows)), snap).collect()
+    assert tested.value == len(rows)
+
+
 def test_visits_shuffle_ordinary_reports_once(spark):
     rows, _ = _random_reports(5, 200)
     snap = GF.snapshot_catalog(fences_df(spark, GRID_FENCES))
